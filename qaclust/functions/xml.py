@@ -1,21 +1,27 @@
-"""Column expressions for line-per-record XML dumps.
+"""SQL expressions for line-per-record XML dumps.
 
 Every dump line holds at most one empty element whose values sit in
 attributes, e.g. ``  <row Id="7" DisplayName="a &amp; b" />``.  Instead of a
-per-row XML parser, a line is handled with a few JVM-side string expressions
-that stay inside whole-stage code generation:
+per-row XML parser, a line is handled with a few JVM-side string functions:
 
-* ``clean_line``      strips one leading byte-order mark and one trailing CR;
-* ``is_envelope``     recognises blank lines, XML declarations and root tags;
-* ``attribute_names`` / ``attribute_quoted_values`` lex a line's attributes;
-* ``is_well_formed``  checks the XML 1.0 rules for one empty element;
-* ``decode_text``     resolves predefined entity and character references.
+* ``clean_line``         strips one leading byte-order mark and one trailing CR;
+* ``is_envelope``        recognises blank lines, XML declarations and root tags;
+* ``attribute_names`` / ``attribute_quoted_values``  lex a line's attributes;
+* ``is_well_formed``     checks the XML 1.0 rules for one empty element;
+* ``normalize_whitespace``, ``resolve_common_references`` and
+  ``resolve_remaining_references`` decode an attribute value.
+
+Each builder takes SQL text for its inputs (usually a column name) and returns
+SQL text, so a whole projection reaches Spark in one ``selectExpr`` call
+rather than one JVM round trip per function.  Inputs used several times
+should be plain column names: a later projection refers to an earlier one's
+columns instead of repeating its expressions.
 
 Well-formedness is tested in parts rather than by one big regular
 expression: Java's regex engine recurses once per repetition of a group, and
 a body of tens of kilobytes with thousands of ``&lt;`` references would
-overflow the stack.  Each part below uses only character-class loops or
-``find`` scans, which run iteratively.
+overflow the stack.  Each part uses only character-class loops or ``find``
+scans, which run iteratively.
 """
 
 from __future__ import annotations
@@ -28,56 +34,69 @@ from pyspark.sql import functions as F
 # XML white space (production S of XML 1.0).
 XML_WS = r"[ \t\r\n]"
 
-# NameStartChar and NameChar of XML 1.0 (fifth edition), as Java regex ranges.
-NAME_START_CHARS = (
-    r":A-Z_a-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF"
-    r"\u200C-\u200D\u2070-\u218F\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD"
-    r"\x{10000}-\x{EFFFF}"
-)
-NAME_CHARS = NAME_START_CHARS + r"\-.0-9\u00B7\u0300-\u036F\u203F-\u2040"
+
+def _ranges(pairs) -> str:
+    """Java regex class ranges from inclusive code point pairs."""
+    return "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in pairs)
+
+
+# NameStartChar and NameChar of XML 1.0 (fifth edition), as code point ranges.
+NAME_START_CHARS = ":A-Z_a-z" + _ranges([
+    (0xC0, 0xD6), (0xD8, 0xF6), (0xF8, 0x2FF), (0x370, 0x37D), (0x37F, 0x1FFF),
+    (0x200C, 0x200D), (0x2070, 0x218F), (0x2C00, 0x2FEF), (0x3001, 0xD7FF),
+    (0xF900, 0xFDCF), (0xFDF0, 0xFFFD), (0x10000, 0xEFFFF)])
+NAME_CHARS = NAME_START_CHARS + r"\-.0-9" + _ranges([(0xB7, 0xB7), (0x300, 0x36F), (0x203F, 0x2040)])
 XML_NAME = f"[{NAME_START_CHARS}][{NAME_CHARS}]*"
 
 # Predefined entities of XML 1.0 and what they stand for.
 PREDEFINED_ENTITIES = {"lt": "<", "gt": ">", "amp": "&", "apos": "'", "quot": '"'}
 
+# Character references common enough to resolve with plain replacements.
+COMMON_CHAR_REFERENCES = {"#xA": "\n", "#xD": "\r", "#x9": "\t", "#10": "\n", "#13": "\r", "#9": "\t"}
+
 # A reference allowed in a document without a DTD.
 REFERENCE = r"&(?:lt|gt|amp|apos|quot|#[0-9]+|#x[0-9a-fA-F]+);"
 _REFERENCE_CAPTURE = r"&(#x[0-9a-fA-F]+|#[0-9]+|lt|gt|amp|apos|quot);"
 _CHAR_REFERENCE_CAPTURE = r"&#(x[0-9a-fA-F]+|[0-9]+);"
 
 # Characters XML 1.0 forbids anywhere in a document.
-_FORBIDDEN_CHARS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+FORBIDDEN_CHARS = "[" + _ranges([(0x0, 0x8), (0xB, 0xC), (0xE, 0x1F), (0xFFFE, 0xFFFF)]) + "]"
 
 # One attribute: white space, name, '=', quoted value.  Group 1 is the name,
 # group 2 the value with its quotes.  Names exclude the characters that
 # delimit markup, so a lexer scan never starts inside a value.
-_ATTRIBUTE = (
+ATTRIBUTE = (
     XML_WS + r"""([^ \t\r\n=<>/"']+)""" + XML_WS + "*=" + XML_WS + r"""*("[^"]*"|'[^']*')"""
 )
-_QUOTED = r""""[^"]*"|'[^']*'"""
+QUOTED = r""""[^"]*"|'[^']*'"""
 
 # The line once every quoted value is replaced by "": one empty element with
-# at least one attribute and only white space around it.
-# An empty element is written either as an empty-element tag or as a start
-# tag immediately followed by its end tag.
-_SKELETON = (
+# at least one attribute and only white space around it.  An empty element
+# is written either as an empty-element tag or as a start tag immediately
+# followed by its end tag.
+SKELETON = (
     r"\A" + XML_WS + "*<(" + XML_NAME + ")"
     + "(?:" + XML_WS + "+" + XML_NAME + XML_WS + "*=" + XML_WS + '*"")+'
-    + XML_WS + "*(?:/>|></\\1" + XML_WS + "*>)" + XML_WS + r"*\z"
+    + XML_WS + r"*(?:/>|></\1" + XML_WS + "*>)" + XML_WS + r"*\z"
 )
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
-def lower_ascii(c: Column) -> Column:
+def sql_str(s: str) -> str:
+    """A Spark SQL string literal holding exactly ``s``."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def lower_ascii(x: str) -> str:
     """Lower-case ASCII letters only, leaving every other character alone."""
-    return F.translate(c, _UPPER, _LOWER)
+    return f"translate({x}, '{_UPPER}', '{_LOWER}')"
 
 
-def clean_line(line: Column) -> Column:
+def clean_line(x: str) -> str:
     """Remove one leading U+FEFF and one trailing carriage return."""
-    return F.regexp_replace(line, F.lit("\\A\\x{FEFF}|\\r\\z"), F.lit(""))
+    return f"regexp_replace({x}, {sql_str(r'\A\x{FEFF}|\r\z')}, '')"
 
 
 def envelope_pattern(root: str) -> str:
@@ -87,144 +106,150 @@ def envelope_pattern(root: str) -> str:
     declaration, or the root start or end tag alone.  ``(?i)`` without
     UNICODE_CASE folds ASCII letters only.
     """
-    tag = re.escape(root.lower()).replace("/", "\\/")
+    tag = re.escape(root.lower())
     return r"\A\x{FEFF}?\s*(?:(?i:<\?xml)[\s\S]*|(?i:</?" + tag + r">)\s*)?\z"
 
 
-def is_envelope(value: Column, root: str) -> Column:
+def is_envelope(x: str, root: str) -> str:
     """True for blank lines, XML declarations and the dump's root start and end tags.
 
-    Compared after trimming white space and ignoring ASCII case, in one
-    regular-expression scan.
+    Compared after trimming white space and ignoring ASCII case, in one scan.
     """
-    return value.rlike(envelope_pattern(root))
+    return f"({x} RLIKE {sql_str(envelope_pattern(root))})"
 
 
-def attribute_names(value: Column) -> Column:
+def attribute_names(x: str) -> str:
     """Attribute names of a line in document order, case kept."""
-    return F.regexp_extract_all(value, F.lit(_ATTRIBUTE), 1)
+    return f"regexp_extract_all({x}, {sql_str(ATTRIBUTE)}, 1)"
 
 
-def attribute_names_lower(names: Column) -> Column:
-    """``names`` ASCII-lower-cased, for matching attribute names ignoring case.
+def attribute_quoted_values(x: str) -> str:
+    """Attribute values of a line with their quotes, aligned with the names."""
+    return f"regexp_extract_all({x}, {sql_str(ATTRIBUTE)}, 2)"
 
-    Lower-cases the joined names once instead of lexing the line again.  The
-    separator U+0001 cannot occur in an XML name.
-    """
-    return F.split(lower_ascii(F.array_join(names, "\u0001")), "\u0001", -1)
 
+def skeleton(x: str) -> str:
+    """The line with every quoted value replaced by ``""``."""
+    return f"regexp_replace({x}, {sql_str(QUOTED)}, '\"\"')"
 
-def attribute_quoted_values(value: Column) -> Column:
-    """Attribute values of a line with their quotes, aligned with the names."""
-    return F.regexp_extract_all(value, F.lit(_ATTRIBUTE), 2)
 
+def attribute_names_lower(names: str) -> str:
+    """``names`` ASCII-lower-cased, for matching attribute names ignoring case.
 
-def _valid_code_point(cp: Column) -> Column:
-    # Production Char of XML 1.0.
-    return (
-        cp.isin(0x9, 0xA, 0xD)
-        | cp.between(0x20, 0xD7FF)
-        | cp.between(0xE000, 0xFFFD)
-        | cp.between(0x10000, 0x10FFFF)
-    )
+    Lower-cases the joined names once; U+0001 cannot occur in an XML name.
+    """
+    return f"split({lower_ascii(f'array_join({names}, char(1))')}, char(1), -1)"
 
 
-def _code_point(ref: Column) -> Column:
+def _code_point(ref: str) -> str:
     """Code point of a character reference body such as ``x1F600`` or ``65``."""
-    hex_digits = F.substring(ref, 2, 1 << 30)
-    return F.when(
-        ref.startswith("x"),
-        # Long hex strings saturate in conv(); the length guard keeps them invalid.
-        F.when(F.length(hex_digits) <= 8, F.conv(hex_digits, 16, 10).try_cast("bigint")),
-    ).otherwise(ref.try_cast("bigint"))
+    digits = f"substring({ref}, 2)"
+    # Long hex strings saturate in conv(); the length guard keeps them invalid.
+    return (f"CASE WHEN startswith({ref}, 'x') THEN "
+            f"CASE WHEN length({digits}) <= 8 THEN try_cast(conv({digits}, 16, 10) AS BIGINT) END "
+            f"ELSE try_cast({ref} AS BIGINT) END")
 
 
-def is_well_formed(value: Column, names: Column) -> Column:
+def _valid_code_point(cp: str) -> str:
+    # Production Char of XML 1.0.
+    return (f"({cp} IN (9, 10, 13) OR {cp} BETWEEN 32 AND 55295"
+            f" OR {cp} BETWEEN 57344 AND 65533 OR {cp} BETWEEN 65536 AND 1114111)")
+
+
+def is_well_formed(value: str, names: str, skel: str) -> str:
     """True when the line is exactly one XML 1.0 empty element with attributes.
 
-    ``names`` is ``attribute_names(value)``.  The checks: the skeleton (values
-    blanked) has the shape of one empty element; no forbidden characters;
-    no '<' inside a value; every '&' starts a predefined or character
-    reference; character references name legal characters; attribute names
-    are unique.
+    Arguments are column names of the line, its ``attribute_names`` and its
+    ``skeleton``.  The checks: the skeleton has the shape of one empty
+    element; no forbidden characters; no '<' inside a value; every '&' starts
+    a predefined or character reference; character references name legal
+    characters; attribute names are unique.
     """
-    skeleton = F.regexp_replace(value, F.lit(_QUOTED), F.lit('""'))
-    char_refs = F.regexp_extract_all(value, F.lit(_CHAR_REFERENCE_CAPTURE), 1)
+    bad = FORBIDDEN_CHARS + "|&(?!" + REFERENCE[1:] + ")"
+    refs = f"regexp_extract_all({value}, {sql_str(_CHAR_REFERENCE_CAPTURE)}, 1)"
     return (
-        skeleton.rlike(_SKELETON)
-        & ~value.rlike(_FORBIDDEN_CHARS + "|&(?!" + REFERENCE[1:] + ")")
-        & (F.regexp_count(value, F.lit("<")) == F.regexp_count(skeleton, F.lit("<")))
-        & (F.size(F.array_distinct(names)) == F.size(names))
-        & ((F.instr(value, "&#") == 0)
-           | F.forall(char_refs, lambda r: F.coalesce(_valid_code_point(_code_point(r)), F.lit(False))))
+        f"({skel} RLIKE {sql_str(SKELETON)}"
+        f" AND NOT {value} RLIKE {sql_str(bad)}"
+        f" AND regexp_count({value}, '<') = regexp_count({skel}, '<')"
+        f" AND size(array_distinct({names})) = size({names})"
+        f" AND (instr({value}, '&#') = 0"
+        f" OR forall({refs}, r -> coalesce({_valid_code_point(_code_point('r'))}, false))))"
     )
 
 
-def _reference_text(ref: Column) -> Column:
-    """The character a reference body stands for (``amp`` -> ``&``, ``#65`` -> ``A``)."""
-    body = F.substring(ref, 2, 1 << 30)
-    cp = _code_point(body)
-    as_char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
-    expr = None
-    for name, text in PREDEFINED_ENTITIES.items():
-        cond = ref == name
-        expr = F.when(cond, F.lit(text)) if expr is None else expr.when(cond, F.lit(text))
-    return expr.otherwise(as_char)
+def attribute_raw(names_lower: str, quoted: str, name: str) -> str:
+    """Undecoded text of attribute ``name`` (ASCII case ignored), null when absent.
 
+    The first attribute whose lower-cased name matches wins.
+    """
+    idx = f"array_position({names_lower}, {sql_str(name.lower())})"
+    q = f"element_at({quoted}, CASE WHEN {idx} > 0 THEN CAST({idx} AS INT) END)"
+    return f"substring({q}, 2, length({q}) - 2)"
 
-# Character references common enough to resolve with plain replacements.
-_COMMON_CHAR_REFERENCES = {"#xA": "\n", "#xD": "\r", "#x9": "\t", "#10": "\n", "#13": "\r", "#9": "\t"}
 
+def normalize_whitespace(raw: str) -> str:
+    """Attribute-value normalisation: literal tabs and line breaks become spaces."""
+    return (f"CASE WHEN {raw} RLIKE {sql_str(r'[\t\n\r]')} "
+            f"THEN regexp_replace({raw}, {sql_str(r'\r\n?|[\n\t]')}, ' ') ELSE {raw} END")
 
-def decode_text(raw: Column) -> Column:
-    """Decode the text of an attribute value (quotes already removed).
 
-    Literal tabs and line breaks are first normalised to spaces, as XML
-    attribute-value normalisation requires.  References are then resolved
-    without ever decoding a character twice: every reference except
-    ``&amp;`` is replaced first (none of their results contains '&'), and
-    ``&amp;`` last, so ``&amp;lt;`` becomes ``&lt;`` and not ``<``.  Values
-    still holding a rarer character reference after the common ones take a
-    general path that splits on references and maps each one to its
-    character.  Values without '&' are returned as they are.
+def resolve_common_references(text: str) -> str:
+    """Replace the predefined entities except ``&amp;`` and common character references.
+
+    None of the replacements produces '&', so no character is decoded twice.
     """
-    text = F.when(raw.rlike("[\\t\\n\\r]"),
-                  F.regexp_replace(raw, F.lit("\\r\\n?|[\\n\\t]"), F.lit(" "))).otherwise(raw)
-    partly = text
-    for ref, char in _COMMON_CHAR_REFERENCES.items():
-        partly = F.replace(partly, F.lit(f"&{ref};"), F.lit(char))
+    out = text
+    for ref, char in COMMON_CHAR_REFERENCES.items():
+        out = f"replace({out}, {sql_str('&' + ref + ';')}, {sql_str(char)})"
     for name in ("lt", "gt", "quot", "apos"):
-        partly = F.replace(partly, F.lit(f"&{name};"), F.lit(PREDEFINED_ENTITIES[name]))
-    done = F.replace(partly, F.lit("&amp;"), F.lit("&"))
-
-    parts = F.split(partly, REFERENCE, -1)
-    refs = F.regexp_extract_all(partly, F.lit(_REFERENCE_CAPTURE), 1)
-    general = F.concat(
-        F.element_at(parts, 1),
-        F.array_join(
-            F.zip_with(F.transform(refs, _reference_text), F.slice(parts, 2, 1 << 30),
-                       lambda ch, rest: F.concat(ch, rest)),
-            "",
-        ),
-    )
-    return (
-        F.when(F.instr(text, "&") == 0, text)
-        .when(F.instr(partly, "&#") == 0, done)
-        .otherwise(general)
-    )
+        out = f"replace({out}, {sql_str('&' + name + ';')}, {sql_str(PREDEFINED_ENTITIES[name])})"
+    return out
 
 
-def attribute_raw(names_lower: Column, quoted: Column, name: str) -> Column:
-    """Undecoded text of attribute ``name`` (ASCII case ignored), null when absent.
+def _reference_char(ref: str) -> str:
+    """The character a reference body stands for (``amp`` -> ``&``, ``#65`` -> ``A``)."""
+    cases = " ".join(f"WHEN {sql_str(n)} THEN {sql_str(c)}" for n, c in PREDEFINED_ENTITIES.items())
+    cp = _code_point(f"substring({ref}, 2)")
+    return f"CASE {ref} {cases} ELSE decode(unhex(lpad(hex({cp}), 8, '0')), 'UTF-32') END"
+
+
+def resolve_remaining_references(text: str, partly: str) -> str:
+    """Finish decoding: ``text`` normalised, ``partly`` after the common references.
 
-    ``names_lower`` holds the line's attribute names ASCII-lower-cased; the
-    first attribute that matches wins.
+    Without '&' the text is returned as is; with only ``&amp;`` left, a plain
+    replacement finishes it (last, so ``&amp;lt;`` stays ``&lt;``); otherwise
+    the text is split on references and each is mapped to its character.
     """
-    idx = F.array_position(names_lower, name.lower())
-    q = F.element_at(quoted, F.when(idx > 0, idx.cast("int")))
-    return F.substring(q, F.lit(2), F.length(q) - 2)
+    parts = f"split({partly}, {sql_str(REFERENCE)}, -1)"
+    refs = f"regexp_extract_all({partly}, {sql_str(_REFERENCE_CAPTURE)}, 1)"
+    general = (f"concat(element_at({parts}, 1), array_join(zip_with("
+               f"transform({refs}, r -> {_reference_char('r')}), slice({parts}, 2, 1073741824), "
+               f"(ch, rest) -> concat(ch, rest)), ''))")
+    return (f"CASE WHEN instr({text}, '&') = 0 THEN {text} "
+            f"WHEN instr({partly}, '&#') = 0 THEN replace({partly}, '&amp;', '&') "
+            f"ELSE {general} END")
+
+
+def decode_text(raw: str) -> str:
+    """Decode one attribute value (quotes removed), as a single expression.
+
+    For many columns prefer ``decode_columns``, which stages the steps as
+    separate projections instead of repeating ``raw`` inside one tree.
+    """
+    text = normalize_whitespace(raw)
+    return resolve_remaining_references(text, resolve_common_references(text))
+
+
+def decode_columns(df, sources: dict[str, str]):
+    """Add one decoded column per ``{output: raw column name}``, in three projections."""
+    t = {o: f"_dt_{o}" for o in sources}
+    p = {o: f"_dp_{o}" for o in sources}
+    df = df.selectExpr("*", *[f"{normalize_whitespace(r)} AS {t[o]}" for o, r in sources.items()])
+    df = df.selectExpr("*", *[f"{resolve_common_references(t[o])} AS {p[o]}" for o in sources])
+    df = df.selectExpr("*", *[f"{resolve_remaining_references(t[o], p[o])} AS `{o}`" for o in sources])
+    return df.drop(*t.values(), *p.values())
 
 
-def attribute_text(names_lower: Column, quoted: Column, name: str) -> Column:
-    """Decoded text of attribute ``name``, null when absent."""
-    return decode_text(attribute_raw(names_lower, quoted, name))
+def expr(sql: str) -> Column:
+    """A Column from SQL text produced by this module."""
+    return F.expr(sql)

@@ -27,10 +27,12 @@ from qaclust.functions.xml import (
     attribute_names,
     attribute_names_lower,
     attribute_quoted_values,
-    attribute_text,
+    attribute_raw,
     clean_line,
+    decode_columns,
     is_envelope,
     is_well_formed,
+    skeleton,
 )
 from qaclust.sources.specs import DATE, INT, STRING, TableSpec
 
@@ -44,7 +46,7 @@ def _raw_name(name: str) -> str:
 
 def scan(lines: DataFrame) -> DataFrame:
     """``line_id, file, value``: lines without one leading BOM and one trailing CR."""
-    return lines.select("line_id", "file", clean_line(F.col("line")).alias("value"))
+    return lines.selectExpr("line_id", "file", f"{clean_line('line')} AS value")
 
 
 def row_lines(lines: DataFrame, root: str) -> DataFrame:
@@ -53,40 +55,60 @@ def row_lines(lines: DataFrame, root: str) -> DataFrame:
     The envelope test reads the raw line, so it runs before the cleaning
     projection instead of being pushed below it with a copy of the cleaning.
     """
-    return scan(lines.where(~is_envelope(F.col("line"), root)))
+    return scan(lines.where(f"NOT {is_envelope('line', root)}"))
 
 
-def _materialize(df: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
-    """Compute ``fields`` in one projection and expose them through a one-row inline.
+def _materialize(df: DataFrame, keep: list[str], fields: list[str]) -> DataFrame:
+    """Compute ``fields`` (SQL) in one projection and expose them through a one-row inline.
 
     Filters on the new columns then stay above the projection instead of
     being pushed below it with the expressions copied in.
     """
-    packed = df.select(*keep, F.struct(*fields).alias("_p"))
-    return packed.select(*keep, F.inline(F.array(F.col("_p"))))
+    packed = df.selectExpr(*keep, f"named_struct({', '.join(_struct_args(fields))}) AS _p")
+    return packed.selectExpr(*keep, "inline(array(_p))")
+
+
+def _struct_args(fields: list[str]) -> list[str]:
+    out = []
+    for f in fields:
+        body, name = f.rsplit(" AS ", 1)
+        out += [f"'{name.strip('`')}'", body]
+    return out
 
 
 def lex(lines: DataFrame, root: str) -> DataFrame:
     """Row lines with their attributes lexed once.
 
-    Columns: ``line_id, file, value, names, names_lower, quoted`` (names as
-    written, ASCII-lower-cased names and quoted values, aligned) and
+    Columns: ``line_id, file, value, names, quoted, names_lower`` (names as
+    written, quoted values and ASCII-lower-cased names, aligned) and
     ``well_formed``.  Later projections refer to these columns instead of
     repeating the regular expressions for every attribute.
     """
     rows = row_lines(lines, root)
-    value = F.col("value")
-    names = attribute_names(value)
     lexed = _materialize(rows, ["line_id", "file", "value"], [
-        names.alias("names"),
-        attribute_quoted_values(value).alias("quoted"),
+        f"{attribute_names('value')} AS names",
+        f"{attribute_quoted_values('value')} AS quoted",
+        f"{skeleton('value')} AS skel",
     ])
     return _materialize(lexed, ["line_id", "file", "value", "names", "quoted"], [
-        attribute_names_lower(F.col("names")).alias("names_lower"),
-        is_well_formed(value, F.col("names")).alias("well_formed"),
+        f"{attribute_names_lower('names')} AS names_lower",
+        f"{is_well_formed('value', 'names', 'skel')} AS well_formed",
     ])
 
 
+def _texts(lexed: DataFrame, keep: list[str], attributes: list[str], only_well_formed: bool = False) -> DataFrame:
+    """``keep`` columns plus the decoded text of each attribute (null when absent)."""
+    raws = {a: f"_raw0_{a}" for a in attributes}
+    exprs = []
+    for a in attributes:
+        raw = attribute_raw("names_lower", "quoted", a)
+        if only_well_formed:
+            raw = f"CASE WHEN well_formed THEN {raw} END"
+        exprs.append(f"{raw} AS `{raws[a]}`")
+    staged = lexed.selectExpr(*keep, *exprs)
+    return decode_columns(staged, {a: raws[a] for a in attributes}).drop(*raws.values())
+
+
 def shred(lines: DataFrame, root: str, attributes: list[str]) -> DataFrame:
     """Row lines with their well-formedness and decoded attribute texts.
 
@@ -95,14 +117,10 @@ def shred(lines: DataFrame, root: str, attributes: list[str]) -> DataFrame:
     matching names; null when absent or when the line is malformed).
     """
     lexed = lex(lines, root)
-    names_lower, quoted, well_formed = F.col("names_lower"), F.col("quoted"), F.col("well_formed")
-    return lexed.select(
-        "line_id", "file", "value", "well_formed",
-        *[F.when(well_formed, attribute_text(names_lower, quoted, a)).alias(a) for a in attributes],
-    )
+    return _texts(lexed, ["line_id", "file", "value", "well_formed"], attributes, only_well_formed=True)
 
 
-def _typed(text: Column, kind: str) -> Column:
+def _typed(text: str, kind: str) -> str:
     if kind == STRING:
         return missing_to_empty(text)
     if kind == INT:
@@ -112,37 +130,36 @@ def _typed(text: Column, kind: str) -> Column:
     raise ValueError(f"unknown column kind {kind!r}")
 
 
-def parse(lines: DataFrame, spec: TableSpec, keep_raw: bool = False) -> DataFrame:
+def parse(lines: DataFrame, spec: TableSpec, keep_raw: bool | list[str] = False) -> DataFrame:
     """Every row line of a dump, typed by ``spec``, with a rejection reason.
 
     Columns: ``line_id, file, value, reason`` (null for accepted lines), the
-    spec's columns in spec order and, with ``keep_raw``, ``_raw_<column>``
-    holding each decoded attribute text (null when absent).
+    spec's columns in spec order and, for the columns named in ``keep_raw``
+    (``True``: all), ``_raw_<column>`` holding the decoded attribute text
+    (null when absent).
     """
     lexed = lex(lines, spec.root)
-    names_lower, quoted, well_formed = F.col("names_lower"), F.col("quoted"), F.col("well_formed")
-
-    texts = {c.name: attribute_text(names_lower, quoted, c.name) for c in spec.columns}
-    typed = {c.name: _typed(texts[c.name], c.kind) for c in spec.columns}
-
-    date_ok = F.lit(True)
+    cols = spec.column_names
+    text = {c: f"_text_{c}" for c in cols}
+    texts = _texts(lexed, ["line_id", "file", "value", "well_formed"], cols)
+    texts = texts.selectExpr("line_id", "file", "value", "well_formed",
+                             *[f"`{c}` AS `{text[c]}`" for c in cols])
+    typed = texts.selectExpr("*", *[f"{_typed(text[c.name], c.kind)} AS `{c.name}`" for c in spec.columns])
+
+    date_checks = []
     for c in spec.columns:
         if c.kind != DATE:
             continue
         if c.required:
-            ok = typed[c.name].isNotNull()
+            date_checks.append(f"`{c.name}` IS NOT NULL")
         else:
-            ok = texts[c.name].isNull() | typed[c.name].isNotNull()
-        date_ok = date_ok & ok
-    reason = (
-        F.when(~well_formed, F.lit(MALFORMED))
-        .when(~date_ok, F.lit(BAD_DATE))
-    )
-    fields = [reason.alias("reason")]
-    fields += [typed[c.name].alias(c.name) for c in spec.columns]
-    if keep_raw:
-        fields += [texts[c.name].alias(_raw_name(c.name)) for c in spec.columns]
-    return _materialize(lexed, ["line_id", "file", "value"], fields)
+            date_checks.append(f"(`{text[c.name]}` IS NULL OR `{c.name}` IS NOT NULL)")
+    date_ok = " AND ".join(date_checks) or "true"
+    reason = (f"CASE WHEN NOT well_formed THEN '{MALFORMED}' "
+              f"WHEN NOT ({date_ok}) THEN '{BAD_DATE}' END AS reason")
+    raw_cols = cols if keep_raw is True else list(keep_raw or [])
+    fields = [reason] + [f"`{c}` AS `{c}`" for c in cols] + [f"`{text[c]}` AS `{_raw_name(c)}`" for c in raw_cols]
+    return _materialize(typed, ["line_id", "file", "value"], fields)
 
 
 def accepted(parsed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -180,7 +197,8 @@ def quality_counts(parsed_with_raw: DataFrame, spec: TableSpec) -> DataFrame:
         raw = F.col(_raw_name(c.name))
         aggs.append(F.count_if(raw.isNull()).alias(f"a_{c.name}"))
         if c.kind == INT:
-            aggs.append(F.count_if(raw.isNotNull() & strict_int(raw).isNull()).alias(f"i_{c.name}"))
+            aggs.append(F.expr(f"count_if(`{_raw_name(c.name)}` IS NOT NULL AND "
+                               f"({strict_int(f'`{_raw_name(c.name)}`')}) IS NULL)").alias(f"i_{c.name}"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"i_{c.name}"))
     counts = ok.agg(*aggs)

@@ -76,5 +76,5 @@ def scan_lines(lines: DataFrame, table_name: str) -> DataFrame:
         F.lit(table_name).alias("table_name"),
         "line_id",
         "file",
-        clean_line(F.col("line")).alias("value"),
+        F.expr(clean_line("line")).alias("value"),
     )
