@@ -322,8 +322,9 @@ class IterationStore:
 
     def load(self, k: int):
         """``(attempt, records, seeds)`` of the latest stored attempt, or None."""
-        schema = (T.StructType(self.SCHEMA.fields)
-                  .add("attempt", T.IntegerType()).add("iteration", T.IntegerType()))
+        schema = T.StructType(list(self.SCHEMA.fields)
+                              + [T.StructField("attempt", T.IntegerType()),
+                                 T.StructField("iteration", T.IntegerType())])
         try:
             rows = self.spark.read.schema(schema).parquet(self.path).collect()
         except Exception:   # nothing stored yet
@@ -390,6 +391,21 @@ def _run_attempt(points: DataFrame, m: int, params: KMeansParams, attempt: int,
     return KMeansResult(params, attempt, seeds, records)
 
 
+def materialize(points: DataFrame) -> DataFrame:
+    """Cache the points and cut their lineage with a checkpoint.
+
+    Every iteration builds a new plan on top of the points; without the cut,
+    each would re-analyse the whole ingestion lineage, and a lost executor
+    would recompute it.  The points are cached first so the checkpoint does
+    not compute them twice; the checkpoint lives in the session's shared
+    checkpoint folder.
+    """
+    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    cached.unpersist()
+    return out
+
+
 def fit(points: DataFrame, m: int, params: KMeansParams, state_path: str | None = None,
         on_iteration=None) -> KMeansResult:
     """Run k-means on prepared points (see ``prepare_points``).
@@ -405,7 +421,7 @@ def fit(points: DataFrame, m: int, params: KMeansParams, state_path: str | None
     store = IterationStore(points.sparkSession, state_path) if state_path else None
     resume = store.load(params.k) if store is not None else None
     first = resume[0] if resume is not None else 0
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = materialize(points)
     failures: list[tuple[int, int, list[int]]] = []
     try:
         for attempt in range(first, params.max_attempts):

@@ -182,7 +182,7 @@ def kmeans_k_sweep(spark: SparkSession, root: str, ks=range(2, 13), iterations:
     """Final cost for k = 2..12 (restarting runs of 20 iterations), to choose k."""
     pts = user_points(spark, root)
     m = len(FLAGSHIP_FEATURES)
-    cached = pts.persist()
+    cached = km.materialize(pts)
     rows = []
     try:
         for k in ks:

@@ -100,22 +100,30 @@ CHANGE_SCHEMA = "Id int, delivery string, line_id bigint, cluster int, prev_clus
 STATE_SCHEMA = "delivery string, line_id bigint, cluster int"
 
 
-def _keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user Id: keep the latest (delivery, line_id) row; emit a change when it moves."""
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(["delivery", "line_id"]).iloc[-1]
-        cand = (top["delivery"], int(top["line_id"]), int(top["cluster"]))
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    previous = state.get if state.exists else None
-    if best is None or (previous is not None and tuple(previous[:2]) >= best[:2]):
-        return
-    state.update(best)
-    yield pd.DataFrame({"Id": [int(key[0])], "delivery": [best[0]], "line_id": [best[1]],
-                        "cluster": [best[2]],
-                        "prev_cluster": [None if previous is None else int(previous[2])]},
-                       ).astype({"prev_cluster": "Int32"})
+def latest_label_state():
+    """The per-user state function: keep the latest (delivery, line_id) row.
+
+    Emits one change row when a user's stored row moves, carrying the
+    previous cluster.  Built as a closure so executors receive it by value.
+    """
+
+    def keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        for pdf in batches:
+            top = pdf.sort_values(["delivery", "line_id"]).iloc[-1]
+            cand = (str(top["delivery"]), int(top["line_id"]), int(top["cluster"]))
+            if best is None or cand[:2] > best[:2]:
+                best = cand
+        previous = state.get if state.exists else None
+        if best is None or (previous is not None and (previous[0], previous[1]) >= best[:2]):
+            return
+        state.update(best)
+        yield pd.DataFrame({"Id": [int(key[0])], "delivery": [best[0]], "line_id": [best[1]],
+                            "cluster": [best[2]],
+                            "prev_cluster": [None if previous is None else int(previous[2])]},
+                           ).astype({"prev_cluster": "Int32"})
+
+    return keep_latest
 
 
 def scoring_stream(spark: SparkSession, landing: str, centres: list[list[float]], out: str,
@@ -146,7 +154,7 @@ def scoring_stream(spark: SparkSession, landing: str, centres: list[list[float]]
     labelled = km.with_labels(pts, centres, m).select("Id", "delivery", "line_id",
                                                       F.col("label").alias("cluster"))
     changes = labelled.groupBy("Id").applyInPandasWithState(
-        _keep_latest, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        latest_label_state(), CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def changes_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
