@@ -355,11 +355,11 @@ class IterationStore:
 
 def _run_attempt(points: DataFrame, m: int, params: KMeansParams, attempt: int,
                  store: IterationStore | None, resume: tuple | None,
-                 on_iteration=None) -> KMeansResult:
+                 on_iteration=None, given_seeds=None) -> KMeansResult:
     if resume is not None:
         _, records, seeds = resume
     else:
-        seeds = draw_seeds(points, m, params.k, params.seed, attempt)
+        seeds = given_seeds or draw_seeds(points, m, params.k, params.seed, attempt)
         start = offset_centres([s for _, s in seeds], params.offset)
         records = [IterationRecord(-1, start, None)]
         if store is not None:
@@ -407,7 +407,7 @@ def materialize(points: DataFrame) -> DataFrame:
 
 
 def fit(points: DataFrame, m: int, params: KMeansParams, state_path: str | None = None,
-        on_iteration=None) -> KMeansResult:
+        on_iteration=None, seeds: list[tuple[int, list[float]]] | None = None) -> KMeansResult:
     """Run k-means on prepared points (see ``prepare_points``).
 
     Attempts 0, 1, ... up to ``params.max_attempts``; an attempt that leaves a
@@ -415,6 +415,7 @@ def fit(points: DataFrame, m: int, params: KMeansParams, state_path: str | None
     ``EmptyClusterError``; with more, running out raises ``NoValidAttemptError``.
     ``state_path`` stores every finished iteration, and a rerun with the same
     arguments continues from the last stored one instead of reseeding.
+    ``seeds`` (``(key, features)`` per cluster) replaces the first attempt's draw.
     """
     if params.update not in (MEAN, MIDPOINT):
         raise ValueError(f"unknown update {params.update!r}")
@@ -427,7 +428,8 @@ def fit(points: DataFrame, m: int, params: KMeansParams, state_path: str | None
         for attempt in range(first, params.max_attempts):
             again = resume if resume is not None and resume[0] == attempt else None
             try:
-                result = _run_attempt(cached, m, params, attempt, store, again, on_iteration)
+                result = _run_attempt(cached, m, params, attempt, store, again, on_iteration,
+                                      seeds if attempt == first else None)
                 result.failures = failures
                 return result
             except EmptyClusterError as e:
