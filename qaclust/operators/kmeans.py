@@ -270,6 +270,18 @@ def step(points: DataFrame, centres: list[list[float]], m: int, params: KMeansPa
         if previous is not None:
             labelled = with_labels(labelled, previous, m, params.distance_cap, prefix="prev_")
             aggs.append(F.count_if(F.col("label") != F.col("prev_label")).alias("moved"))
+    if params.update == MIDPOINT:
+        # The aggregate and the tail windows read the same labels: label once.
+        keep = [c for c in ("_key", "label", "d2", *fn, "prev_label") if c in labelled.columns]
+        labelled = labelled.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _aggregate_step(labelled, m, params, previous, aggs, fn)
+    finally:
+        if params.update == MIDPOINT:
+            labelled.unpersist()
+
+
+def _aggregate_step(labelled: DataFrame, m: int, params: KMeansParams, previous, aggs, fn) -> StepResult:
     rows = labelled.groupBy("label").agg(*aggs).collect()
     sizes = {r["label"]: r["size"] for r in rows}
     cost = moved = None
@@ -407,7 +419,8 @@ def materialize(points: DataFrame) -> DataFrame:
 
 
 def fit(points: DataFrame, m: int, params: KMeansParams, state_path: str | None = None,
-        on_iteration=None, seeds: list[tuple[int, list[float]]] | None = None) -> KMeansResult:
+        on_iteration=None, seeds: list[tuple[int, list[float]]] | None = None,
+        reuse_points: bool = False) -> KMeansResult:
     """Run k-means on prepared points (see ``prepare_points``).
 
     Attempts 0, 1, ... up to ``params.max_attempts``; an attempt that leaves a
@@ -416,13 +429,15 @@ def fit(points: DataFrame, m: int, params: KMeansParams, state_path: str | None
     ``state_path`` stores every finished iteration, and a rerun with the same
     arguments continues from the last stored one instead of reseeding.
     ``seeds`` (``(key, features)`` per cluster) replaces the first attempt's draw.
+    ``reuse_points`` uses ``points`` as given (already materialized and owned
+    by the caller) instead of caching and checkpointing them here.
     """
     if params.update not in (MEAN, MIDPOINT):
         raise ValueError(f"unknown update {params.update!r}")
     store = IterationStore(points.sparkSession, state_path) if state_path else None
     resume = store.load(params.k) if store is not None else None
     first = resume[0] if resume is not None else 0
-    cached = materialize(points)
+    cached = points if reuse_points else materialize(points)
     failures: list[tuple[int, int, list[int]]] = []
     try:
         for attempt in range(first, params.max_attempts):
@@ -440,7 +455,8 @@ def fit(points: DataFrame, m: int, params: KMeansParams, state_path: str | None
         raise NoValidAttemptError(
             f"no attempt out of {params.max_attempts} kept every cluster non-empty: {failures}", failures)
     finally:
-        cached.unpersist()
+        if not reuse_points:
+            cached.unpersist()
 
 
 def run_id(*parts) -> str:

@@ -10,6 +10,7 @@ k, update rule, distance cap, scaling or what is reported.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,21 +179,29 @@ def empty_clusters(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "attempt int, iteration int, cluster int")
 
 
-def kmeans_k_sweep(spark: SparkSession, root: str, ks=range(2, 13), iterations: int = 20) -> DataFrame:
-    """Final cost for k = 2..12 (restarting runs of 20 iterations), to choose k."""
+def kmeans_k_sweep(spark: SparkSession, root: str, ks=range(2, 13), iterations: int = 20,
+                   parallel: int = 4) -> DataFrame:
+    """Final cost for k = 2..12 (restarting runs of 20 iterations), to choose k.
+
+    The runs are independent, so they are submitted from a few driver threads
+    and their small per-iteration jobs share the cluster; all read the same
+    checkpointed points.
+    """
     pts = user_points(spark, root)
     m = len(FLAGSHIP_FEATURES)
     cached = km.materialize(pts)
-    rows = []
+
+    def run(k: int):
+        params = km.KMeansParams(k=k, iterations=iterations, seed=42, max_attempts=RESTARTS)
+        try:
+            res = km.fit(cached, m, params, reuse_points=True)
+        except km.NoValidAttemptError:
+            return (k, None, None)
+        return (k, res.attempt, km.total_cost(cached, res.centres, m))
+
     try:
-        for k in ks:
-            params = km.KMeansParams(k=k, iterations=iterations, seed=42, max_attempts=RESTARTS)
-            try:
-                res = km.fit(cached, m, params)
-            except km.NoValidAttemptError:
-                rows.append((k, None, None))
-                continue
-            rows.append((k, res.attempt, km.total_cost(cached, res.centres, m)))
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            rows = list(pool.map(run, list(ks)))
     finally:
         cached.unpersist()
     return spark.createDataFrame(rows, "k int, attempt int, cost double")
