@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaclust.operators import kmeans as km
-from qaclust.plans.current import current_posts, current_users, user_activity_features
+from qaclust.plans.current import posts_current, user_activity_features, users_current
 from qaclust.sources.tables import work_dir
 
 FLAGSHIP_FEATURES = ["Reputation", "UpVotes", "DownVotes", "CreationDate", "LastAccessDate"]
@@ -34,7 +34,7 @@ def points_of(df: DataFrame, features: list[str], key: str = "Id", feature_type:
 
 
 def user_points(spark: SparkSession, root: str, features=FLAGSHIP_FEATURES) -> DataFrame:
-    return points_of(current_users(spark, root), features)
+    return points_of(users_current(spark, root), features)
 
 
 def _start_centres(points: DataFrame, m: int, params: km.KMeansParams, attempt: int = 0):
@@ -46,7 +46,7 @@ def _start_centres(points: DataFrame, m: int, params: km.KMeansParams, attempt:
 
 def feature_select(spark: SparkSession, root: str) -> DataFrame:
     """The five clustering features of each current user, in feature order."""
-    return current_users(spark, root).select("Id", *FLAGSHIP_FEATURES)
+    return users_current(spark, root).select("Id", *FLAGSHIP_FEATURES)
 
 
 def feature_vector(spark: SparkSession, root: str) -> DataFrame:
@@ -223,7 +223,7 @@ def standardized(df: DataFrame, features: list[str]) -> DataFrame:
 
 def cluster_users_standardized(spark: SparkSession, root: str) -> DataFrame:
     """k = 8 on standardized features, no seed offset, 50 mean iterations."""
-    users = standardized(current_users(spark, root), FLAGSHIP_FEATURES)
+    users = standardized(users_current(spark, root), FLAGSHIP_FEATURES)
     pts = points_of(users, FLAGSHIP_FEATURES, feature_type="double")
     res = km.fit(pts, len(FLAGSHIP_FEATURES), replace(FLAGSHIP, offset=False, feature_type="double"))
     return km.centres_frame(spark, res)
@@ -244,7 +244,7 @@ POST_FEATURES = ["Score", "ViewCount", "AnswerCount", "CommentCount", "FavoriteC
 
 def cluster_posts(spark: SparkSession, root: str) -> DataFrame:
     """k = 8 over questions' score, views, answers, comments and favourites."""
-    questions = current_posts(spark, root).where(F.col("PostTypeId") == 1)
+    questions = posts_current(spark, root).where(F.col("PostTypeId") == 1)
     res = km.fit(points_of(questions, POST_FEATURES), len(POST_FEATURES), FLAGSHIP)
     return km.centres_frame(spark, res)
 
@@ -272,7 +272,7 @@ def kmeans_sampled_fit(spark: SparkSession, root: str, fraction: float = 0.25, s
     not depend on partitioning; the labels use the sampled model's final
     centres.
     """
-    users = current_users(spark, root)
+    users = users_current(spark, root)
     keep = (F.xxhash64(F.lit(seed), F.col("Id")) % 1_000_000).cast("double") / 1e6
     sample = users.where(F.abs(keep) < F.lit(fraction))
     res = km.fit(points_of(sample, FLAGSHIP_FEATURES), len(FLAGSHIP_FEATURES),
@@ -309,7 +309,7 @@ def score_users(users: DataFrame, centres: list[list[float]], features=FLAGSHIP_
 def score_users_with_model(spark: SparkSession, root: str) -> DataFrame:
     """Label current users with the stored model's final centres (no one-update lag)."""
     centres = model_centres(trained_model(spark, root))
-    return score_users(current_users(spark, root), centres)
+    return score_users(users_current(spark, root), centres)
 
 
 def kmeans_resume_after_stop(spark: SparkSession, root: str, state_path: str | None = None,

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from qaclust.operators import merge
 from qaclust.plans.ingestion import parsed
+from qaclust.operators.kmeans import run_id
 from qaclust.sources.specs import ALL_SPECS, SPECS_BY_NAME, TableSpec
+from qaclust.sources.tables import VersionedTable, work_dir
 
 BASE_DELIVERY = "2024-03-31"
 BASE_DELIVERY_DAY = 19813          # 2024-03-31 as epoch days
@@ -25,17 +27,40 @@ def current_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     return merge.latest_per_key(keyed(spark, root, spec), spec.column_names)
 
 
-def current_users(spark: SparkSession, root: str) -> DataFrame:
+def users_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current users table, computed (not stored)."""
     return current_table(spark, root, SPECS_BY_NAME["users"])
 
 
-def current_posts(spark: SparkSession, root: str) -> DataFrame:
+def posts_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current posts table, computed (not stored)."""
     return current_table(spark, root, SPECS_BY_NAME["posts"])
 
 
+def stored_current(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
+    """Store a dump's current table (one row per Id) and return it read back.
+
+    The table lives under the work folder, keyed by the input folder, and
+    is replaced whole on every run (readers see one complete version).
+    """
+    table = VersionedTable(spark, f"{work_dir(spark)}/current/{run_id(root)}/{spec.name}")
+    table.write(current_table(spark, root, spec))
+    return table.read()
+
+
+def current_users(spark: SparkSession, root: str) -> DataFrame:
+    """Both users deliveries merged by Id into one stored current users table."""
+    return stored_current(spark, root, SPECS_BY_NAME["users"])
+
+
+def current_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Both posts deliveries merged by Id into one stored current posts table."""
+    return stored_current(spark, root, SPECS_BY_NAME["posts"])
+
+
 def dedupe_votes(spark: SparkSession, root: str) -> DataFrame:
-    """Each vote once: repeats and re-sent rows collapse to one row per vote Id."""
-    return current_table(spark, root, SPECS_BY_NAME["votes"])
+    """Each vote once: repeats and re-sent rows collapse to one stored row per vote Id."""
+    return stored_current(spark, root, SPECS_BY_NAME["votes"])
 
 
 def upsert_later_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +114,7 @@ def user_activity_features(spark: SparkSession, root: str) -> DataFrame:
     pre-aggregated per referenced user in a single grouping over a union, then
     joined to the users once; -1 references are never counted.
     """
-    users = current_users(spark, root)
+    users = users_current(spark, root)
     posts = current_table(spark, root, SPECS_BY_NAME["posts"])
     comments = current_table(spark, root, SPECS_BY_NAME["comments"])
     badges = current_table(spark, root, SPECS_BY_NAME["badges"])

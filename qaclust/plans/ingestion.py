@@ -18,6 +18,7 @@ from qaclust.functions.xml import is_envelope
 from qaclust.operators import ingest as ing
 from qaclust.sources.lines import delivery_of, read_dump_lines, scan_lines
 from qaclust.sources.specs import ALL_SPECS, POSTS_TITLES, SPECS_BY_NAME, USERS, TableSpec
+from qaclust.sources.tables import fresh_dir
 
 USER_STRING_COLUMNS = ["DisplayName", "EmailHash", "WebsiteUrl", "Location", "AboutMe"]
 USER_INT_COLUMNS = ["Id", "Reputation", "Age", "Views", "UpVotes", "DownVotes"]
@@ -53,8 +54,12 @@ def xml_envelope_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def xml_attribute_shred(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded attribute texts of every well-formed users row line (null when absent)."""
+    """Decoded attribute texts of every well-formed users row line (null when absent).
+
+    Malformed row lines are stored aside with reason 'malformed'.
+    """
     attrs = USERS.column_names
+    write_quarantine(spark, users_malformed(spark, root), USERS.dump)
     sh = ing.shred(lines_of(spark, root, USERS), USERS.root, attrs)
     return sh.where("well_formed").select("line_id", *attrs)
 
@@ -99,9 +104,22 @@ def timestamp_to_epoch_days_query(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- typed tables
 
+def write_quarantine(spark: SparkSession, rejected: DataFrame, dump: str) -> str:
+    """Store rejected lines in a new folder under the work folder; returns its path."""
+    path = fresh_dir(spark, f"quarantine-{dump}")
+    rejected.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def ingest_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """Typed table of one dump: ``line_id`` then the spec's columns."""
-    return ing.accepted(parsed(spark, root, spec), spec)
+    """Typed table of one dump: ``line_id`` then the spec's columns.
+
+    Rejected row lines (table, line_id, reason, value) are stored first, so
+    bad input is kept; the typed rows are returned lazily.
+    """
+    p = parsed(spark, root, spec)
+    write_quarantine(spark, ing.rejected(p, spec.dump), spec.dump)
+    return ing.accepted(p, spec)
 
 
 def xml_table_ingest(spark: SparkSession, root: str) -> DataFrame:
