@@ -28,9 +28,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # XML white space (production S of XML 1.0).
 XML_WS = r"[ \t\r\n]"
 
@@ -248,8 +245,3 @@ def decode_columns(df, sources: dict[str, str]):
     df = df.selectExpr("*", *[f"{resolve_common_references(t[o])} AS {p[o]}" for o in sources])
     df = df.selectExpr("*", *[f"{resolve_remaining_references(t[o], p[o])} AS `{o}`" for o in sources])
     return df.drop(*t.values(), *p.values())
-
-
-def expr(sql: str) -> Column:
-    """A Column from SQL text produced by this module."""
-    return F.expr(sql)

@@ -28,7 +28,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
@@ -493,11 +493,3 @@ def cost_frame(spark: SparkSession, result: KMeansResult) -> DataFrame:
 def total_cost(points: DataFrame, centres: list[list[float]], m: int) -> float:
     """Sum over points of the squared distance to the nearest centre."""
     return float(label_points(points, centres, m).agg(F.sum("d2")).first()[0])
-
-
-def with_params(params: KMeansParams, **kw) -> KMeansParams:
-    return replace(params, **kw)
-
-
-def is_finite(v: float) -> bool:
-    return math.isfinite(v)
