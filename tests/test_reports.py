@@ -78,3 +78,15 @@ def test_parse_plan_prunes_columns_and_stays_in_the_jvm(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<line:string>" in plan
     assert plan.count("FileScan") == 1
+
+
+def test_assignment_line_format(spark):
+    from pyspark.sql import functions as F
+
+    from qaclust.plans.clustering import format_assignment
+
+    cases = {101: "(3,101.0)", -1: "(3,-1.0)", 12345678: "(3,1.2345678E7)", 16777217: "(3,1.6777216E7)",
+             9999999: "(3,9999999.0)", 10000000: "(3,1.0E7)", 0: "(3,0.0)"}
+    df = spark.createDataFrame([(v,) for v in cases], "v int")
+    got = dict(df.select("v", format_assignment(F.lit(3), [F.col("v")]).alias("l")).collect())
+    assert got == cases
