@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,12 +115,18 @@ def write_quarantine(spark: SparkSession, rejected: DataFrame, dump: str) -> str
 def ingest_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     """Typed table of one dump: ``line_id`` then the spec's columns.
 
-    Rejected row lines (table, line_id, reason, value) are stored first, so
-    bad input is kept; the typed rows are returned lazily.
+    The dump is parsed once; rejected row lines (table, line_id, reason,
+    value) and the typed rows are both stored, and the stored typed table is
+    returned.
     """
-    p = parsed(spark, root, spec)
-    write_quarantine(spark, ing.rejected(p, spec.dump), spec.dump)
-    return ing.accepted(p, spec)
+    p = parsed(spark, root, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_quarantine(spark, ing.rejected(p, spec.dump), spec.dump)
+        path = fresh_dir(spark, f"typed-{spec.name}")
+        ing.accepted(p, spec).write.mode("errorifexists").parquet(path)
+    finally:
+        p.unpersist()
+    return spark.read.parquet(path)
 
 
 def xml_table_ingest(spark: SparkSession, root: str) -> DataFrame:
