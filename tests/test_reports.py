@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from qaclust.operators import evaluate
-from qaclust.plans import flagship, ingestion
+from qaclust.plans import flagship
 
 FEATURES = flagship.FLAGSHIP_FEATURES
 
@@ -73,7 +73,12 @@ def test_profile_matches_rows(labelled):
 
 
 def test_parse_plan_prunes_columns_and_stays_in_the_jvm(spark, sf001):
-    df = ingestion.ingest_users(spark, sf001).select("Id", "Reputation")
+    from qaclust.operators import ingest as ing
+    from qaclust.sources.lines import read_dump_lines
+    from qaclust.sources.specs import USERS
+
+    parsed = ing.parse(read_dump_lines(spark, sf001, USERS.dump), USERS)
+    df = ing.accepted(parsed, USERS).select("Id", "Reputation")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<line:string>" in plan
