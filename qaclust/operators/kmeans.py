@@ -12,7 +12,7 @@ Spark job:
   each partition, then a shuffle of at most k rows per partition;
 * collect the <= k result rows and form the next centres on the driver.
 
-Semantics kept from the original job: seeds are the first k points of a
+Job semantics: seeds are the first k points of a
 seeded hash ranking; seed i gets ``i + j`` added to coordinate j; ties go to
 the lowest cluster id; an iteration that leaves a cluster empty fails the
 attempt, and a restarting run draws a fresh ranking (attempt + 1).  Labels

@@ -101,7 +101,7 @@ def export_labelled_users(spark: SparkSession, root: str, table_path: str | None
 
 
 def cluster_users_reference_mode(spark: SparkSession, root: str) -> DataFrame:
-    """The flagship with the original arithmetic: distance cap, midpoint fold, float centres."""
+    """The flagship in compatibility mode: distance cap, midpoint fold, 32-bit float centres."""
     run = run_cluster_users(spark, root, params=REFERENCE_RUN)
     res = run.result
     rows = [(res.attempt, c, [float(v) for v in centre], int(res.sizes[c]))
