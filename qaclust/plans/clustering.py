@@ -319,3 +319,33 @@ def kmeans_resume_after_stop(spark: SparkSession, root: str, state_path: str | N
         state_path = f"{work_dir(spark)}/state/{km.run_id(root, FLAGSHIP.__dict__, FLAGSHIP_FEATURES)}"
     res = fit_users(spark, root, state_path=state_path, on_iteration=on_iteration)
     return km.trace_frame(spark, res)
+
+
+def cluster_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How users re-sent in the later delivery moved between flagship clusters.
+
+    For every user Id present in both the base and a later delivery, each
+    side's latest row (largest line_id) is labelled with the stored flagship
+    model; the result counts users per (from_cluster, to_cluster).  One
+    grouping by Id holds both versions side by side, so no join is needed.
+    """
+    from qaclust.plans.current import BASE_DELIVERY, keyed
+    from qaclust.sources.specs import SPECS_BY_NAME
+
+    m = len(FLAGSHIP_FEATURES)
+    rows = keyed(spark, root, SPECS_BY_NAME["users"])
+    version = F.struct("line_id", *FLAGSHIP_FEATURES)
+    is_base = F.col("delivery") <= F.lit(BASE_DELIVERY)
+    pairs = (rows.groupBy("Id")
+             .agg(F.max(F.when(is_base, version)).alias("b"), F.max(F.when(~is_base, version)).alias("l"))
+             .where(F.col("b").isNotNull() & F.col("l").isNotNull()))
+    centres = model_centres(trained_model(spark, root))
+    names = km.feature_names(m)
+
+    def side(df: DataFrame, struct_col: str, out: str) -> DataFrame:
+        pts = df.select("*", *[F.col(f"{struct_col}.{c}").cast("float").alias(n)
+                               for c, n in zip(FLAGSHIP_FEATURES, names)])
+        return km.with_labels(pts, centres, m).drop(*names, "d2").withColumnRenamed("label", out)
+
+    labelled = side(side(pairs, "b", "from_cluster"), "l", "to_cluster")
+    return labelled.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("users"))

@@ -139,3 +139,43 @@ def test_resume_after_stop_equals_uninterrupted(spark, sf0001, tmp_path):
     resumed = {(r[0], r[1]): (r[2], r[3]) for r in clustering.kmeans_resume_after_stop(spark, sf0001, state).collect()}
     clean = {(r[0], r[1]): (r[2], r[3]) for r in clustering.kmeans_trace(spark, sf0001).collect()}
     assert resumed == clean and len(clean) == 51 * 8
+
+
+def test_cluster_transitions_cover_users_in_both_deliveries(spark, sf001):
+    from qaclust.plans import current
+
+    rows = clustering.cluster_transitions(spark, sf001).collect()
+    report = {r["table_name"]: r for r in current.upsert_later_delivery(spark, sf001).collect()}
+    assert sum(r["users"] for r in rows) == report["users"]["updated"] + report["users"]["unchanged"]
+    assert all(0 <= r["from_cluster"] < 8 and 0 <= r["to_cluster"] < 8 for r in rows)
+
+
+def test_cluster_transitions_match_brute_force(spark, sf001):
+    import brute
+
+    from qaclust.sources.specs import USERS
+
+    raw = [tuple(r) for r in spark.read.parquet(f"{sf001}/users_dump.parquet").collect()]
+    acc, _ = brute.ingest_rows(raw, USERS)
+    files = {r[0]: r[1].split("/")[-2] for r in raw}
+    lines = {r[0]: r[2] for r in raw}
+    base, later = {}, {}
+    for line_id, row in acc.items():
+        if brute.strict_int(brute.attribute(brute.parse_element(brute.clean(lines[line_id])), "Id")) is None:
+            continue
+        side = base if files[line_id] <= "2024-03-31" else later
+        if row[0] not in side or line_id > side[row[0]][0]:
+            side[row[0]] = (line_id, row)
+    centres = np.array(clustering.model_centres(clustering.trained_model(spark, sf001)))
+    cols = [USERS.column_names.index(c) for c in clustering.FLAGSHIP_FEATURES]
+
+    def label(row):
+        x = np.array([row[i] for i in cols], dtype=np.float32).astype(np.float64)
+        return int(np.sqrt(((x[None, :] - centres) ** 2).sum(axis=1)).argmin())
+
+    want = {}
+    for i in set(base) & set(later):
+        key = (label(base[i][1]), label(later[i][1]))
+        want[key] = want.get(key, 0) + 1
+    got = {(r["from_cluster"], r["to_cluster"]): r["users"] for r in clustering.cluster_transitions(spark, sf001).collect()}
+    assert got == want
