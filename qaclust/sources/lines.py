@@ -36,8 +36,12 @@ def spread(df: DataFrame) -> DataFrame:
     A small Parquet file with one row group is read by one task; large dumps
     already arrive in many splits, and for them this adds no shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:   # sessions without RDD access: leave the input as it is
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
 
