@@ -95,3 +95,12 @@ def test_assignment_line_format(spark):
     df = spark.createDataFrame([(v,) for v in cases], "v int")
     got = dict(df.select("v", format_assignment(F.lit(3), [F.col("v")]).alias("l")).collect())
     assert got == cases
+
+
+def test_flagship_on_odd_tables_labels_every_current_user(spark, odd_dir):
+    from qaclust.plans import current
+
+    labelled = flagship.cluster_users(spark, odd_dir)
+    ids = [r["Id"] for r in labelled.select("Id").collect()]
+    assert len(ids) == len(set(ids)) == current.users_current(spark, odd_dir).count()
+    assert labelled.where("cluster < 0 OR cluster > 7").count() == 0
