@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -64,7 +65,7 @@ def test_windows(items: list[tuple[str, str | None]], width: int = WINDOW_WORDS)
     for block in blocks(column):
         found = words(block, PUNCTUATION, fold_case=True)
         keys.append(found.key)
-        rows += [(number[items[block.first_row + i][0]], found.key[a:b]) for i, (a, b) in enumerate(zip(found.bounds, found.bounds[1:], strict=False)) if b > a]
+        rows += [(number[items[block.first_row + i][0]], found.key[a:b]) for i, (a, b) in enumerate(pairwise(found.bounds)) if b > a]
     vocabulary = np.unique(np.concatenate(keys))
     low, high, lengths, held = [], [], [], []
     for item, own in rows:
