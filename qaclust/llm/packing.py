@@ -84,7 +84,7 @@ def reduce_by_dominance(left: dict[int, int], capacity: int) -> list[tuple[tuple
                 others = sorted(x for x in left if x != a or left[a] > 1)
                 fitting = [x for x in others if a + x <= capacity]
                 if not fitting:
-                    fix((a,), 1 if a in others else left[a])
+                    fix((a,), left[a])
                     changed = True
                     continue
                 b = fitting[-1]
@@ -92,7 +92,7 @@ def reduce_by_dominance(left: dict[int, int], capacity: int) -> list[tuple[tuple
                 second = least if left[least] > 1 + (least == a) else next((x for x in others if x > least), capacity)
                 if a + b != capacity and a + least + second <= capacity:
                     break
-                fix((a, b), left[a] // 2 if a == b else min(left[a], left[b]) if a + b == capacity else 1)
+                fix((a, b), left[a] // 2 if a == b else min(left[a], left[b]))
                 changed = True
     return fixed
 
