@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qaclust.llm.scratch import partitions, stored
+from qaclust.llm.scratch import partitions, stored_by
 from qaclust.llm.tokens import RunHasher, batch_of
 
 _ANCHOR_BASE, _PIECE_BASE = 0xA0761D6478BD642F, 0xE7037ED1A0B428DB
@@ -191,7 +191,7 @@ def repeated_spans(
             yield pa.RecordBatch.from_arrays([batch["doc_id"], text, batch["found"].cast(kinds.field("found").type), done], names=["doc_id", "text", "found", "done"])
 
     joined = docs.join(by_doc, "doc_id", "left")
-    settled = stored(joined.mapInArrow(settle, f"doc_id long, text string, found array<struct<start:int,windows:int,anchor:long>>, done struct<{', '.join(c.replace(' ', ':') for c in finish_sql.split(', '))}>"))
+    settled = stored_by(joined.mapInArrow(settle, f"doc_id long, text string, found array<struct<start:int,windows:int,anchor:long>>, done struct<{', '.join(c.replace(' ', ':') for c in finish_sql.split(', '))}>"), "doc_id")
     held = settled.filter("done is null")
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,5 +32,17 @@ def stored(df: DataFrame, codec: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, column: str) -> DataFrame:
+    """Like stored, but in buckets of a column, so that later joins on it need not move these rows.
+
+    The files form an external table with a name of its own in the session's catalog.
+    """
+    spark = df.sparkSession
+    name = f"corpus_{uuid.uuid4().hex}"
+    writer = df.write.format("parquet").option("compression", "zstd").option("path", shared_folder(spark))
+    writer.bucketBy(partitions(spark), column).saveAsTable(name)
+    return spark.table(name)
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
