@@ -56,43 +56,75 @@ def tables(customers: np.ndarray, concentration: np.ndarray, discount: float, rn
     return drawn
 
 
+@dataclass
+class Spelling:
+    """Probabilities of the next byte by context: two bytes, one byte, none.
+
+    row: for each context of two bytes, its row in `two`; contexts never seen have that of their last byte.
+    """
+
+    row: np.ndarray
+    two: np.ndarray
+    one: np.ndarray
+    none: np.ndarray
+
+    def of(self, cells: np.ndarray) -> np.ndarray:
+        """cells: context of two bytes * 256 + next byte."""
+        return self.two[self.row[cells >> 8], cells & 255]
+
+
 @dataclass
 class Sample:
-    """One draw: the spelling model's probabilities by context and byte, and the tables of the word restaurant."""
+    """One draw: the spelling model, and the tables of the word restaurant."""
 
-    spelling: np.ndarray
+    spelling: Spelling
     tables: float
 
 
-def uniform_sample(types: int) -> Sample:
-    return Sample(np.full((1 << 16, 256), 1 / 256, np.float32), float(types))
+def uniform_spelling() -> Spelling:
+    same = np.full((256, 256), 1 / 256, np.float32)
+    return Spelling(np.arange(1 << 16) & 255, same, same, same[0])
 
 
-def seat_spelling(cells: np.ndarray, counts: np.ndarray, before: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Draw the spelling restaurants' tables, given the last probabilities; the new probabilities.
+def _seat(total: np.ndarray, above: np.ndarray, depth: int, rng: np.random.Generator) -> np.ndarray:
+    """Draw the tables of restaurants (rows) for each byte, given the parents' probabilities."""
+    d, s = SPELLING_DISCOUNTS[depth], SPELLING_STRENGTHS[depth]
+    row, byte = np.nonzero(total)
+    kinds = np.bincount(row, minlength=len(total))
+    drawn = np.zeros(total.shape)
+    drawn[row, byte] = tables(total[row, byte], (s + d * kinds[row]) * above[row, byte], d, rng)
+    return drawn
 
-    cells: context * 256 + byte, with contexts of two bytes.
-    """
-    levels, total = [], np.zeros(1 << 24)
-    total[cells] = counts
-    total = total.reshape(1 << 16, 256)
-    parents = [before.reshape(256, 256, 256).mean(axis=0), before.mean(axis=0)[None, :], np.full((1, 256), 1 / 256)]
-    for depth, parent in zip((2, 1, 0), parents, strict=True):
-        d, s = SPELLING_DISCOUNTS[depth], SPELLING_STRENGTHS[depth]
-        row, byte = np.nonzero(total)
-        above = parent[row % len(parent), byte]
-        own = total[row, byte]
-        kinds = np.bincount(row, minlength=len(total))
-        drawn = np.zeros(total.shape, np.float32)
-        drawn[row, byte] = tables(own, (s + d * kinds[row]) * above, d, rng)
-        levels.append((total, drawn, d, s))
-        width = max(1, len(total) // 256)
-        total = drawn.reshape(-1, width, 256).sum(axis=0, dtype=np.float64) if depth else total
-    chance = np.full((1, 256), 1 / 256)
-    for total, drawn, d, s in reversed(levels):
-        above = np.tile(chance, (len(total) // len(chance), 1))
-        chance = (np.maximum(total - d * drawn, 0) + (s + d * drawn.sum(axis=1, keepdims=True)) * above) / (s + total.sum(axis=1, keepdims=True))
-    return chance.astype(np.float32)
+
+def _predict(total: np.ndarray, drawn: np.ndarray, above: np.ndarray, depth: int) -> np.ndarray:
+    d, s = SPELLING_DISCOUNTS[depth], SPELLING_STRENGTHS[depth]
+    return (np.maximum(total - d * drawn, 0) + (s + d * drawn.sum(axis=1, keepdims=True)) * above) / (s + total.sum(axis=1, keepdims=True))
+
+
+def seat_spelling(cells: np.ndarray, counts: np.ndarray, before: Spelling, rng: np.random.Generator) -> Spelling:
+    """Draw the spelling restaurants' tables, given the last probabilities; the new probabilities."""
+    context, row = np.unique(cells >> 8, return_inverse=True)
+    last = context & 255
+    two = np.zeros((len(context), 256))
+    two[row, cells & 255] = counts
+    two_drawn = _seat(two, before.one[last], 2, rng)
+    one = np.zeros((256, 256))
+    np.add.at(one, last, two_drawn)
+    one_drawn = _seat(one, np.tile(before.none, (256, 1)), 1, rng)
+    none = one_drawn.sum(axis=0, keepdims=True)
+    uniform = np.full((1, 256), 1 / 256)
+    none_chance = _predict(none, _seat(none, uniform, 0, rng), uniform, 0)
+    one_chance = _predict(one, one_drawn, none_chance, 1)
+    two_chance = _predict(two, two_drawn, one_chance[last], 2)
+    rows = len(context) + (np.arange(1 << 16) & 255)
+    rows[context] = np.arange(len(context))
+    return Spelling(rows, np.concatenate([two_chance, one_chance]).astype(np.float32), one_chance.astype(np.float32), none_chance[0].astype(np.float32))
+
+
+def mean_spelling(samples: list[Spelling]) -> Spelling:
+    """The average of samples of one vocabulary, which have the same contexts."""
+    mean = lambda name: np.mean([getattr(s, name) for s in samples], axis=0, dtype=np.float64).astype(np.float32)
+    return Spelling(samples[0].row, mean("two"), mean("one"), mean("none"))
 
 
 def contexts(letters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,12 +139,12 @@ def contexts(letters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
     return (two << 16) | (one << 8) | closed[2:], starts
 
 
-def spelled(sample: np.ndarray, letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def spelled(spelling: Spelling, letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """log probability of each word's spelling."""
     if not len(sizes):
         return np.zeros(0)
     cells, starts = contexts(letters, sizes)
-    return np.add.reduceat(np.log(sample.ravel()[cells], dtype=np.float64), starts)
+    return np.add.reduceat(np.log(spelling.of(cells), dtype=np.float64), starts)
 
 
 def _letters(block: Block, own: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +227,7 @@ class LanguageModel:
         totals = self.vocabulary.mapInArrow(_totals, "tokens long, types long").agg(F.sum("tokens"), F.sum("types")).first()
         self.tokens, self.types = totals[0] or 0, totals[1] or 0
         self.samples: list[Sample] = []
-        state = uniform_sample(self.types)
+        state = Sample(uniform_spelling(), float(self.types))
         rng = np.random.default_rng(seed)
         for sweep in range(SWEEPS if self.tokens else 0):
             state = self._sweep(state, sweep, rng)
@@ -204,7 +236,7 @@ class LanguageModel:
         self.samples = self.samples or [state]
         parts = self.tokens / FREQUENT_PARTS
         # what a word's probability needs, small enough for every task
-        self.spelling = np.mean([s.spelling for s in self.samples], axis=0, dtype=np.float64).astype(np.float32)
+        self.spelling = mean_spelling([s.spelling for s in self.samples])
         self.mean_tables = float(np.mean([s.tables for s in self.samples]))
         self.unseen = max(1e-12, 1 - (self.vocabulary.mapInArrow(_spelled_mass(self.spelling), "mass double").agg(F.sum("mass")).first()[0] or 0))
         rows = self.vocabulary.mapInArrow(_frequent(parts), "key long, count long").collect()
@@ -240,7 +272,7 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([int(c.sum()) for c in counts], pa.int64()), pa.array([len(c) for c in counts], pa.int64())], names=["tokens", "types"])
 
 
-def _spelled_mass(spelling: np.ndarray):
+def _spelled_mass(spelling: Spelling):
     """The spelling model's probability of all words in the vocabulary."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

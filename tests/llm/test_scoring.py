@@ -38,7 +38,8 @@ def test_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     cells = rng.integers(0, 1 << 24, 500)
     cells = np.unique(cells)
-    chances = scoring.seat_spelling(cells, rng.integers(1, 50, len(cells)), scoring.uniform_sample(1).spelling, rng)
+    spelling = scoring.seat_spelling(cells, rng.integers(1, 50, len(cells)), scoring.uniform_spelling(), rng)
+    chances = spelling.of(np.arange(1 << 24).reshape(-1, 256))
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-4) and chances.min() > 0
 
 
