@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaclust.llm.scratch import partitions, stored
-from qaclust.llm.tokens import Block, Words, blocks, words
+from qaclust.llm.tokens import Block, Words, blocks, mix, words
 
 DISCOUNT, STRENGTH = 0.6, 10.0
 SPELLING_DISCOUNTS, SPELLING_STRENGTHS = (0.3, 0.5, 0.6), (1.0, 1.0, 1.0)  # by context length
@@ -314,16 +314,35 @@ class Scorer:
 
 
 _TEXTS = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("keys", "spelling", "docs", "word", "times"))])
-_SUMS = pa.schema([("doc_id", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("model", pa.float64())])
+_KINDS = {"doc_id": "<i8", "tokens": "<i8", "known": "<i8", "base": "<f8", "model": "<f8"}
 _SUMS_SQL = "doc_id long, tokens long, known long, base double, model double"
+_PARTS = pa.schema([("home", pa.int32()), *((n, pa.binary()) for n in _KINDS)])
+_PARTS_SQL = "home int, doc_id binary, tokens binary, known binary, base binary, model binary"
 
 
-def _sums(docs: np.ndarray, times: np.ndarray, counts: np.ndarray, base: np.ndarray, model: np.ndarray) -> pa.Table:
-    """Add up the scores of (document, word) pairs by document."""
+def _add_up(docs: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct documents, and the sums of the columns by document."""
     own, inverse = np.unique(docs, return_inverse=True)
-    add = lambda x: np.bincount(inverse, x, len(own))
-    columns = [own, add(times).astype(np.int64), add(times * (counts > 0)).astype(np.int64), add(times * base), add(times * model)]
-    return pa.table([pa.array(c, f.type) for c, f in zip(columns, _SUMS, strict=True)], schema=_SUMS)
+    return [own, *(np.bincount(inverse, c, len(own)).astype(c.dtype) for c in columns)]
+
+
+def _sums(docs: np.ndarray, times: np.ndarray, counts: np.ndarray, base: np.ndarray, model: np.ndarray) -> list[np.ndarray]:
+    """Add up the scores of (document, word) pairs by document."""
+    return _add_up(docs, times, times * (counts > 0), times * base, times * model)
+
+
+def _part(home: int, columns: list[np.ndarray]) -> tuple:
+    return home, *(_packed(c.astype(kind)) for c, kind in zip(columns, _KINDS.values(), strict=True))
+
+
+def _parts(rows: list[tuple]) -> pa.Table:
+    return pa.table([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(_PARTS)], schema=_PARTS)
+
+
+def _total(parts: pa.Table) -> pa.Table:
+    """The documents' sums over all parts that came to one home."""
+    columns = _add_up(*(np.concatenate([_unpacked(x, kind) for x in parts[n].to_pylist()]) for n, kind in _KINDS.items()))
+    return pa.table(columns, names=list(_KINDS))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -333,6 +352,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     spark = docs.sparkSession
     buckets, seed = model.buckets, model.seed
+    homes = max(1, buckets // 4)  # where the parts of a document's score meet
     scorer = Scorer(model.tokens, model.types, model.mean_tables, model.unseen)
     shared = spark.sparkContext.broadcast((model.spelling, model.frequent))
 
@@ -360,7 +380,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 value[known] = scorer.model(counts[known], chance[known], np.random.default_rng(seed))
                 here, w = row[own_pairs], word[own_pairs]
                 sums = _sums(ids[here], times[own_pairs], counts[w], scorer.base(counts[w]), value[w])
-                rows.append((buckets + int(ids[block.first_row]) % buckets, None, None, sums_bytes(sums), None, None))
+                for home, at in _by_bucket(mix(sums[0].view(np.uint64)), homes):
+                    rows.append((buckets + home, *_part(home, [c[at] for c in sums])[1:]))
                 pairs, cuts = np.flatnonzero(~own_pairs), np.searchsorted(word, np.arange(len(keys) + 1))
                 rare = np.flatnonzero(~often)
                 for b, some in _by_bucket(keys[rare], buckets):
@@ -373,9 +394,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def meet(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
         if not texts.num_rows:
-            return _SUMS.empty_table()
-        if texts["keys"].null_count:
-            return pa.concat_tables([pa.ipc.open_stream(x).read_all() for x in texts["docs"].to_pylist()])
+            return _PARTS.empty_table()
+        if (bucket := texts["bucket"][0].as_py()) >= buckets:  # scored already
+            return pa.table([pa.array([bucket - buckets] * texts.num_rows, pa.int32()), *texts.columns[1:]], schema=_PARTS)
         known, count = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         if vocabulary.num_rows:
             known, count = _unpacked(vocabulary["keys"][0].as_py(), "<u8"), _unpacked(vocabulary["counts"][0].as_py(), "<i8")
@@ -384,21 +405,16 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         own, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
         at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
         counts = np.where(known[at] == own, count[at], 0) if len(known) else np.zeros(len(own), np.int64)
-        rng = np.random.default_rng((seed, texts["bucket"][0].as_py()))
+        rng = np.random.default_rng((seed, bucket))
         value, base = scorer.model(counts, spelling[first].astype(np.float64), rng), scorer.base(counts)
         word = np.repeat(inverse, size)
-        return _sums(docs, times, counts[word], base[word], value[word])
+        sums = _sums(docs, times, counts[word], base[word], value[word])
+        return _parts([_part(home, [c[at] for c in sums]) for home, at in _by_bucket(mix(sums[0].view(np.uint64)), homes)])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(send, "bucket int, keys binary, spelling binary, docs binary, word binary, times binary")
-    met = texts.groupBy("bucket").cogroup(model.vocabulary.select("bucket", "keys", "counts").groupBy("bucket")).applyInArrow(meet, _SUMS_SQL)
-    return met.groupBy("doc_id").agg(F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("model").alias("score"))
-
-
-def sums_bytes(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+    met = texts.groupBy("bucket").cogroup(model.vocabulary.select("bucket", "keys", "counts").groupBy("bucket")).applyInArrow(meet, _PARTS_SQL)
+    totals = met.groupBy("home").applyInArrow(_total, _SUMS_SQL)
+    return totals.select("doc_id", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.col("base").alias("base_score"), F.col("model").alias("score"))
 
 
 def held_out() -> Column:
