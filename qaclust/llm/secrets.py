@@ -55,12 +55,9 @@ SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
 def trigram_index(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(trigram, doc_id) for each trigram that some rule's query needs."""
     needed = sorted({t for rule in rules for query in rule.queries for t in query})
-    # ASCII letters only: other letters never fold into a rule's literals
-    text = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    held = [F.when(F.contains("folded", F.lit(t)), F.lit(t)) for t in needed]
-    return (docs.filter("text is not null").select("doc_id", text.alias("folded"))
-            .select("doc_id", F.array_compact(F.array(*held)).alias("held")).filter("size(held) > 0")
-            .select(F.explode("held").alias("trigram"), "doc_id"))
+    # inside transform, the folded text is made once a document, however often the optimizer repeats the list
+    held = F.transform(F.array(F.lower("text")), lambda folded: F.filter(F.array(*map(F.lit, needed)), lambda t: F.contains(folded, t)))
+    return docs.filter("text is not null").select("doc_id", F.explode(held[0]).alias("trigram")).select("trigram", "doc_id")
 
 
 def candidates(index: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
