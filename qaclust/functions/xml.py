@@ -17,11 +17,9 @@ rather than one JVM round trip per function.  Inputs used several times
 should be plain column names: a later projection refers to an earlier one's
 columns instead of repeating its expressions.
 
-Well-formedness is tested in parts rather than by one big regular
-expression: Java's regex engine recurses once per repetition of a group, and
-a body of tens of kilobytes with thousands of ``&lt;`` references would
-overflow the stack.  Each part uses only character-class loops or ``find``
-scans, which run iteratively.
+Well-formedness is one scan by a regular expression whose repeated groups are
+possessive: Java matches those in a loop, while it would recurse once for each
+repetition of other groups and overflow its stack on long bodies.
 """
 
 from __future__ import annotations
@@ -43,7 +41,7 @@ NAME_START_CHARS = ":A-Z_a-z" + _ranges([
     (0x200C, 0x200D), (0x2070, 0x218F), (0x2C00, 0x2FEF), (0x3001, 0xD7FF),
     (0xF900, 0xFDCF), (0xFDF0, 0xFFFD), (0x10000, 0xEFFFF)])
 NAME_CHARS = NAME_START_CHARS + r"\-.0-9" + _ranges([(0xB7, 0xB7), (0x300, 0x36F), (0x203F, 0x2040)])
-XML_NAME = f"[{NAME_START_CHARS}][{NAME_CHARS}]*"
+XML_NAME = f"[{NAME_START_CHARS}][{NAME_CHARS}]*+"
 
 # Predefined entities of XML 1.0 and what they stand for.
 PREDEFINED_ENTITIES = {"lt": "<", "gt": ">", "amp": "&", "apos": "'", "quot": '"'}
@@ -57,7 +55,7 @@ _REFERENCE_CAPTURE = r"&(#x[0-9a-fA-F]+|#[0-9]+|lt|gt|amp|apos|quot);"
 _CHAR_REFERENCE_CAPTURE = r"&#(x[0-9a-fA-F]+|[0-9]+);"
 
 # Characters XML 1.0 forbids anywhere in a document.
-FORBIDDEN_CHARS = "[" + _ranges([(0x0, 0x8), (0xB, 0xC), (0xE, 0x1F), (0xFFFE, 0xFFFF)]) + "]"
+FORBIDDEN_CHARS = _ranges([(0x0, 0x8), (0xB, 0xC), (0xE, 0x1F), (0xFFFE, 0xFFFF)])
 
 # One attribute: white space, name, '=', quoted value.  Group 1 is the name,
 # group 2 the value with its quotes.  Names exclude the characters that
@@ -65,16 +63,21 @@ FORBIDDEN_CHARS = "[" + _ranges([(0x0, 0x8), (0xB, 0xC), (0xE, 0x1F), (0xFFFE, 0
 ATTRIBUTE = (
     XML_WS + r"""([^ \t\r\n=<>/"']+)""" + XML_WS + "*=" + XML_WS + r"""*("[^"]*"|'[^']*')"""
 )
-QUOTED = r""""[^"]*"|'[^']*'"""
 
-# The line once every quoted value is replaced by "": one empty element with
-# at least one attribute and only white space around it.  An empty element
-# is written either as an empty-element tag or as a start tag immediately
+
+def _value(quote: str) -> str:
+    """A quoted attribute value: legal characters and references."""
+    text = f"[^<&{quote}{FORBIDDEN_CHARS}]*+"
+    return f"{quote}{text}(?:{REFERENCE}{text})*+{quote}"
+
+
+# One empty element with at least one attribute and only white space around it.
+# It is written either as an empty-element tag or as a start tag immediately
 # followed by its end tag.
-SKELETON = (
-    r"\A" + XML_WS + "*<(" + XML_NAME + ")"
-    + "(?:" + XML_WS + "+" + XML_NAME + XML_WS + "*=" + XML_WS + '*"")+'
-    + XML_WS + r"*(?:/>|></\1" + XML_WS + "*>)" + XML_WS + r"*\z"
+ELEMENT = (
+    r"\A" + XML_WS + "*+<(" + XML_NAME + ")"
+    + "(?:" + XML_WS + "++" + XML_NAME + XML_WS + "*+=" + XML_WS + "*+(?:" + _value('"') + "|" + _value("'") + "))++"
+    + XML_WS + r"*+(?:/>|></\1" + XML_WS + "*+>)" + XML_WS + r"*+\z"
 )
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -125,11 +128,6 @@ def attribute_quoted_values(x: str) -> str:
     return f"regexp_extract_all({x}, {sql_str(ATTRIBUTE)}, 2)"
 
 
-def skeleton(x: str) -> str:
-    """The line with every quoted value replaced by ``""``."""
-    return f"regexp_replace({x}, {sql_str(QUOTED)}, '\"\"')"
-
-
 def attribute_names_lower(names: str) -> str:
     """``names`` ASCII-lower-cased, for matching attribute names ignoring case.
 
@@ -140,8 +138,8 @@ def attribute_names_lower(names: str) -> str:
 
 def _code_point(ref: str) -> str:
     """Code point of a character reference body such as ``x1F600`` or ``65``."""
-    digits = f"substring({ref}, 2)"
-    # Long hex strings saturate in conv(); the length guard keeps them invalid.
+    digits = f"ltrim('0', substring({ref}, 2))"
+    # conv() saturates on long numbers; more than 8 digits never name a character.
     return (f"CASE WHEN startswith({ref}, 'x') THEN "
             f"CASE WHEN length({digits}) <= 8 THEN try_cast(conv({digits}, 16, 10) AS BIGINT) END "
             f"ELSE try_cast({ref} AS BIGINT) END")
@@ -153,21 +151,16 @@ def _valid_code_point(cp: str) -> str:
             f" OR {cp} BETWEEN 57344 AND 65533 OR {cp} BETWEEN 65536 AND 1114111)")
 
 
-def is_well_formed(value: str, names: str, skel: str) -> str:
+def is_well_formed(value: str, names: str) -> str:
     """True when the line is exactly one XML 1.0 empty element with attributes.
 
-    Arguments are column names of the line, its ``attribute_names`` and its
-    ``skeleton``.  The checks: the skeleton has the shape of one empty
-    element; no forbidden characters; no '<' inside a value; every '&' starts
-    a predefined or character reference; character references name legal
-    characters; attribute names are unique.
+    Arguments are column names of the line and its ``attribute_names``.  The
+    line has the shape of ``ELEMENT``, its attribute names are unique and its
+    character references name legal characters.
     """
-    bad = FORBIDDEN_CHARS + "|&(?!" + REFERENCE[1:] + ")"
     refs = f"regexp_extract_all({value}, {sql_str(_CHAR_REFERENCE_CAPTURE)}, 1)"
     return (
-        f"({skel} RLIKE {sql_str(SKELETON)}"
-        f" AND NOT {value} RLIKE {sql_str(bad)}"
-        f" AND regexp_count({value}, '<') = regexp_count({skel}, '<')"
+        f"({value} RLIKE {sql_str(ELEMENT)}"
         f" AND size(array_distinct({names})) = size({names})"
         f" AND (instr({value}, '&#') = 0"
         f" OR forall({refs}, r -> coalesce({_valid_code_point(_code_point('r'))}, false))))"
@@ -194,13 +187,14 @@ def resolve_common_references(text: str) -> str:
     """Replace the predefined entities except ``&amp;`` and common character references.
 
     None of the replacements produces '&', so no character is decoded twice.
+    Texts without '&' are returned as they are.
     """
     out = text
     for ref, char in COMMON_CHAR_REFERENCES.items():
         out = f"replace({out}, {sql_str('&' + ref + ';')}, {sql_str(char)})"
     for name in ("lt", "gt", "quot", "apos"):
         out = f"replace({out}, {sql_str('&' + name + ';')}, {sql_str(PREDEFINED_ENTITIES[name])})"
-    return out
+    return f"CASE WHEN instr({text}, '&') = 0 THEN {text} ELSE {out} END"
 
 
 def _reference_char(ref: str) -> str:

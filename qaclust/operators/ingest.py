@@ -32,7 +32,6 @@ from qaclust.functions.xml import (
     decode_columns,
     is_envelope,
     is_well_formed,
-    skeleton,
 )
 from qaclust.sources.specs import DATE, INT, STRING, TableSpec
 
@@ -88,11 +87,10 @@ def lex(lines: DataFrame, root: str) -> DataFrame:
     lexed = _materialize(rows, ["line_id", "file", "value"], [
         f"{attribute_names('value')} AS names",
         f"{attribute_quoted_values('value')} AS quoted",
-        f"{skeleton('value')} AS skel",
     ])
     return _materialize(lexed, ["line_id", "file", "value", "names", "quoted"], [
         f"{attribute_names_lower('names')} AS names_lower",
-        f"{is_well_formed('value', 'names', 'skel')} AS well_formed",
+        f"{is_well_formed('value', 'names')} AS well_formed",
     ])
 
 
@@ -130,21 +128,25 @@ def _typed(text: str, kind: str) -> str:
     raise ValueError(f"unknown column kind {kind!r}")
 
 
-def parse(lines: DataFrame, spec: TableSpec, keep_raw: bool | list[str] = False) -> DataFrame:
+def parse(lines: DataFrame, spec: TableSpec, keep_raw: bool | list[str] = False,
+          columns: list[str] | None = None) -> DataFrame:
     """Every row line of a dump, typed by ``spec``, with a rejection reason.
 
     Columns: ``line_id, file, value, reason`` (null for accepted lines), the
     spec's columns in spec order and, for the columns named in ``keep_raw``
     (``True``: all), ``_raw_<column>`` holding the decoded attribute text
-    (null when absent).
+    (null when absent).  ``columns`` limits the spec's columns to those named;
+    besides them only dates are decoded, since they decide on rejection.
     """
     lexed = lex(lines, spec.root)
-    cols = spec.column_names
-    text = {c: f"_text_{c}" for c in cols}
-    texts = _texts(lexed, ["line_id", "file", "value", "well_formed"], cols)
+    cols = [c for c in spec.column_names if columns is None or c in columns]
+    raw_cols = spec.column_names if keep_raw is True else list(keep_raw or [])
+    decoded = [c for c in spec.columns if c.name in cols or c.name in raw_cols or c.kind == DATE]
+    text = {c.name: f"_text_{c.name}" for c in decoded}
+    texts = _texts(lexed, ["line_id", "file", "value", "well_formed"], list(text))
     texts = texts.selectExpr("line_id", "file", "value", "well_formed",
-                             *[f"`{c}` AS `{text[c]}`" for c in cols])
-    typed = texts.selectExpr("*", *[f"{_typed(text[c.name], c.kind)} AS `{c.name}`" for c in spec.columns])
+                             *[f"`{c}` AS `{t}`" for c, t in text.items()])
+    typed = texts.selectExpr("*", *[f"{_typed(text[c.name], c.kind)} AS `{c.name}`" for c in decoded])
 
     date_checks = []
     for c in spec.columns:
@@ -157,7 +159,6 @@ def parse(lines: DataFrame, spec: TableSpec, keep_raw: bool | list[str] = False)
     date_ok = " AND ".join(date_checks) or "true"
     reason = (f"CASE WHEN NOT well_formed THEN '{MALFORMED}' "
               f"WHEN NOT ({date_ok}) THEN '{BAD_DATE}' END AS reason")
-    raw_cols = cols if keep_raw is True else list(keep_raw or [])
     fields = [reason] + [f"`{c}` AS `{c}`" for c in cols] + [f"`{text[c]}` AS `{_raw_name(c)}`" for c in raw_cols]
     return _materialize(typed, ["line_id", "file", "value"], fields)
 

@@ -17,10 +17,6 @@ seeded hash ranking; seed i gets ``i + j`` added to coordinate j; ties go to
 the lowest cluster id; an iteration that leaves a cluster empty fails the
 attempt, and a restarting run draws a fresh ranking (attempt + 1).  Labels
 reported for an iteration use the centres *before* its update.
-
-When an update reproduces the centres exactly, every later iteration repeats
-the same labels and centres, so the remaining iterations are copied instead of
-recomputed; the results are identical to running them.
 """
 
 from __future__ import annotations
@@ -28,14 +24,18 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qaclust.sources.tables import read_if_written
+
 MEAN = "mean"
 MIDPOINT = "midpoint"
 
@@ -62,9 +62,8 @@ class KMeansParams:
     distance_cap: float | None = None   # points this far from every centre go to cluster 0
     max_attempts: int = 1               # 1: an empty cluster fails the job
     track_cost: bool = False            # cost and moved per iteration
-    stop_when_stable: bool = True       # copy iterations once centres repeat exactly
     feature_type: str = "float"         # features are cast to this type first
-    tail_rows: int = 64                 # first window of the midpoint fold
+    tail_rows: int = 64                 # last members tried first by the midpoint fold
 
 
 @dataclass
@@ -214,45 +213,78 @@ def midpoint_fold(rows: list[list[float]], start: list[float] | None = None) ->
     return [float(v) for v in c.astype(np.float32)]
 
 
+def _fold_runs(lo: dict[int, list[float]], hi: dict[int, list[float]], m: int):
+    """Folds each cluster's run of sorted rows in a partition: from both bounds, and from its own first row."""
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        run = None
+        for batch in batches:
+            values = batch[feature_names(m)].to_numpy(np.float32)
+            for label, key, x in zip(batch["label"].tolist(), batch["_key"].tolist(), values, strict=True):
+                if run is None or run["label"] != label:
+                    if run is not None:
+                        yield pd.DataFrame([run])
+                    bounds = np.array([lo[label], hi[label]], np.float32)
+                    run = {"label": label, "first": key, "folds": [*((bounds + x) / np.float32(2)), x]}
+                else:
+                    run["folds"] = list((np.array(run["folds"]) + x) / np.float32(2))
+                run["last"] = key
+        if run is not None:
+            yield pd.DataFrame([run])
+
+    return fold
+
+
+_RUN_SCHEMA = "label int, first long, last long, folds array<array<float>>"
+
+
+def _folded_apart(labelled: DataFrame, m: int, lo: dict[int, list[float]], hi: dict[int, list[float]]) -> dict[int, list[float]]:
+    """Exact midpoint fold of whole clusters: each task folds its range of keys, the driver chains the ranges.
+
+    Each range returns three vectors.  One whose folds from both bounds agree
+    needs no value carried in; only ranges after the last such one are
+    folded again, each from the value before it.
+    """
+    rows = labelled.select("label", F.col("_key").cast("long").alias("_key"), *feature_names(m))
+    runs = (rows.repartitionByRange("label", "_key").sortWithinPartitions("label", "_key")
+            .mapInPandas(_fold_runs(lo, hi, m), _RUN_SCHEMA).collect())
+    out = {}
+    for c in {r["label"] for r in runs}:
+        own = sorted((r for r in runs if r["label"] == c), key=lambda r: r["first"])
+        known = max((i for i, r in enumerate(own) if r["folds"][0] == r["folds"][1]), default=0)
+        value = list(own[known]["folds"][0 if known else 2])
+        for r in own[known + 1:]:
+            part = rows.where((F.col("label") == c) & F.col("_key").between(r["first"], r["last"]))
+            value = list(part.repartition(1).sortWithinPartitions("_key")
+                         .mapInPandas(_fold_runs({c: value}, {c: value}, m), _RUN_SCHEMA).first()["folds"][0])
+        out[c] = value
+    return out
+
+
 def _midpoint_centres(labelled: DataFrame, m: int, members: dict[int, int],
                       lo: dict[int, list[float]], hi: dict[int, list[float]],
                       tail_rows: int) -> dict[int, list[float]]:
-    """Exact midpoint fold per cluster in ascending key order, from bounded tails.
+    """Exact midpoint fold per cluster in ascending key order.
 
     The fold is monotone in its carried value and that value stays within the
-    cluster's per-coordinate bounds, so folding the last L members from both
+    cluster's per-coordinate bounds, so folding the last members from both
     bounds brackets the true result.  When both ends agree the result is
-    exact; otherwise L grows (x4) for those clusters only.  A cluster with at
-    most L members folds from its first member.  At most L rows per cluster
-    reach the driver.
+    exact; clusters where they don't are folded whole, in parallel ranges.  At
+    most ``tail_rows`` rows per cluster reach the driver.
     """
     fn = feature_names(m)
-    todo = set(members)
+    w = Window.partitionBy("label").orderBy(F.col("_key").desc())
+    tails = (labelled.select("label", "_key", *fn).withColumn("_rn", F.row_number().over(w))
+             .where(F.col("_rn") <= tail_rows).collect())
     out: dict[int, list[float]] = {}
-    window = tail_rows
-    while todo:
-        w = Window.partitionBy("label").orderBy(F.col("_key").desc())
-        tails = (labelled.where(F.col("label").isin(sorted(todo)))
-                 .select("label", "_key", *fn)
-                 .withColumn("_rn", F.row_number().over(w))
-                 .where(F.col("_rn") <= window)
-                 .collect())
-        by_label: dict[int, list] = {}
-        for r in tails:
-            by_label.setdefault(r["label"], []).append(r)
-        for c in sorted(todo):
-            rows = sorted(by_label[c], key=lambda r: r["_key"])
-            vecs = [[float(r[n]) for n in fn] for r in rows]
-            if members[c] <= window:
-                out[c] = midpoint_fold(vecs)
-                continue
-            low = midpoint_fold(vecs, lo[c])
-            high = midpoint_fold(vecs, hi[c])
-            if low == high:
-                out[c] = low
-        todo -= set(out)
-        window *= 4
-    return out
+    for c in members:
+        rows = sorted((r for r in tails if r["label"] == c), key=lambda r: r["_key"])
+        vecs = [[float(r[n]) for n in fn] for r in rows]
+        if members[c] <= tail_rows:
+            out[c] = midpoint_fold(vecs)
+        elif (low := midpoint_fold(vecs, lo[c])) == midpoint_fold(vecs, hi[c]):
+            out[c] = low
+    rest = sorted(set(members) - set(out))
+    return out | (_folded_apart(labelled.where(F.col("label").isin(rest)), m, lo, hi) if rest else {})
 
 
 def step(points: DataFrame, centres: list[list[float]], m: int, params: KMeansParams,
@@ -305,7 +337,8 @@ class IterationStore:
     Every finished iteration is written as its own small Parquet folder
     ``<path>/attempt=<a>/iteration=<n>`` (one file, replaced whole if the
     iteration is written again).  On load, the latest attempt's iterations
-    count from -1 up to the first one missing or incomplete.
+    count from -1 up to the first one missing or incomplete.  ``data`` names
+    the points; iterations over other points are ignored.
     """
 
     SCHEMA = T.StructType([
@@ -315,10 +348,12 @@ class IterationStore:
         T.StructField("cost", T.DoubleType()),
         T.StructField("moved", T.LongType()),
         T.StructField("seed_key", T.LongType()),
+        T.StructField("data", T.StringType()),
     ])
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, data: str):
         self.spark = spark
+        self.data = data
         self.path = path.rstrip("/")
 
     def save(self, attempt: int, rec: IterationRecord, seeds=None) -> None:
@@ -327,7 +362,7 @@ class IterationStore:
             rows.append((c, [float(v) for v in centre],
                          None if rec.sizes is None else int(rec.sizes[c]),
                          rec.cost, rec.moved,
-                         None if seeds is None else int(seeds[c][0])))
+                         None if seeds is None else int(seeds[c][0]), self.data))
         (self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1)
          .write.mode("overwrite")
          .parquet(f"{self.path}/attempt={attempt}/iteration={rec.iteration}"))
@@ -337,10 +372,8 @@ class IterationStore:
         schema = T.StructType(list(self.SCHEMA.fields)
                               + [T.StructField("attempt", T.IntegerType()),
                                  T.StructField("iteration", T.IntegerType())])
-        try:
-            rows = self.spark.read.schema(schema).parquet(self.path).collect()
-        except Exception:   # nothing stored yet
-            return None
+        stored = read_if_written(self.spark, self.path, schema)
+        rows = [] if stored is None else stored.where(F.col("data") == self.data).collect()
         if not rows:
             return None
         attempt = max(r["attempt"] for r in rows)
@@ -373,6 +406,8 @@ def _run_attempt(points: DataFrame, m: int, params: KMeansParams, attempt: int,
     else:
         seeds = given_seeds or draw_seeds(points, m, params.k, params.seed, attempt)
         start = offset_centres([s for _, s in seeds], params.offset)
+        if params.update == MIDPOINT:   # this mode keeps its centres in 32 bits
+            start = [[float(np.float32(v)) for v in c] for c in start]
         records = [IterationRecord(-1, start, None)]
         if store is not None:
             store.save(attempt, records[0], seeds)
@@ -380,19 +415,12 @@ def _run_attempt(points: DataFrame, m: int, params: KMeansParams, attempt: int,
     previous = records[-2].centres if len(records) >= 2 else None
     it = records[-1].iteration + 1
     while it < params.iterations:
-        last = records[-1]
-        stable = (params.stop_when_stable and len(records) >= 2
-                  and last.centres == records[-2].centres)
-        if stable:
-            rec = IterationRecord(it, last.centres, last.sizes, last.cost,
-                                  0 if params.track_cost else None)
-        else:
-            res = step(points, centres, m, params, previous if params.track_cost else None)
-            empty = [c for c in range(params.k) if c not in res.sizes]
-            if empty:
-                raise EmptyClusterError(json.dumps({"attempt": attempt, "iteration": it, "empty": empty}))
-            new = [res.new_centres[c] for c in range(params.k)]
-            rec = IterationRecord(it, new, [res.sizes[c] for c in range(params.k)], res.cost, res.moved)
+        res = step(points, centres, m, params, previous if params.track_cost else None)
+        empty = [c for c in range(params.k) if c not in res.sizes]
+        if empty:
+            raise EmptyClusterError(json.dumps({"attempt": attempt, "iteration": it, "empty": empty}))
+        new = [res.new_centres[c] for c in range(params.k)]
+        rec = IterationRecord(it, new, [res.sizes[c] for c in range(params.k)], res.cost, res.moved)
         records.append(rec)
         if store is not None:
             store.save(attempt, rec)
@@ -434,10 +462,10 @@ def fit(points: DataFrame, m: int, params: KMeansParams, state_path: str | None
     """
     if params.update not in (MEAN, MIDPOINT):
         raise ValueError(f"unknown update {params.update!r}")
-    store = IterationStore(points.sparkSession, state_path) if state_path else None
+    cached = points if reuse_points else materialize(points)
+    store = IterationStore(points.sparkSession, state_path, digest(cached)) if state_path else None
     resume = store.load(params.k) if store is not None else None
     first = resume[0] if resume is not None else 0
-    cached = points if reuse_points else materialize(points)
     failures: list[tuple[int, int, list[int]]] = []
     try:
         for attempt in range(first, params.max_attempts):
@@ -459,6 +487,12 @@ def fit(points: DataFrame, m: int, params: KMeansParams, state_path: str | None
             cached.unpersist()
 
 
+def digest(df: DataFrame) -> str:
+    """Tells tables with different rows apart, whatever their order: row count and summed row hashes."""
+    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def run_id(*parts) -> str:
     """A stable folder name for a run's state, from its arguments."""
     return uuid.uuid5(uuid.NAMESPACE_URL, json.dumps(parts, sort_keys=True, default=str)).hex

@@ -50,45 +50,38 @@ def latest_per_key(rows: DataFrame, columns: list[str], key: str = "Id") -> Data
     )
 
 
-def merge_report(rows: DataFrame, columns: list[str], base_delivery: str, date_column: str,
+def merge_report(base: DataFrame, merged: DataFrame, columns: list[str], base_delivery: str, date_column: str,
                  late_before: int, table_name: str, key: str = "Id") -> DataFrame:
-    """What merging later deliveries into the base delivery changes, per key.
+    """What merging later deliveries into a current table changed, per key.
 
-    One aggregation: per key, the winning base row (delivery <= base) and the
-    winning later row.  ``inserted``: keys only in later deliveries;
-    ``updated`` / ``unchanged``: keys in both whose rows differ / agree in
-    any declared column; ``late``: inserted rows dated before ``late_before``
-    (epoch days); ``total``: keys after the merge.
+    ``inserted``: keys that ``base`` lacks; ``updated`` / ``unchanged``: keys
+    in both that were sent again, with a difference in any declared column or
+    without; ``late``: inserted rows dated before ``late_before`` (epoch
+    days); ``total``: keys after the merge.
     """
-    payload = [c for c in columns if c != key]
-    rec = F.struct("delivery", "line_id", *payload)
-    is_base = F.col("delivery") <= F.lit(base_delivery)
-    per_key = rows.groupBy(key).agg(
-        F.max(F.when(is_base, rec)).alias("b"),
-        F.max(F.when(~is_base, rec)).alias("l"),
-    )
-    same = F.lit(True)
-    for c in payload:
-        same = same & F.col(f"b.{c}").eqNullSafe(F.col(f"l.{c}"))
+    row = F.struct(*[c for c in columns if c != key])
+    again = F.col("delivery") > F.lit(base_delivery)
+    both = merged.select(key, row.alias("m"), again.alias("again")).join(base.select(key, row.alias("b")), key, "left")
     inserted = F.col("b").isNull()
-    both = F.col("b").isNotNull() & F.col("l").isNotNull()
-    return per_key.agg(
+    same = F.col("b").eqNullSafe(F.col("m"))
+    return both.agg(
         F.count_if(inserted).alias("inserted"),
-        F.count_if(both & ~same).alias("updated"),
-        F.count_if(both & same).alias("unchanged"),
-        F.count_if(inserted & (F.col(f"l.{date_column}") < F.lit(late_before))).alias("late"),
+        F.count_if(~inserted & F.col("again") & ~same).alias("updated"),
+        F.count_if(~inserted & F.col("again") & same).alias("unchanged"),
+        F.count_if(inserted & (F.col(f"m.{date_column}") < F.lit(late_before))).alias("late"),
         F.count(F.lit(1)).alias("total"),
     ).select(F.lit(table_name).alias("table_name"), "inserted", "updated", "unchanged", "late", "total")
 
 
-
 def reference_counts(table: DataFrame, table_name: str, column: str) -> DataFrame:
     """``table_name, column_name, value, n``: how often each non -1 value is referenced.
 
     Aggregating before any join collapses hot values (one post drawing a
-    tenth of all votes) to one row each.
+    tenth of all votes) to one row each.  A row with n = 0 and no value stands
+    for the column itself, so that columns without references are reported too.
     """
-    return (table.where(F.col(column) != -1)
+    own = table.sparkSession.createDataFrame([(table_name, column, None, 0)], "table_name string, column_name string, value int, n long")
+    return own.unionByName(table.where(F.col(column) != -1)
             .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
             .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
                     "value", "n"))

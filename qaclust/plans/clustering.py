@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from qaclust.operators import kmeans as km
 from qaclust.plans.current import posts_current, user_activity_features, users_current
-from qaclust.sources.tables import work_dir
+from qaclust.sources.lines import read_dump_lines
+from qaclust.sources.specs import USERS
+from qaclust.sources.tables import read_if_written, work_dir
 
 FLAGSHIP_FEATURES = ["Reputation", "UpVotes", "DownVotes", "CreationDate", "LastAccessDate"]
 FLAGSHIP = km.KMeansParams(k=8, iterations=50, seed=42)
@@ -34,7 +36,7 @@ def points_of(df: DataFrame, features: list[str], key: str = "Id", feature_type:
 
 
 def user_points(spark: SparkSession, root: str, features=FLAGSHIP_FEATURES) -> DataFrame:
-    return points_of(users_current(spark, root), features)
+    return points_of(users_current(spark, root, features), features)
 
 
 def _start_centres(points: DataFrame, m: int, params: km.KMeansParams, attempt: int = 0):
@@ -46,7 +48,7 @@ def _start_centres(points: DataFrame, m: int, params: km.KMeansParams, attempt:
 
 def feature_select(spark: SparkSession, root: str) -> DataFrame:
     """The five clustering features of each current user, in feature order."""
-    return users_current(spark, root).select("Id", *FLAGSHIP_FEATURES)
+    return users_current(spark, root, FLAGSHIP_FEATURES).select("Id", *FLAGSHIP_FEATURES)
 
 
 def feature_vector(spark: SparkSession, root: str) -> DataFrame:
@@ -99,10 +101,20 @@ def nearest_centre_capped(spark: SparkSession, root: str) -> DataFrame:
         F.col("_key").alias("Id"), F.col("label").alias("cluster"))
 
 
+def float_text(value: F.Column) -> F.Column:
+    """A 32-bit float of 0 or at least 0.001 in size as Java lays it out, in the fewest digits that identify it."""
+    value = value.cast("float")
+    digits = F.transform(F.sequence(F.lit(0), F.lit(8)), lambda n: F.call_function(
+        "format_string", F.concat(F.lit("%."), n.cast("string"), F.lit("e")), value.cast("double")))
+    shortest = F.filter(digits, lambda s: s.cast("float") == value)[0]
+    mantissa, exponent = F.split_part(shortest, F.lit("e"), F.lit(1)), F.split_part(shortest, F.lit("e"), F.lit(2))
+    long = F.concat(mantissa, F.when(F.contains(mantissa, F.lit(".")), "").otherwise(".0"), F.lit("E"), exponent.cast("int").cast("string"))
+    return F.when(F.abs(value) < 1e7, value.cast("string")).otherwise(long)
+
+
 def format_assignment(cluster, features: list) -> F.Column:
-    """'(cluster,f0,...,fm)': 32-bit floats as Java prints them ('101.0', '1.2345678E7')."""
-    return F.concat(F.lit("("), cluster.cast("string"), F.lit(","),
-                    F.concat_ws(",", *[f.cast("float").cast("string") for f in features]), F.lit(")"))
+    """'(cluster,f0,...,fm)' with 32-bit floats such as '101.0' and '1.2345678E7'."""
+    return F.concat(F.lit("("), cluster.cast("string"), F.lit(","), F.concat_ws(",", *map(float_text, features)), F.lit(")"))
 
 
 def assignment_format(spark: SparkSession, root: str) -> DataFrame:
@@ -223,7 +235,7 @@ def standardized(df: DataFrame, features: list[str]) -> DataFrame:
 
 def cluster_users_standardized(spark: SparkSession, root: str) -> DataFrame:
     """k = 8 on standardized features, no seed offset, 50 mean iterations."""
-    users = standardized(users_current(spark, root), FLAGSHIP_FEATURES)
+    users = standardized(users_current(spark, root, FLAGSHIP_FEATURES), FLAGSHIP_FEATURES)
     pts = points_of(users, FLAGSHIP_FEATURES, feature_type="double")
     res = km.fit(pts, len(FLAGSHIP_FEATURES), replace(FLAGSHIP, offset=False, feature_type="double"))
     return km.centres_frame(spark, res)
@@ -233,10 +245,10 @@ ACTIVITY_FEATURES = ["questions", "answers", "comments", "badges", "votes_cast",
 
 
 def cluster_user_activity(spark: SparkSession, root: str) -> DataFrame:
-    """k = 8 over questions, answers, comments, badges, votes cast and reputation."""
+    """k = 8 over questions, answers, comments, badges, votes cast and reputation, restarting on empty clusters."""
     act = user_activity_features(spark, root)
-    res = km.fit(points_of(act, ACTIVITY_FEATURES), len(ACTIVITY_FEATURES), FLAGSHIP)
-    return km.centres_frame(spark, res)
+    res = km.fit(points_of(act, ACTIVITY_FEATURES), len(ACTIVITY_FEATURES), replace(FLAGSHIP, max_attempts=RESTARTS))
+    return km.centres_frame(spark, res).select(F.lit(res.attempt).alias("attempt"), "*")
 
 
 POST_FEATURES = ["Score", "ViewCount", "AnswerCount", "CommentCount", "FavoriteCount"]
@@ -244,7 +256,7 @@ POST_FEATURES = ["Score", "ViewCount", "AnswerCount", "CommentCount", "FavoriteC
 
 def cluster_posts(spark: SparkSession, root: str) -> DataFrame:
     """k = 8 over questions' score, views, answers, comments and favourites."""
-    questions = posts_current(spark, root).where(F.col("PostTypeId") == 1)
+    questions = posts_current(spark, root, ["PostTypeId", *POST_FEATURES]).where(F.col("PostTypeId") == 1)
     res = km.fit(points_of(questions, POST_FEATURES), len(POST_FEATURES), FLAGSHIP)
     return km.centres_frame(spark, res)
 
@@ -272,7 +284,7 @@ def kmeans_sampled_fit(spark: SparkSession, root: str, fraction: float = 0.25, s
     not depend on partitioning; the labels use the sampled model's final
     centres.
     """
-    users = users_current(spark, root)
+    users = users_current(spark, root, FLAGSHIP_FEATURES)
     keep = (F.xxhash64(F.lit(seed), F.col("Id")) % 1_000_000).cast("double") / 1e6
     sample = users.where(F.abs(keep) < F.lit(fraction))
     res = km.fit(points_of(sample, FLAGSHIP_FEATURES), len(FLAGSHIP_FEATURES),
@@ -282,16 +294,17 @@ def kmeans_sampled_fit(spark: SparkSession, root: str, fraction: float = 0.25, s
 
 def model_dir(spark: SparkSession, root: str, params: km.KMeansParams = FLAGSHIP,
               features=FLAGSHIP_FEATURES) -> str:
-    return f"{work_dir(spark)}/models/{km.run_id(root, params.__dict__, features)}"
+    """Where the model of these users lines and parameters is stored; other lines have another folder."""
+    lines = km.digest(read_dump_lines(spark, root, USERS.dump))
+    return f"{work_dir(spark)}/models/{km.run_id(root, lines, params.__dict__, features)}"
 
 
 def trained_model(spark: SparkSession, root: str) -> DataFrame:
     """The stored flagship model (``cluster, centre, size``); trained and stored once."""
     path = model_dir(spark, root)
-    try:
-        return spark.read.parquet(path)
-    except Exception:   # not trained yet
-        pass
+    stored = read_if_written(spark, path)
+    if stored is not None:
+        return stored
     km.centres_frame(spark, fit_users(spark, root)).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -309,7 +322,7 @@ def score_users(users: DataFrame, centres: list[list[float]], features=FLAGSHIP_
 def score_users_with_model(spark: SparkSession, root: str) -> DataFrame:
     """Label current users with the stored model's final centres (no one-update lag)."""
     centres = model_centres(trained_model(spark, root))
-    return score_users(users_current(spark, root), centres)
+    return score_users(users_current(spark, root, FLAGSHIP_FEATURES), centres)
 
 
 def kmeans_resume_after_stop(spark: SparkSession, root: str, state_path: str | None = None,
@@ -333,7 +346,7 @@ def cluster_transitions(spark: SparkSession, root: str) -> DataFrame:
     from qaclust.sources.specs import SPECS_BY_NAME
 
     m = len(FLAGSHIP_FEATURES)
-    rows = keyed(spark, root, SPECS_BY_NAME["users"])
+    rows = keyed(spark, root, SPECS_BY_NAME["users"], FLAGSHIP_FEATURES)
     version = F.struct("line_id", *FLAGSHIP_FEATURES)
     is_base = F.col("delivery") <= F.lit(BASE_DELIVERY)
     pairs = (rows.groupBy("Id")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qaclust.operators import ingest as ing
 from qaclust.operators import merge
-from qaclust.plans.ingestion import parsed
 from qaclust.operators.kmeans import run_id
+from qaclust.plans.ingestion import lines_of
+from qaclust.sources.lines import delivery_of
 from qaclust.sources.specs import ALL_SPECS, SPECS_BY_NAME, TableSpec
 from qaclust.sources.tables import VersionedTable, work_dir
 
@@ -17,44 +20,72 @@ BASE_DELIVERY = "2024-03-31"
 BASE_DELIVERY_DAY = 19813          # 2024-03-31 as epoch days
 
 
-def keyed(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """Accepted rows with a strictly written Id, plus their delivery."""
-    return merge.keyed_rows(parsed(spark, root, spec, keep_raw=["Id"]), spec.column_names)
+def keyed(spark: SparkSession, root: str, spec: TableSpec, columns: list[str] | None = None,
+          delivery: str | None = None) -> DataFrame:
+    """Accepted rows with a strictly written Id, plus their delivery.
+
+    ``columns`` limits what is decoded (Id comes always), ``delivery`` the lines read.
+    """
+    lines = lines_of(spark, root, spec)
+    if delivery is not None:
+        lines = lines.where(_delivery() == delivery)
+    names = [c for c in spec.column_names if columns is None or c == "Id" or c in columns]
+    return merge.keyed_rows(ing.parse(lines, spec, keep_raw=["Id"], columns=names), names)
+
+
+def _delivery() -> Column:
+    return F.coalesce(delivery_of(F.col("file")), F.lit(""))
 
 
-def current_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
+def current_table(spark: SparkSession, root: str, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
     """One row per Id: the latest delivery's row, then the largest line_id."""
-    return merge.latest_per_key(keyed(spark, root, spec), spec.column_names)
+    rows = keyed(spark, root, spec, columns)
+    return merge.latest_per_key(rows, [c for c in rows.columns if c not in ("line_id", "delivery")])
 
 
-def users_current(spark: SparkSession, root: str) -> DataFrame:
+def users_current(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """The current users table, computed (not stored)."""
-    return current_table(spark, root, SPECS_BY_NAME["users"])
+    return current_table(spark, root, SPECS_BY_NAME["users"], columns)
 
 
-def posts_current(spark: SparkSession, root: str) -> DataFrame:
+def posts_current(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """The current posts table, computed (not stored)."""
-    return current_table(spark, root, SPECS_BY_NAME["posts"])
+    return current_table(spark, root, SPECS_BY_NAME["posts"], columns)
 
 
-def stored_current(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """Store a dump's current table (one row per Id) and return it read back.
+def stored_current(spark: SparkSession, root: str, spec: TableSpec, last: str | None = None) -> DataFrame:
+    """A dump's stored current table after its deliveries up to ``last`` (all by default).
 
-    The table lives under the work folder, keyed by the input folder, and
-    is replaced whole on every run (readers see one complete version).
+    Deliveries are merged one by one, oldest first, each into the table stored
+    after the one before.  A stored table is used again as long as the
+    lines of its deliveries are the same (by count and hash), so only new
+    deliveries are parsed; changed ones are merged anew.
     """
+    lines = lines_of(spark, root, spec).select(_delivery().alias("delivery"), F.xxhash64("line_id", "line").cast("decimal(20,0)").alias("hash"))
+    found = lines.groupBy("delivery").agg(F.count(F.lit(1)).alias("n"), F.sum("hash").alias("hash")).orderBy("delivery").collect()
+    steps = [(r["delivery"], f"{r['delivery']}:{r['n']}:{r['hash']}") for r in found if last is None or r["delivery"] <= last]
+    if not steps:
+        return current_table(spark, root, spec).limit(0)
+    contents = [",".join(s for _, s in steps[:n + 1]) for n in range(len(steps))]
     table = VersionedTable(spark, f"{work_dir(spark)}/current/{run_id(root)}/{spec.name}")
-    table.write(current_table(spark, root, spec))
-    return table.read()
+    versions = table.versions()
+    done = max((n + 1 for n, c in enumerate(contents) if c in versions), default=0)
+    version = versions[contents[done - 1]] if done else None
+    for n in range(done, len(steps)):
+        rows = keyed(spark, root, spec, delivery=steps[n][0])
+        if version is not None:
+            rows = rows.unionByName(table.read(version))
+        version = table.write(merge.latest_per_key(rows, spec.column_names), content=contents[n])
+    return table.read(version)
 
 
 def current_users(spark: SparkSession, root: str) -> DataFrame:
-    """Both users deliveries merged by Id into one stored current users table."""
+    """All users deliveries merged by Id into one stored current users table."""
     return stored_current(spark, root, SPECS_BY_NAME["users"])
 
 
 def current_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Both posts deliveries merged by Id into one stored current posts table."""
+    """All posts deliveries merged by Id into one stored current posts table."""
     return stored_current(spark, root, SPECS_BY_NAME["posts"])
 
 
@@ -63,14 +94,18 @@ def dedupe_votes(spark: SparkSession, root: str) -> DataFrame:
     return stored_current(spark, root, SPECS_BY_NAME["votes"])
 
 
-def upsert_later_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the later delivery into the base tables by Id and count the changes."""
-    frames = []
-    for s in ALL_SPECS:
-        date_col = "Date" if s.name == "badges" else "CreationDate"
-        frames.append(merge.merge_report(keyed(spark, root, s), s.column_names, BASE_DELIVERY,
-                                         date_col, BASE_DELIVERY_DAY, s.name))
-    return reduce(DataFrame.unionByName, frames)
+def upsert_later_delivery(spark: SparkSession, root: str, parallel: int = 4) -> DataFrame:
+    """Merge the later delivery into the stored base tables by Id and count the changes.
+
+    The seven dumps are independent and are merged from a few driver threads.
+    """
+    def report(s: TableSpec) -> DataFrame:
+        base = stored_current(spark, root, s, last=BASE_DELIVERY)
+        return merge.merge_report(base, stored_current(spark, root, s), s.column_names, BASE_DELIVERY,
+                                  "Date" if s.name == "badges" else "CreationDate", BASE_DELIVERY_DAY, s.name)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return reduce(DataFrame.unionByName, pool.map(report, ALL_SPECS))
 
 
 # Reference columns checked for integrity: (table, column, target table).
@@ -96,7 +131,7 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     Every dump is first reduced to one row per Id.  References are counted
     per distinct value before the join, so hot values cost one row each.
     """
-    current = {s.name: current_table(spark, root, s) for s in ALL_SPECS}
+    current = {s.name: current_table(spark, root, s, [c for t, c, _ in REFERENCES if t == s.name]) for s in ALL_SPECS}
     refs = []
     for table, column, target in REFERENCES:
         refs.append(merge.reference_counts(current[table], table, column)
@@ -114,11 +149,11 @@ def user_activity_features(spark: SparkSession, root: str) -> DataFrame:
     pre-aggregated per referenced user in a single grouping over a union, then
     joined to the users once; -1 references are never counted.
     """
-    users = users_current(spark, root)
-    posts = current_table(spark, root, SPECS_BY_NAME["posts"])
-    comments = current_table(spark, root, SPECS_BY_NAME["comments"])
-    badges = current_table(spark, root, SPECS_BY_NAME["badges"])
-    votes = current_table(spark, root, SPECS_BY_NAME["votes"])
+    users = users_current(spark, root, ["Reputation"])
+    posts = current_table(spark, root, SPECS_BY_NAME["posts"], ["PostTypeId", "OwnerUserId"])
+    comments = current_table(spark, root, SPECS_BY_NAME["comments"], ["UserId"])
+    badges = current_table(spark, root, SPECS_BY_NAME["badges"], ["UserId"])
+    votes = current_table(spark, root, SPECS_BY_NAME["votes"], ["UserId"])
     events = reduce(DataFrame.unionByName, [
         posts.where(F.col("PostTypeId") == 1).select(F.col("OwnerUserId").alias("uid"), F.lit("q").alias("kind")),
         posts.where(F.col("PostTypeId") == 2).select(F.col("OwnerUserId").alias("uid"), F.lit("a").alias("kind")),

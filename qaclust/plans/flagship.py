@@ -1,9 +1,9 @@
 """The flagship job and the reports built on its labelled users.
 
-``run_cluster_users`` is the end-to-end job: ingest the users dump (rejected
-lines go to a quarantine table), keep one row per user, cluster five features
-with k = 8 over 50 iterations with restarts, store the successful attempt's
-trace, and only then write the labelled users as a table and as text lines
+``run_cluster_users`` is the end-to-end job: ingest the users dump, keep one
+row per user and cluster five features with k = 8 over 50 iterations with
+restarts.  Only after success are rejected lines, the attempt's trace and the
+labelled users written, the latter as a table and as text lines
 ``(cluster,f0,...,f4)`` into a folder that must not exist yet.
 """
 
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from qaclust.operators import ingest as ing
 from qaclust.operators import kmeans as km
-from qaclust.operators import merge
 from qaclust.operators import evaluate
 from qaclust.plans.clustering import (
     DISTANCE_CAP, FLAGSHIP, FLAGSHIP_FEATURES, RESTARTS, format_assignment, labelled_users, points_of,
 )
+from qaclust.plans.current import users_current
 from qaclust.sources.lines import read_dump_lines
 from qaclust.sources.specs import USERS
-from qaclust.sources.tables import VersionedTable, fresh_dir
+from qaclust.sources.tables import VersionedTable, fresh_dir, work_dir
 
 FLAGSHIP_RUN = replace(FLAGSHIP, max_attempts=RESTARTS)
 REFERENCE_RUN = replace(FLAGSHIP_RUN, update=km.MIDPOINT, distance_cap=DISTANCE_CAP)
@@ -56,24 +56,19 @@ def run_cluster_users(spark: SparkSession, root: str, out: str | None = None,
                       params: km.KMeansParams = FLAGSHIP_RUN) -> FlagshipRun:
     """Run the flagship job, writing its outputs under ``out`` (a fresh folder by default)."""
     out = out or fresh_dir(spark, "cluster_users")
-    parsed = ing.parse(read_dump_lines(spark, root, USERS.dump), USERS, keep_raw=["Id"])
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    users = users_current(spark, root, FLAGSHIP_FEATURES).select("Id", *FLAGSHIP_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ing.rejected(parsed, USERS.dump).write.mode("errorifexists").parquet(f"{out}/quarantine")
-        users = merge.latest_per_key(merge.keyed_rows(parsed, USERS.column_names), USERS.column_names)
-        users = users.select("Id", *FLAGSHIP_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            result = km.fit(points_of(users, FLAGSHIP_FEATURES), len(FLAGSHIP_FEATURES), params)
-            run = FlagshipRun(out, result)
-            km.trace_frame(spark, result).coalesce(1).write.mode("errorifexists").parquet(run.trace_path)
-            # Labels of the last iteration used the centres before its update.
-            label_centres = result.records[-2].centres if len(result.records) > 1 else result.centres
-            labelled = labelled_users(users, label_centres, result.attempt, cap=params.distance_cap)
-            labelled.write.mode("errorifexists").parquet(run.labelled_path)
-        finally:
-            users.unpersist()
+        result = km.fit(points_of(users, FLAGSHIP_FEATURES), len(FLAGSHIP_FEATURES), params)
+        run = FlagshipRun(out, result)
+        bad = ing.parse(read_dump_lines(spark, root, USERS.dump), USERS, columns=[])
+        ing.rejected(bad, USERS.dump).write.mode("errorifexists").parquet(run.quarantine_path)
+        km.trace_frame(spark, result).coalesce(1).write.mode("errorifexists").parquet(run.trace_path)
+        # Labels of the last iteration used the centres before its update.
+        label_centres = result.records[-2].centres if len(result.records) > 1 else result.centres
+        labelled = labelled_users(users, label_centres, result.attempt, cap=params.distance_cap)
+        labelled.write.mode("errorifexists").parquet(run.labelled_path)
     finally:
-        parsed.unpersist()
+        users.unpersist()
     stored = spark.read.parquet(run.labelled_path)
     stored.select(format_assignment(F.col("cluster"), [F.col(c) for c in FLAGSHIP_FEATURES]).alias("value")) \
         .write.mode("errorifexists").text(run.text_path)
@@ -95,7 +90,7 @@ def assignments_text_sink(spark: SparkSession, root: str) -> DataFrame:
 def export_labelled_users(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Store the labelled users partitioned by cluster, replacing the table whole; read it back."""
     run = run_cluster_users(spark, root)
-    table = VersionedTable(spark, table_path or f"{run.out}/export")
+    table = VersionedTable(spark, table_path or f"{work_dir(spark)}/labelled_users/{km.run_id(root)}")
     table.write(spark.read.parquet(run.labelled_path), partition_by=["cluster"])
     return table.read().select("Id", "attempt", "cluster", *FLAGSHIP_FEATURES)
 

@@ -247,11 +247,11 @@ def strict_dump_gate(spark: SparkSession, root: str) -> DataFrame:
     """Per dump and delivery: would a strict loader accept it, and where does it first fail."""
     frames = []
     for s in ALL_SPECS:
-        p = parsed(spark, root, s).withColumn("delivery", delivery_of(F.col("file")))
-        bad = F.col("reason").isNotNull()
-        frames.append(p.groupBy("delivery").agg(
-            F.count_if(bad).alias("rejected"),
-            F.min(F.when(bad, F.col("line_id"))).alias("first_line_id"),
+        delivery = delivery_of(F.col("file")).alias("delivery")
+        every = lines_of(spark, root, s).select(delivery).distinct().withColumn("line_id", F.lit(None).cast("long"))
+        bad = ing.parse(lines_of(spark, root, s), s, columns=[]).where("reason IS NOT NULL").select(delivery, "line_id")
+        frames.append(every.unionByName(bad).groupBy("delivery").agg(
+            F.count("line_id").alias("rejected"), F.min("line_id").alias("first_line_id"),
         ).select(F.lit(s.name).alias("table_name"), "delivery",
                  (F.col("rejected") == 0).alias("ok"), "rejected", "first_line_id"))
     return _union(frames)

@@ -25,16 +25,15 @@ from qaclust.operators import ingest as ing
 from qaclust.operators.kmeans import run_id
 from qaclust.sources.lines import read_dump_lines
 from qaclust.sources.specs import ALL_SPECS, TableSpec
-from qaclust.sources.tables import fresh_dir, work_dir
+from qaclust.sources.tables import VersionedTable, read_if_written, work_dir
 
+WRITERS_PER_FILE = 4    # output files of a dump file, at most
 REPORT_SCHEMA = "table_name string, lines bigint, envelope_lines bigint, rows_loaded bigint, rows_rejected bigint"
 
 
 def _committed(spark: SparkSession, out: str) -> set[tuple[str, str]]:
-    try:
-        rows = spark.read.parquet(f"{out}/_progress").select("table_name", "file").collect()
-    except Exception:   # first run
-        return set()
+    progress = read_if_written(spark, f"{out}/_progress")
+    rows = [] if progress is None else progress.select("table_name", "file").collect()
     return {(r[0], r[1]) for r in rows}
 
 
@@ -44,12 +43,13 @@ def _write_batch(spark: SparkSession, lines: DataFrame, spec: TableSpec, files:
     try:
         typed = parsed.where(F.col("reason").isNull()).select(
             "line_id", *spec.column_names, F.col("file").alias("source_file"))
-        (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        by_file = F.col("source_file"), F.pmod("line_id", F.lit(WRITERS_PER_FILE))
+        (typed.repartition(*by_file).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(f"{out}/{spec.name}"))
         bad = parsed.where(F.col("reason").isNotNull()).select(
             F.lit(spec.dump).alias("table_name"), "line_id", "reason", "value",
             F.col("file").alias("source_file"))
-        (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (bad.repartition(*by_file).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("table_name", "source_file").parquet(f"{out}/quarantine"))
     finally:
         parsed.unpersist()
@@ -105,8 +105,21 @@ def load_report(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def ingest_dump_full(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """All seven dumps to stored typed tables and a quarantine; returns the load report."""
-    return load_dumps(spark, root, out or fresh_dir(spark, "ingest"), resume=False)
+    """All seven dumps to stored typed tables and a quarantine; returns the load report.
+
+    Each run writes a new version under ``out`` and switches to it when complete.
+    """
+    load = VersionedTable(spark, out or f"{work_dir(spark)}/ingest/{run_id(root)}")
+    version = load.new_version()
+    report = load_dumps(spark, root, load.folder(version), resume=False)
+    load.commit(version)
+    return report
+
+
+def latest_load(spark: SparkSession, out: str) -> str:
+    """The folder of the latest complete load under ``out``."""
+    load = VersionedTable(spark, out)
+    return load.folder(load.latest_version())
 
 
 def restart_dir(spark: SparkSession, root: str) -> str:

@@ -30,25 +30,9 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing every task slot when the input has fewer splits.
-
-    A small Parquet file with one row group is read by one task; large dumps
-    already arrive in many splits, and for them this adds no shuffle.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:   # sessions without RDD access: leave the input as it is
-        return df
-    if splits < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_dump_lines(spark: SparkSession, root: str, dump: str) -> DataFrame:
     """Raw lines of one dump table: ``line_id, file, line``."""
-    return spread(read_table(spark, root, dump).select("line_id", "file", "line"))
+    return read_table(spark, root, dump).select("line_id", "file", "line")
 
 
 def read_dump_text(spark: SparkSession, path: str) -> DataFrame:

@@ -32,6 +32,7 @@ from qaclust.plans.clustering import FLAGSHIP_FEATURES
 from qaclust.plans.loading import REPORT_SCHEMA
 from qaclust.sources.lines import LINE_SCHEMA
 from qaclust.sources.specs import ALL_SPECS, USERS, TableSpec
+from qaclust.sources.tables import read_if_written
 
 
 def _dump_stream(spark: SparkSession, landing: str, dump: str, files_per_trigger: int = 1) -> DataFrame:
@@ -179,11 +180,11 @@ def scoring_stream(spark: SparkSession, landing: str, centres: list[list[float]]
 def _counts_before(spark: SparkSession, out: str, batch_id: int, k: int) -> DataFrame:
     """Users per cluster as of the last batch before ``batch_id`` (zeros at the start)."""
     zeros = spark.range(k).select(F.col("id").cast("int").alias("cluster"), F.lit(0).cast("long").alias("d"))
-    try:
-        prior = spark.read.parquet(f"{out}/counts").where(F.col("batch") < batch_id)
-        last = prior.agg(F.max("batch")).first()[0]
-    except Exception:   # no batch committed yet
+    counts = read_if_written(spark, f"{out}/counts")
+    if counts is None:
         return zeros
+    prior = counts.where(F.col("batch") < batch_id)
+    last = prior.agg(F.max("batch")).first()[0]
     if last is None:
         return zeros
     return zeros.unionByName(prior.where(F.col("batch") == last)
@@ -205,11 +206,8 @@ def current_labels(spark: SparkSession, out: str) -> DataFrame:
 def current_counts(spark: SparkSession, out: str, k: int) -> DataFrame:
     """``cluster, users`` after the last committed batch, 0 for clusters with nobody."""
     zeros = spark.range(k).select(F.col("id").cast("int").alias("cluster"))
-    try:
-        counts = spark.read.parquet(f"{out}/counts")
-        last = counts.agg(F.max("batch")).first()[0]
-    except Exception:   # nothing streamed yet
-        last = None
+    counts = read_if_written(spark, f"{out}/counts")
+    last = None if counts is None else counts.agg(F.max("batch")).first()[0]
     if last is None:
         return zeros.select("cluster", F.lit(0).cast("long").alias("users"))
     latest = counts.where(F.col("batch") == last).select("cluster", "users")

@@ -97,8 +97,37 @@ def test_upsert_report_matches_brute_force(spark, sf001):
         assert r["total"] == len(set(base) | set(later))
 
 
-def test_orphans_never_exceed_checked(spark, sf001):
-    rows = current.orphan_references(spark, sf001).collect()
-    assert len(rows) == len(current.REFERENCES)
-    for r in rows:
-        assert 0 <= r["orphans"] <= r["checked"]
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_orphans_match_brute_force(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    tables = {s.name: [dict(zip(["line_id", *s.column_names], r)) for r in _current_brute(spark, root, s).values()] for s in ALL_SPECS}
+    ids = {name: {r["Id"] for r in tables[name]} for name in ("posts", "users")}
+    want = {}
+    for table, column, target in current.REFERENCES:
+        values = [r[column] for r in tables[table] if r[column] != -1]
+        want[table, column] = (len(values), sum(v not in ids[target] for v in values))
+    assert {(r[0], r[1]): (r[2], r[3]) for r in current.orphan_references(spark, root).collect()} == want
+
+
+def test_gate_reports_every_delivery(spark, sf0001):
+    got = {(r[0], r[1]): tuple(r[2:]) for r in ingestion.strict_dump_gate(spark, sf0001).collect()}
+    want = {}
+    for spec in ALL_SPECS:
+        raw = _raw(spark, sf0001, spec.dump)
+        rejected = brute.ingest_rows(raw, spec)[1]
+        for delivery in {r[1].split("/")[-2] for r in raw}:
+            bad = [r[0] for r in raw if r[0] in rejected and r[1].split("/")[-2] == delivery]
+            want[spec.name, delivery] = (not bad, len(bad), min(bad, default=None))
+    assert got == want
+
+
+def test_new_deliveries_are_merged_into_the_stored_table(spark, sf0001, tmp_path, monkeypatch):
+    users = next(s for s in ALL_SPECS if s.name == "users")
+    lines, root = spark.read.parquet(f"{sf0001}/users_dump.parquet"), str(tmp_path)
+    lines.where(f"file LIKE '%{current.BASE_DELIVERY}%'").write.parquet(f"{root}/users_dump.parquet")
+    assert {r["Id"]: tuple(r) for r in current.current_users(spark, root).collect()} == _current_brute(spark, root, users)
+    lines.where(f"file NOT LIKE '%{current.BASE_DELIVERY}%'").write.mode("append").parquet(f"{root}/users_dump.parquet")
+    parsed, keyed = [], current.keyed
+    monkeypatch.setattr(current, "keyed", lambda *a, delivery=None, **k: parsed.append(delivery) or keyed(*a, delivery=delivery, **k))
+    assert {r["Id"]: tuple(r) for r in current.current_users(spark, root).collect()} == _current_brute(spark, root, users)
+    assert len(parsed) == 1 and parsed[0] > current.BASE_DELIVERY

@@ -76,6 +76,22 @@ def test_midpoint_fold_tail_is_exact(spark):
     assert got[0] == [float(v) for v in c]
 
 
+def test_midpoint_fold_is_exact_when_the_tail_does_not_tell(spark):
+    # a long constant tail keeps values a rounding step apart, so the last rows alone can't decide
+    vals = np.concatenate([np.linspace(0, 3, 50), np.full(900, 1.0000001)]).astype(np.float32)
+    df = spark.createDataFrame([(i, float(a), 3) for i, a in enumerate(vals)], "_key int, _f0 float, label int").repartition(4)
+    want = km.midpoint_fold([[float(v)] for v in vals])
+    assert km._midpoint_centres(df, 1, {3: len(vals)}, {3: [0.0]}, {3: [3.0]}, 4) == {3: want}
+    assert km._folded_apart(df, 1, {3: [0.0]}, {3: [3.0]}) == {3: want}
+
+
+def test_state_of_other_points_is_ignored(spark, tmp_path):
+    params, state = km.KMeansParams(k=2, iterations=2), str(tmp_path / "state")
+    km.fit(_points(spark, EIGHT), 2, params, state)
+    moved = [(x + 100, y) for x, y in EIGHT]
+    assert km.fit(_points(spark, moved), 2, params, state).centres == km.fit(_points(spark, moved), 2, params).centres
+
+
 def _numpy_kmeans(ids, feats, k, iterations, seed=42, attempts=1):
     order = lambda a: sorted(range(len(ids)), key=lambda i: (hashlib.md5(f"{seed}:{a}:{ids[i]}".encode()).hexdigest(), ids[i]))
     x = feats.astype(np.float32).astype(np.float64)

@@ -32,7 +32,7 @@ def test_restart_after_stop_equals_clean_load(spark, sf0001, tmp_path):
     resumed = []
     report = loading.ingest_dump_restart(spark, sf0001, restart_out, on_batch=lambda t, f: resumed.append(t))
     assert sorted(tuple(r) for r in report.collect()) == clean_report
-    assert _stored(spark, restart_out) == _stored(spark, clean_out)
+    assert _stored(spark, restart_out) == _stored(spark, loading.latest_load(spark, clean_out))
     assert {t for t, _ in batches}.isdisjoint(resumed)      # committed dumps were not reloaded
 
 

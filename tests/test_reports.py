@@ -85,13 +85,39 @@ def test_parse_plan_prunes_columns_and_stays_in_the_jvm(spark, sf001):
     assert plan.count("FileScan") == 1
 
 
+def test_unused_texts_are_neither_decoded_nor_shuffled(spark, sf001):
+    from qaclust.plans import clustering
+
+    plan = clustering.feature_select(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Reputation" in plan and "AboutMe" not in plan
+
+
+def test_flagship_labels_follow_the_centres_before_the_last_update(labelled, spark, sf001):
+    from qaclust.plans import clustering
+
+    res = clustering.fit_users(spark, sf001, flagship.FLAGSHIP_RUN)
+    centres = np.array(res.records[-2].centres)
+    for r in labelled.collect():
+        x = np.array([r[f] for f in FEATURES], np.float32).astype(float)
+        assert r["attempt"] == res.attempt and r["cluster"] == np.sqrt(((x - centres) ** 2).sum(axis=1)).argmin()
+
+
+def test_activity_clusters_restart_until_none_is_empty(spark, sf001):
+    from qaclust.plans import clustering, current
+
+    rows = clustering.cluster_user_activity(spark, sf001).collect()
+    assert sorted(r["cluster"] for r in rows) == list(range(8)) and len({r["attempt"] for r in rows}) == 1
+    assert sum(r["size"] for r in rows) == current.users_current(spark, sf001, []).count()
+
+
 def test_assignment_line_format(spark):
     from pyspark.sql import functions as F
 
     from qaclust.plans.clustering import format_assignment
 
     cases = {101: "(3,101.0)", -1: "(3,-1.0)", 12345678: "(3,1.2345678E7)", 16777217: "(3,1.6777216E7)",
-             9999999: "(3,9999999.0)", 10000000: "(3,1.0E7)", 0: "(3,0.0)"}
+             9999999: "(3,9999999.0)", 10000000: "(3,1.0E7)",
+             123456792: "(3,1.2345679E8)", -20000000: "(3,-2.0E7)", 0: "(3,0.0)"}
     df = spark.createDataFrame([(v,) for v in cases], "v int")
     got = dict(df.select("v", format_assignment(F.lit(3), [F.col("v")]).alias("l")).collect())
     assert got == cases

@@ -32,6 +32,8 @@ LINES = [
     '  <row Id="15"></row>',
     '  <other Id="16" />',
     '  <row Id="17" Name="tab\there" />',
+    '  <row Id="18" Name="&#x000000041;&#00000000066;" />',
+    '  <row Id="19" Name="' + "&lt;p&gt; text " * 20000 + '" />',
 ]
 
 
@@ -103,7 +105,7 @@ def test_session_time_zone_does_not_matter(spark):
 
 
 def test_sql_literal_round_trip(spark):
-    for s in [xml.ATTRIBUTE, xml.QUOTED, xml.SKELETON, xml.REFERENCE, "it's \\ \"q\" \t\n"]:
+    for s in [xml.ATTRIBUTE, xml.ELEMENT, xml.REFERENCE, "it's \\ \"q\" \t\n"]:
         assert spark.sql(f"SELECT {xml.sql_str(s)}").first()[0] == s
 
 
