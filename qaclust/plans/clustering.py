@@ -104,8 +104,10 @@ def nearest_centre_capped(spark: SparkSession, root: str) -> DataFrame:
 def float_text(value: F.Column) -> F.Column:
     """A 32-bit float of 0 or at least 0.001 in size as Java lays it out, in the fewest digits that identify it."""
     value = value.cast("float")
+    # the sum keeps the optimizer from turning integer -> float -> double into integer -> double
+    exact = (value + F.lit(0).cast("float")).cast("double")
     digits = F.transform(F.sequence(F.lit(0), F.lit(8)), lambda n: F.call_function(
-        "format_string", F.concat(F.lit("%."), n.cast("string"), F.lit("e")), value.cast("double")))
+        "format_string", F.concat(F.lit("%."), n.cast("string"), F.lit("e")), exact))
     shortest = F.filter(digits, lambda s: s.cast("float") == value)[0]
     mantissa, exponent = F.split_part(shortest, F.lit("e"), F.lit(1)), F.split_part(shortest, F.lit("e"), F.lit(2))
     long = F.concat(mantissa, F.when(F.contains(mantissa, F.lit(".")), "").otherwise(".0"), F.lit("E"), exponent.cast("int").cast("string"))
