@@ -270,13 +270,13 @@ def cluster_users_2d(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_users(users: DataFrame, centres: list[list[float]], attempt: int,
-                   features=FLAGSHIP_FEATURES, cap: float | None = None) -> DataFrame:
-    """Per user: Id, attempt, nearest of ``centres`` and the integer features."""
+                   features=FLAGSHIP_FEATURES, cap: float | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per user: Id, attempt, nearest of ``centres``, the integer features and the columns to ``carry``."""
     m = len(features)
-    pts = users.select("Id", *features,
+    pts = users.select("Id", *features, *carry,
                        *[F.col(c).cast("float").alias(n) for c, n in zip(features, km.feature_names(m))])
     lab = km.with_labels(pts, centres, m, cap)
-    return lab.select("Id", F.lit(attempt).alias("attempt"), F.col("label").alias("cluster"), *features)
+    return lab.select("Id", F.lit(attempt).alias("attempt"), F.col("label").alias("cluster"), *features, *carry)
 
 
 def kmeans_sampled_fit(spark: SparkSession, root: str, fraction: float = 0.25, seed: int = 42) -> DataFrame:

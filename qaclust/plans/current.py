@@ -29,6 +29,11 @@ def keyed(spark: SparkSession, root: str, spec: TableSpec, columns: list[str] |
     lines = lines_of(spark, root, spec)
     if delivery is not None:
         lines = lines.where(_delivery() == delivery)
+    return keyed_lines(lines, spec, columns)
+
+
+def keyed_lines(lines: DataFrame, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
+    """As ``keyed``, from the dump's lines."""
     names = [c for c in spec.column_names if columns is None or c == "Id" or c in columns]
     return merge.keyed_rows(ing.parse(lines, spec, keep_raw=["Id"], columns=names), names)
 
@@ -39,7 +44,12 @@ def _delivery() -> Column:
 
 def current_table(spark: SparkSession, root: str, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
     """One row per Id: the latest delivery's row, then the largest line_id."""
-    rows = keyed(spark, root, spec, columns)
+    return latest_rows(lines_of(spark, root, spec), spec, columns)
+
+
+def latest_rows(lines: DataFrame, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
+    """As ``current_table``, from the dump's lines."""
+    rows = keyed_lines(lines, spec, columns)
     return merge.latest_per_key(rows, [c for c in rows.columns if c not in ("line_id", "delivery")])
 
 

@@ -21,8 +21,8 @@ from qaclust.operators import evaluate
 from qaclust.plans.clustering import (
     DISTANCE_CAP, FLAGSHIP, FLAGSHIP_FEATURES, RESTARTS, format_assignment, labelled_users, points_of,
 )
-from qaclust.plans.current import users_current
-from qaclust.sources.lines import read_dump_lines
+from qaclust.plans.current import latest_rows
+from qaclust.sources.lines import line_number, read_dump_lines, read_dump_text
 from qaclust.sources.specs import USERS
 from qaclust.sources.tables import VersionedTable, fresh_dir, work_dir
 
@@ -55,17 +55,23 @@ class FlagshipRun:
 def run_cluster_users(spark: SparkSession, root: str, out: str | None = None,
                       params: km.KMeansParams = FLAGSHIP_RUN) -> FlagshipRun:
     """Run the flagship job, writing its outputs under ``out`` (a fresh folder by default)."""
+    return cluster_lines(read_dump_lines(spark, root, USERS.dump), out, params)
+
+
+def cluster_lines(lines: DataFrame, out: str | None = None, params: km.KMeansParams = FLAGSHIP_RUN) -> FlagshipRun:
+    """The flagship job on the lines of users dumps."""
+    spark = lines.sparkSession
     out = out or fresh_dir(spark, "cluster_users")
-    users = users_current(spark, root, FLAGSHIP_FEATURES).select("Id", *FLAGSHIP_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    users = latest_rows(lines, USERS, FLAGSHIP_FEATURES).select("Id", "line_id", *FLAGSHIP_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = km.fit(points_of(users, FLAGSHIP_FEATURES), len(FLAGSHIP_FEATURES), params)
         run = FlagshipRun(out, result)
-        bad = ing.parse(read_dump_lines(spark, root, USERS.dump), USERS, columns=[])
-        ing.rejected(bad, USERS.dump).write.mode("errorifexists").parquet(run.quarantine_path)
+        bad = ing.parse(lines, USERS, columns=[]).where("reason IS NOT NULL")
+        bad.select("file", line_number(F.col("line_id")).alias("line_no"), "reason", "value").write.mode("errorifexists").parquet(run.quarantine_path)
         km.trace_frame(spark, result).coalesce(1).write.mode("errorifexists").parquet(run.trace_path)
         # Labels of the last iteration used the centres before its update.
         label_centres = result.records[-2].centres if len(result.records) > 1 else result.centres
-        labelled = labelled_users(users, label_centres, result.attempt, cap=params.distance_cap)
+        labelled = labelled_users(users, label_centres, result.attempt, cap=params.distance_cap, carry=("line_id",))
         labelled.write.mode("errorifexists").parquet(run.labelled_path)
     finally:
         users.unpersist()
@@ -78,7 +84,19 @@ def run_cluster_users(spark: SparkSession, root: str, out: str | None = None,
 def cluster_users(spark: SparkSession, root: str) -> DataFrame:
     """Labelled users of the flagship run: Id, attempt, cluster and the five features."""
     run = run_cluster_users(spark, root)
-    return spark.read.parquet(run.labelled_path)
+    return spark.read.parquet(run.labelled_path).drop("line_id")
+
+
+def cluster_xml_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The flagship job on a folder of users .xml files: each user's cluster, and the file and line it comes from.
+
+    Among versions of a user the later date folder wins, then the greater path, then the later line.
+    """
+    lines = read_dump_text(spark, folder)
+    run = cluster_lines(lines, out)
+    labelled = spark.read.parquet(run.labelled_path)
+    return labelled.join(lines.select("line_id", "file"), "line_id").select(
+        "Id", "attempt", "cluster", "file", line_number(F.col("line_id")).alias("line_no"))
 
 
 def assignments_text_sink(spark: SparkSession, root: str) -> DataFrame:

@@ -11,13 +11,15 @@ have not been converted to line tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qaclust.functions.xml import clean_line
 from qaclust.sources.specs import ALL_SPECS
+from qaclust.sources.tables import fresh_dir
 
 LINE_SCHEMA = "line_id bigint, file string, line string"
+LINE_BITS = 40
 DUMP_TABLES: tuple[str, ...] = tuple(s.dump for s in ALL_SPECS)
 
 
@@ -35,21 +37,34 @@ def read_dump_lines(spark: SparkSession, root: str, dump: str) -> DataFrame:
     return read_table(spark, root, dump).select("line_id", "file", "line")
 
 
-def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of XML dump files under ``path``, read in parallel over files.
+def line_number(line_id: Column) -> Column:
+    """The line's position in its file, for lines that ``read_dump_text`` numbered."""
+    return line_id.bitwiseAND(F.lit((1 << LINE_BITS) - 1))
 
-    Spark's line reader splits large files into ranges, so line numbers are
-    not known; ``line_id`` is a unique id that keeps file order within each
-    split (``monotonically_increasing_id``), and ``file`` is the file's path.
+
+def read_dump_text(spark: SparkSession, folder: str, pattern: str = "*.xml") -> DataFrame:
+    """``line_id, file, line`` of all XML files below ``folder``, however they are split for reading.
+
+    ``file`` is the path below the folder.  ``line_id`` ascends by file path, then by line; its low
+    ``LINE_BITS`` bits are the line's position in its file, counted from 1.  Each split is numbered as it
+    is read and its lines are stored; the lines in the splits before it, a row per split, complete the number.
     """
-    return (
-        spark.read.option("lineSep", "\n").text(path)
-        .select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.input_file_name().alias("file"),
-            F.col("value").alias("line"),
-        )
-    )
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    base = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toUri().getPath().rstrip("/") + "/"
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    read = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(folder)
+            .select(F.substring(path, F.instr(path, base) + len(base), F.length(path)).alias("file"),
+                    F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("nth"), F.col("value").alias("line")))
+    stored = fresh_dir(spark, "xml-lines")
+    read.write.parquet(stored)
+    lines = spark.read.parquet(stored)
+
+    splits = lines.groupBy("file", "split").agg(F.min("nth").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file").orderBy("split")) - F.col("n")
+    files = splits.select("file").distinct().withColumn("file_no", F.row_number().over(Window.orderBy("file")).cast("long"))
+    starts = splits.withColumn("before", before).join(files, "file").select(
+        "file", "split", (F.shiftleft("file_no", LINE_BITS) + F.col("before") + 1 - F.col("first")).alias("start"))
+    return lines.join(starts, ["file", "split"]).select((F.col("start") + F.col("nth")).alias("line_id"), "file", "line")
 
 
 def delivery_of(file_col) -> F.Column:
