@@ -9,20 +9,19 @@ folder, so restarts never duplicate rows.
 * ``ingest_stream``: each batch is parsed once and appended to the typed
   table and the quarantine, with per-batch line counts for the load report.
 * ``scoring_stream``: users lines are ingested, labelled with fixed centres,
-  and kept per user Id by ``applyInPandasWithState``: a row replaces the
-  stored one only if it comes from a later delivery or a later line.  Each
-  change carries the previous cluster, so label changes and per-cluster
-  counts are maintained per batch without rescanning earlier users.
+  and reduced to each user's latest version by a streaming maximum.
+* ``trending_stream``: votes lines are ingested and reduced to each vote's
+  latest version in the same way; the weekly top posts of the weeks that a
+  batch touches are ranked again.
+
+Both keep a log of versions per batch.  What a batch adds to a count is taken
+from its own versions and, for the same Ids only, the last ones before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from qaclust.functions.xml import is_envelope
 from qaclust.operators import ingest as ing
@@ -31,7 +30,7 @@ from qaclust.operators import merge
 from qaclust.plans.clustering import FLAGSHIP_FEATURES
 from qaclust.plans.loading import REPORT_SCHEMA
 from qaclust.sources.lines import LINE_SCHEMA
-from qaclust.sources.specs import ALL_SPECS, USERS, TableSpec
+from qaclust.sources.specs import ALL_SPECS, USERS, VOTES, TableSpec
 from qaclust.sources.tables import read_if_written
 
 
@@ -95,86 +94,63 @@ def streamed_report(spark: SparkSession, out: str) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-# ------------------------------------------------------------- scoring
+# ------------------------------------------------------------- latest versions
 
-CHANGE_SCHEMA = "Id int, delivery string, line_id bigint, cluster int, prev_cluster int"
-STATE_SCHEMA = "delivery string, line_id bigint, cluster int"
+def _latest(rows: DataFrame, values: list[str]) -> DataFrame:
+    """Per Id, the values of the latest delivery's row, then the largest line_id; also over a stream."""
+    top = rows.groupBy("Id").agg(F.max(F.struct("delivery", "line_id", *values)).alias("latest"))
+    return top.select("Id", "latest.*")
 
 
-def latest_label_state():
-    """The per-user state function: keep the latest (delivery, line_id) row.
+def _log_versions(spark: SparkSession, path: str, batch: DataFrame, batch_id: int, values: list[str]) -> DataFrame:
+    """Store a batch's latest versions; return them with sign 1, and those that they replace with sign -1."""
+    batch.write.mode("overwrite").parquet(_batch_dir(path, batch_id))
+    now = spark.read.parquet(_batch_dir(path, batch_id))
+    earlier = spark.read.parquet(path).where(F.col("batch") < batch_id).join(now.select("Id"), "Id", "left_semi")
+    return now.select(*values, F.lit(1).alias("sign")).unionByName(_latest(earlier, values).select(*values, F.lit(-1).alias("sign")))
 
-    Emits one change row when a user's stored row moves, carrying the
-    previous cluster.  Built as a closure so executors receive it by value.
-    """
 
-    def keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            top = pdf.sort_values(["delivery", "line_id"]).iloc[-1]
-            cand = (str(top["delivery"]), int(top["line_id"]), int(top["cluster"]))
-            if best is None or cand[:2] > best[:2]:
-                best = cand
-        previous = state.get if state.exists else None
-        if best is None or (previous is not None and (previous[0], previous[1]) >= best[:2]):
-            return
-        state.update(best)
-        yield pd.DataFrame({"Id": [int(key[0])], "delivery": [best[0]], "line_id": [best[1]],
-                            "cluster": [best[2]],
-                            "prev_cluster": [None if previous is None else int(previous[2])]},
-                           ).astype({"prev_cluster": "Int32"})
-
-    return keep_latest
+def _quarantine_stream(parsed: DataFrame, spec: TableSpec, out: str, checkpoint: str):
+    """Start the stream that stores rejected lines."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_dir(f"{out}/quarantine", batch_id))
 
+    return (parsed.where(F.col("reason").isNotNull())
+            .select(F.lit(spec.dump).alias("table_name"), "line_id", "reason", "value")
+            .writeStream.foreachBatch(store)
+            .option("checkpointLocation", f"{checkpoint}/quarantine")
+            .trigger(availableNow=True).queryName(f"quarantine_{spec.dump}").start())
+
+
+# ------------------------------------------------------------- scoring
 
 def scoring_stream(spark: SparkSession, landing: str, centres: list[list[float]], out: str,
                    checkpoint: str, features=FLAGSHIP_FEATURES):
     """Start the stream that ingests users lines, labels them and keeps each user's latest label.
 
-    Outputs: ``quarantine`` (rejected lines), ``labels`` (label changes per
-    batch) and ``counts`` (users per cluster after each batch).
+    Outputs: ``quarantine`` (rejected lines), ``labels`` (latest labels of the
+    users in each batch) and ``counts`` (users per cluster after each batch).
     """
     m = len(features)
     k = len(centres)
-    lines = _dump_stream(spark, landing, USERS.dump)
-    parsed = ing.parse(lines, USERS, keep_raw=["Id"])
-
-    def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("table_name", "line_id", "reason", "value").write.mode("overwrite") \
-            .parquet(_batch_dir(f"{out}/quarantine", batch_id))
-
-    rejected_q = (parsed.where(F.col("reason").isNotNull())
-                  .select(F.lit(USERS.dump).alias("table_name"), "line_id", "reason", "value")
-                  .writeStream.foreachBatch(quarantine_batch)
-                  .option("checkpointLocation", f"{checkpoint}/quarantine")
-                  .trigger(availableNow=True).queryName("score_quarantine").start())
-
+    parsed = ing.parse(_dump_stream(spark, landing, USERS.dump), USERS, keep_raw=["Id"])
     users = merge.keyed_rows(parsed, USERS.column_names)
     pts = users.select("Id", "delivery", "line_id",
                        *[F.col(c).cast("float").alias(n) for c, n in zip(features, km.feature_names(m))])
-    labelled = km.with_labels(pts, centres, m).select("Id", "delivery", "line_id",
-                                                      F.col("label").alias("cluster"))
-    changes = labelled.groupBy("Id").applyInPandasWithState(
-        latest_label_state(), CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    labelled = km.with_labels(pts, centres, m).withColumnRenamed("label", "cluster")
 
-    def changes_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(_batch_dir(f"{out}/labels", batch_id))
-            deltas = batch.select(F.col("cluster"), F.lit(1).alias("d")).unionByName(
-                batch.where(F.col("prev_cluster").isNotNull())
-                .select(F.col("prev_cluster").alias("cluster"), F.lit(-1).alias("d")))
-            base = _counts_before(spark, out, batch_id, k)
-            totals = base.unionByName(deltas.groupBy("cluster").agg(F.sum("d").alias("d"))) \
-                .groupBy("cluster").agg(F.sum("d").cast("long").alias("users"))
-            totals.coalesce(1).write.mode("overwrite").parquet(_batch_dir(f"{out}/counts", batch_id))
-        finally:
-            batch.unpersist()
+    def labels_batch(batch: DataFrame, batch_id: int) -> None:
+        moved = _log_versions(spark, f"{out}/labels", batch, batch_id, ["cluster"])
+        totals = (_counts_before(spark, out, batch_id, k)
+                  .unionByName(moved.groupBy("cluster").agg(F.sum("sign").alias("d")))
+                  .groupBy("cluster").agg(F.sum("d").cast("long").alias("users")))
+        totals.coalesce(1).write.mode("overwrite").parquet(_batch_dir(f"{out}/counts", batch_id))
 
-    changes_q = (changes.writeStream.outputMode("update").foreachBatch(changes_batch)
-                 .option("checkpointLocation", f"{checkpoint}/changes")
-                 .trigger(availableNow=True).queryName("score_changes").start())
-    return rejected_q, changes_q
+    labels_q = (_latest(labelled, ["cluster"]).writeStream.outputMode("update").foreachBatch(labels_batch)
+                .option("checkpointLocation", f"{checkpoint}/labels")
+                .trigger(availableNow=True).queryName("score_labels").start())
+    return _quarantine_stream(parsed, USERS, out, checkpoint), labels_q
 
 
 def _counts_before(spark: SparkSession, out: str, batch_id: int, k: int) -> DataFrame:
@@ -197,10 +173,8 @@ def run_scoring_streams(spark: SparkSession, landing: str, centres, out: str, ch
 
 
 def current_labels(spark: SparkSession, out: str) -> DataFrame:
-    """``Id, cluster, delivery``: each user's latest label from the change log."""
-    log = spark.read.parquet(f"{out}/labels")
-    best = log.groupBy("Id").agg(F.max(F.struct("delivery", "line_id", "cluster")).alias("w"))
-    return best.select("Id", F.col("w.cluster").alias("cluster"), F.col("w.delivery").alias("delivery"))
+    """``Id, cluster, delivery``: each user's latest label from the log of labels."""
+    return _latest(spark.read.parquet(f"{out}/labels"), ["cluster"]).select("Id", "cluster", "delivery")
 
 
 def current_counts(spark: SparkSession, out: str, k: int) -> DataFrame:
@@ -214,3 +188,48 @@ def current_counts(spark: SparkSession, out: str, k: int) -> DataFrame:
     return zeros.join(latest, "cluster", "left").select(
         "cluster", F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"))
 
+
+# ------------------------------------------------------------- trending posts
+
+UP_VOTE, DOWN_VOTE = 2, 3
+
+
+def trending_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, places: int = 10):
+    """Start the stream that ranks each week's posts by their votes.
+
+    Outputs: ``quarantine`` (rejected lines), ``votes`` (latest versions of the
+    votes in each batch), ``scores`` (what each batch adds to a post's week)
+    and ``top`` (the top posts of the weeks that each batch touches).
+    """
+    parsed = ing.parse(_dump_stream(spark, landing, VOTES.dump), VOTES, keep_raw=["Id"])
+    votes = merge.keyed_rows(parsed, VOTES.column_names)
+    values = ["PostId", "VoteTypeId", "CreationDate"]
+
+    def votes_batch(batch: DataFrame, batch_id: int) -> None:
+        moved = _log_versions(spark, f"{out}/votes", batch, batch_id, values)
+        counted = moved.where(F.col("VoteTypeId").isin(UP_VOTE, DOWN_VOTE) & (F.col("PostId") != -1))
+        monday = F.col("CreationDate") - F.pmod(F.col("CreationDate") + 3, F.lit(7))
+        value = F.when(F.col("VoteTypeId") == UP_VOTE, F.col("sign")).otherwise(-F.col("sign"))
+        (counted.groupBy(monday.alias("week"), "PostId").agg(F.sum(value).alias("score"), F.sum("sign").alias("votes"))
+         .write.mode("overwrite").parquet(_batch_dir(f"{out}/scores", batch_id)))
+        scores = spark.read.parquet(f"{out}/scores").where(F.col("batch") <= batch_id)
+        weeks = scores.where(F.col("batch") == batch_id).select("week").distinct()
+        totals = (scores.join(weeks, "week", "left_semi").groupBy("week", "PostId")
+                  .agg(F.sum("score").alias("score"), F.sum("votes").alias("votes")).where("votes > 0"))
+        order = Window.partitionBy("week").orderBy(F.desc("score"), "PostId")
+        top = totals.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+        # a week that lost all its votes keeps a row without a place, which hides its earlier ranking
+        (weeks.join(top, "week", "left").select("week", "place", "PostId", "score")
+         .write.mode("overwrite").parquet(_batch_dir(f"{out}/top", batch_id)))
+
+    votes_q = (_latest(votes, values).writeStream.outputMode("update").foreachBatch(votes_batch)
+               .option("checkpointLocation", f"{checkpoint}/votes")
+               .trigger(availableNow=True).queryName("trending_votes").start())
+    return _quarantine_stream(parsed, VOTES, out, checkpoint), votes_q
+
+
+def trending_posts(spark: SparkSession, out: str) -> DataFrame:
+    """``week, place, PostId, score``: each week's ranking as of the last batch that touched the week."""
+    top = spark.read.parquet(f"{out}/top")
+    last = top.groupBy("week").agg(F.max("batch").alias("batch"))
+    return top.join(last, ["week", "batch"]).where("place IS NOT NULL").select("week", "place", "PostId", "score")
