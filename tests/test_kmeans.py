@@ -92,12 +92,15 @@ def test_state_of_other_points_is_ignored(spark, tmp_path):
     assert km.fit(_points(spark, moved), 2, params, state).centres == km.fit(_points(spark, moved), 2, params).centres
 
 
-def _numpy_kmeans(ids, feats, k, iterations, seed=42, attempts=1):
+def _numpy_kmeans(ids, feats, k, iterations, seed=42, attempts=1, offset=True, kind=np.float32, start_only=False, attempt=0):
+    """(attempt, centres, sizes) of the first attempt without an empty cluster, or its starting centres only."""
     order = lambda a: sorted(range(len(ids)), key=lambda i: (hashlib.md5(f"{seed}:{a}:{ids[i]}".encode()).hexdigest(), ids[i]))
-    x = feats.astype(np.float32).astype(np.float64)
-    for a in range(attempts):
+    x = feats.astype(kind).astype(np.float64)
+    for a in range(attempt, attempt + attempts):
         pick = order(a)[:k]
-        centres = np.array([[x[p][j] + i + j for j in range(x.shape[1])] for i, p in enumerate(pick)])
+        centres = np.array([[x[p][j] + (i + j) * offset for j in range(x.shape[1])] for i, p in enumerate(pick)])
+        if start_only:
+            return centres
         ok = True
         for _ in range(iterations):
             d = np.sqrt(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
