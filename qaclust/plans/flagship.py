@@ -126,16 +126,24 @@ PROFILE_NAMES = {"Reputation": "reputation", "UpVotes": "upvotes", "DownVotes":
                  "CreationDate": "creation_day", "LastAccessDate": "last_access_day"}
 
 
+def stored_labels(spark: SparkSession, root: str) -> DataFrame:
+    """As ``cluster_users``, from a stored table that is made anew only when the users lines have changed."""
+    lines = km.digest(read_dump_lines(spark, root, USERS.dump))
+    table = VersionedTable(spark, f"{work_dir(spark)}/flagship_labels/{km.run_id(root, FLAGSHIP_RUN.__dict__)}")
+    version = table.versions().get(lines) or table.write(cluster_users(spark, root), content=lines)
+    return table.read(version)
+
+
 def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per flagship cluster: size and each feature's minimum, maximum and mean."""
-    return evaluate.profile(cluster_users(spark, root), "cluster", PROFILE_NAMES)
+    return evaluate.profile(stored_labels(spark, root), "cluster", PROFILE_NAMES)
 
 
 def cluster_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50, p90 and p99 of each feature within each flagship cluster."""
-    return evaluate.quantiles(cluster_users(spark, root), "cluster", PROFILE_NAMES)
+    return evaluate.quantiles(stored_labels(spark, root), "cluster", PROFILE_NAMES)
 
 
 def cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:
     """Mean silhouette per flagship cluster, from a bounded summary of each cluster."""
-    return evaluate.silhouette(cluster_users(spark, root), "cluster", FLAGSHIP_FEATURES)
+    return evaluate.silhouette(stored_labels(spark, root), "cluster", FLAGSHIP_FEATURES)
