@@ -12,36 +12,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaclust.llm import contamination, language, near_duplicates, packing, secrets
+from qaclust.llm.rows import NUMBER, numbered
 from qaclust.llm.scratch import stored
 
 MASK = "[secret]"
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def set_apart(docs: DataFrame) -> DataFrame:
+    """docs with other names for its extra columns, so that they clash with none that an operator adds."""
+    return docs.toDF(*(c if c in COLUMNS else f"extra_{i}" for i, c in enumerate(docs.columns)))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters; give documents without a language the predicted one."""
-    model = language.train(docs)
-    named = language.identify(docs, model, docs.columns).filter("lang_pred != 'und'") if model.languages else docs.filter("text rlike '\\\\p{L}'").withColumn("lang_pred", F.lit(None))
-    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    own = set_apart(docs)
+    model = language.train(own)
+    named = language.identify(own, model, own.columns).filter("lang_pred != 'und'") if model.languages else own.filter("text rlike '\\\\p{L}'").withColumn("lang_pred", F.lit(None))
+    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(own.columns).toDF(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group."""
-    groups = near_duplicates.link_near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the least doc_id of each group, one row of it."""
+    own = set_apart(docs)
+    rows = numbered(own)
+    groups = near_duplicates.link_near_duplicates(rows.select(F.col(NUMBER).alias("doc_id"), "text"))
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(NUMBER))
+    return rows.join(first, NUMBER, "left_semi").select(own.columns).toDF(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    own = set_apart(docs)
     items = spark.read.parquet(f"{root}/benchmark.parquet")
-    return contamination.find_benchmark_text(docs, items, carry=docs.columns).filter("size(matches) = 0").select(docs.columns)
+    return contamination.find_benchmark_text(own, items, carry=own.columns).filter("size(matches) = 0").select(own.columns).toDF(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets in the texts by a mask."""
-    found = secrets.find_secrets(docs)
+    own = set_apart(docs)
     text = secrets.masked("text", "secrets", MASK)
-    count = {"n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return found.withColumn("text", text).withColumns(count).select(docs.columns)
+    count = {"n_chars": F.char_length("text").cast(own.schema["n_chars"].dataType)} if "n_chars" in own.columns else {}
+    return secrets.find_secrets(own).withColumn("text", text).withColumns(count).select(own.columns).toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

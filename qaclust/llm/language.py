@@ -175,7 +175,7 @@ def identify(docs: DataFrame, model: LanguageModel, carry: list[str]) -> DataFra
 
 def held_out() -> Column:
     """A third of the documents, which nothing is learned from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,8 @@
    so no task holds more than two tiles.
 
 A null or empty text has no shingles and links with nothing.  Texts of fewer words than a shingle count
-as one shingle.  doc_id identifies a document.  Shingles are compared by 64-bit hashes.
+as one shingle.  Rows with a missing or repeated doc_id count as documents of their own.  Shingles are
+compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaclust.llm.components import components
+from qaclust.llm.rows import apart
 from qaclust.llm.scratch import partitions, stored
 from qaclust.llm.tokens import RunHasher, blocks, mix, words
 
@@ -245,8 +247,11 @@ def _joined(percent: int):
 
 def link_near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id: the least doc_id reachable over links of similar documents."""
+    return apart(docs, lambda own: _linked(own, percent), ids=("doc_id", "component_id"))
+
+
+def _linked(docs: DataFrame, percent: int) -> DataFrame:
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(docs.mapInArrow(_signed, _SIGNED_SQL))
     full = signed.filter("n_shingles > 0")
     classes = full.groupBy("low", "high").agg(F.min(F.struct("doc_id", "blocks", "sketch")).alias("first")).select("low", "high", "first.*")

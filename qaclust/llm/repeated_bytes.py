@@ -6,7 +6,8 @@ passes, eight bytes a pass, and only within groups that are still equal; after `
 bytes the groups left are exactly the strings that repeat.  The first string of a group (least
 doc_id, then least position) stays, the bytes of all others are removed.
 
-Null and empty texts have no bytes.  doc_id identifies a document.  Other columns of the
+Null and empty texts have no bytes.  Rows with a missing or repeated doc_id count as
+documents of their own.  Other columns of the
 input are ignored.  Removal may cut a character in two, so kept text is binary.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaclust.llm.repeats import merged, repeated_spans
+from qaclust.llm.rows import apart
 from qaclust.llm.tokens import BYTE_VALUES, blocks
 
 STRING_BYTES = 100
@@ -107,10 +109,10 @@ def remove_repeated_bytes(docs: DataFrame, width: int = STRING_BYTES, digest: bo
     A byte goes if a string of `width` bytes that covers it also starts earlier in the corpus.
     digest: return the SHA-256 of the kept bytes instead of the bytes.
     """
-    return repeated_spans(
-        docs, width, min(ANCHOR_BYTES, width), _byte_tokens, _cut_bytes, repeated_strings(width), _without(digest),
+    return apart(docs, lambda own: repeated_spans(
+        own, width, min(ANCHOR_BYTES, width), _byte_tokens, _cut_bytes, repeated_strings(width), _without(digest),
         f"n_bytes long, n_removed long, spans {SPANS}, kept {'string' if digest else 'binary'}",
-    )
+    ))
 
 
 def byte_dedup(spark: SparkSession, root: str) -> DataFrame:

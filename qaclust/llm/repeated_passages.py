@@ -7,8 +7,8 @@ and streams its pieces through it to locate every occurrence.  All occurrences b
 first (least doc_id, then least position) are removed.
 
 Null and empty texts have no words and keep an empty text.  Words are runs of bytes other
-than ASCII white space, compared unchanged.  Repeated rows of one doc_id are not
-supported: doc_id identifies a document.  Other columns of the input are ignored.
+than ASCII white space, compared unchanged.  Rows with a missing or repeated
+doc_id count as documents of their own.  Other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaclust.llm.repeats import merged, repeated_spans
+from qaclust.llm.rows import apart
 from qaclust.llm.tokens import RunHasher, blocks, words
 
 PHRASE_WORDS = 20
@@ -89,10 +90,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = PHRASE_WORDS, digest:
     A word goes if a phrase of `width` words that covers it also starts earlier in the corpus.
     digest: return the SHA-256 of the kept text instead of the text.
     """
-    return repeated_spans(
-        docs, width, min(ANCHOR_WORDS, width), _word_tokens, _cut_words, repeated_phrases(width), _without(digest),
+    return apart(docs, lambda own: repeated_spans(
+        own, width, min(ANCHOR_WORDS, width), _word_tokens, _cut_words, repeated_phrases(width), _without(digest),
         f"n_words long, n_removed long, spans {SPANS}, kept string",
-    )
+    ))
 
 
 def passage_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,8 @@ any word outside the vocabulary, so all words seen and this one event sum to one
 Words are known by 64-bit hashes.  Words that hold at least one part in FREQUENT_PARTS of all tokens (at
 most that many exist) are scored where the text is; all others meet their documents in buckets of words.
 
-A null text counts as empty: it is the end token alone.  doc_id identifies a document.
+A null text counts as empty: it is the end token alone.  Rows with a missing or repeated doc_id count as
+documents of their own.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qaclust.llm.rows import apart
 from qaclust.llm.scratch import partitions, stored
 from qaclust.llm.tokens import Block, Words, blocks, mix, words
 
@@ -350,6 +352,10 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     base_score takes add-one estimates of word counts instead of the model.
     """
+    return apart(docs, lambda own: _scored(own, model))
+
+
+def _scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spark = docs.sparkSession
     buckets, seed = model.buckets, model.seed
     homes = max(1, buckets // 4)  # where the parts of a document's score meet
@@ -411,7 +417,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         sums = _sums(docs, times, counts[word], base[word], value[word])
         return _parts([_part(home, [c[at] for c in sums]) for home, at in _by_bucket(mix(sums[0].view(np.uint64)), homes)])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(send, "bucket int, keys binary, spelling binary, docs binary, word binary, times binary")
+    texts = docs.mapInArrow(send, "bucket int, keys binary, spelling binary, docs binary, word binary, times binary")
     met = texts.groupBy("bucket").cogroup(model.vocabulary.select("bucket", "keys", "counts").groupBy("bucket")).applyInArrow(meet, _PARTS_SQL)
     totals = met.groupBy("home").applyInArrow(_total, _SUMS_SQL)
     return totals.select("doc_id", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.col("base").alias("base_score"), F.col("model").alias("score"))
@@ -419,7 +425,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def held_out() -> Column:
     """A seventh of the documents, which nothing is learned from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
