@@ -6,7 +6,8 @@ documents of each such trigram; intersecting the lists gives the candidates of e
 these are searched.  Rules without a mandatory trigram are searched in every document.
 
 Everything is built from DataFrame functions.  A null text counts as empty.  Positions count code
-points.  Rows are told apart by doc_id; columns with other names are carried but not read.
+points.  Rows that share a doc_id, or have none, share their candidates, and each is searched for them all.
+Columns with other names are carried but not read.
 """
 
 from __future__ import annotations
@@ -92,7 +93,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents with a column `secrets`: (start, order, kind, end) by start, then by the order of rules."""
     keyed = docs.select(F.col("doc_id").alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     kinds = candidates(trigram_index(docs, rules), rules).withColumnRenamed("doc_id", "candidate")
-    joined = keyed.join(kinds, F.col("key") == F.col("candidate"), "left")
+    joined = keyed.join(kinds, F.col("key").eqNullSafe(F.col("candidate")), "left")
     none = F.array().cast(SPANS)
     spans = [F.when(F.array_contains("kinds", rule.kind), _spans(rule, i)).otherwise(none) if rule.queries else _spans(rule, i) for i, rule in enumerate(rules)]
     return joined.select("row.*", F.array_sort(F.concat(*spans)).alias("secrets"))
