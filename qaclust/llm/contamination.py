@@ -9,7 +9,8 @@ The benchmark is read in blocks of bounded size, one pass over the documents for
 
 Words are ASCII letters (case ignored) and digits and all non-ASCII characters.  An item of fewer
 than `width` words is looked up whole; an item or document without words matches nothing.  Null
-texts have no words.  Repeated item_ids are one item with several texts.
+texts have no words.  Repeated item_ids are one item with several texts.  Rows with a missing or repeated
+doc_id are documents of their own.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qaclust.llm.rows import NUMBER, numbered
 from qaclust.llm.tokens import PUNCTUATION, blocks, words
 
 WINDOW_WORDS = 10
@@ -158,15 +160,19 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, width: int = WINDOW_W
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null and item_id is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, ceil(size / BENCHMARK_BLOCK_BYTES))
+    names = [f"c{i}" for i in range(len(carry))]
+    read, columns = docs, carry
+    if parts > 1:  # the passes over a row meet by its number, as doc_id may be missing or repeated
+        read = numbered(docs.select("doc_id", "text", *(F.col(f"`{c}`").alias(n) for c, n in zip(carry, names, strict=True))))
+        columns = [*names, NUMBER]
     passes = []
     for part in range(parts):
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        passes.append(_pass(docs, test_windows([(r.item_id, r.text) for r in own], width), carry))
+        passes.append(_pass(read, test_windows([(r.item_id, r.text) for r in own], width), columns))
     if parts > 1:
         every = reduce(DataFrame.unionAll, passes)
-        names = [f"c{i}" for i in range(len(carry))]
-        key = names[carry.index("doc_id")]
-        passes = [every.groupBy(key).agg(*(F.first(c).alias(c) for c in names if c != key), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")).select(*names, "n_words", "matches")]
+        number = f"c{len(carry)}"
+        passes = [every.groupBy(number).agg(*(F.first(c).alias(c) for c in names), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")).select(*names, "n_words", "matches")]
     return passes[0].toDF(*carry, "n_words", "matches")
 
 
