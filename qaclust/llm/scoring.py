@@ -1,14 +1,18 @@
 """Score documents with a hierarchical Pitman-Yor language model.
 
-A word restaurant seats every training token by its word.  New tables take their word from a
+Every training token sits in the restaurant of the word before it; the first word of a text and an empty text's
+end follow the end token.  New tables take their word from one restaurant for all words, and its new tables from a
 spelling model: restaurants for the next byte, one for each context of two bytes, whose parents are those of
 one byte, of none, and a uniform choice.  Every table sends one customer to the restaurant above.
 
-Gibbs sweeps draw the numbers of tables anew, given the rest: words in parallel over the vocabulary,
-spelling restaurants (at most 256**2, whatever the corpus size) in one place.  Predictive probabilities are
+Gibbs sweeps draw the numbers of tables anew, given the rest: first those after each word, in buckets of
+preceding words and given the words' frequencies, then words in parallel over the vocabulary and spelling restaurants (at most 256**2, whatever the corpus size) in one place.  Predictive probabilities are
 averaged over the sweeps after the first ones.  An unseen word counts as just that: its probability is that of
 any word outside the vocabulary, so all words seen and this one event sum to one.
 
+A word's probability after another is its probability anywhere times a factor.  So a text's score is the sum of
+its words' scores, which meet it in buckets of words, and of the factors, which meet it in buckets of preceding words.
+
 Words are known by 64-bit hashes.  Words that hold at least one part in FREQUENT_PARTS of all tokens (at
 most that many exist) are scored where the text is; all others meet their documents in buckets of words.
 
@@ -18,7 +22,8 @@ documents of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,13 +32,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaclust.llm.rows import apart
-from qaclust.llm.scratch import partitions, stored
+from qaclust.llm.scratch import partitions, stored, stored_for_now
 from qaclust.llm.tokens import Block, Words, blocks, mix, words
 
 DISCOUNT, STRENGTH = 0.6, 10.0
+NEXT_DISCOUNT, NEXT_STRENGTH = 0.75, 1.0  # of the restaurants after each word
 SPELLING_DISCOUNTS, SPELLING_STRENGTHS = (0.3, 0.5, 0.6), (1.0, 1.0, 1.0)  # by context length
 SWEEPS, FIRST_KEPT = 6, 3
 FREQUENT_PARTS = 1 << 15
+GATHERED_WORDS = 1 << 22
 SPACE = 0x20  # stands before and after a word
 END = np.uint64(0)  # the end token's key; its spelling is the empty word
 
@@ -166,12 +173,14 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray
 
 
 def _packed(array: np.ndarray) -> bytes:
-    return pa.compress(len(array).to_bytes(8, "little") + array.tobytes(), codec="zstd", asbytes=True) + (8 + array.nbytes).to_bytes(8, "little")
+    planes = array.view(np.uint8).reshape(-1, array.itemsize).T  # bytes of one rank together compress better
+    return pa.compress(len(array).to_bytes(8, "little") + planes.tobytes(), codec="zstd", asbytes=True) + (8 + array.nbytes).to_bytes(8, "little")
 
 
 def _unpacked(payload: bytes, kind: str) -> np.ndarray:
     raw = pa.decompress(payload[:-8], decompressed_size=int.from_bytes(payload[-8:], "little"), codec="zstd", asbytes=True)
-    return np.frombuffer(raw, kind, offset=8)
+    planes = np.frombuffer(raw, np.uint8, offset=8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
 def _pick(letters: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -218,40 +227,245 @@ def _merge(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return own, np.bincount(inverse, counts, len(own)).astype(np.int64), _pick(letters, sizes, first), sizes[first]
 
 
+@dataclass
+class Pairs:
+    """Pairs of a word and the word before it.
+
+    code: of each pair, place in `before` * len(words) + place in `words`, ascending.
+    """
+
+    before: np.ndarray
+    words: np.ndarray
+    code: np.ndarray
+
+    def packed(self) -> tuple[bytes, bytes, bytes]:
+        return _packed(self.before), _packed(self.words), _packed(np.diff(self.code, prepend=0).astype("<i8"))
+
+    @staticmethod
+    def unpacked(before: bytes, words: bytes, code: bytes) -> Pairs:
+        return Pairs(_unpacked(before, "<u8"), _unpacked(words, "<u8"), np.cumsum(_unpacked(code, "<i8")))
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(self.code, max(1, len(self.words)))
+
+
+def _pairs_by_bucket(own: Words, rows: int, buckets: int) -> Iterator[tuple[int, Pairs, np.ndarray]]:
+    """The pairs of a block of texts by the bucket of the word before, each as often as it occurs, and their rows."""
+    key = np.full(len(own.key) + rows, END)
+    key[np.arange(len(own.key)) + own.row_of()] = own.key
+    row = np.repeat(np.arange(rows), np.diff(own.bounds) + 1)
+    keys, word = np.unique(key, return_inverse=True)
+    before = np.append(0, word[:-1])  # the end token sorts first, and stands before each text
+    order = np.argsort(before * len(keys) + word, kind="stable")
+    before, word, row = before[order], word[order], row[order]
+    target = (keys % np.uint64(buckets)).astype(np.int64)[before]
+    order = np.argsort(target, kind="stable")
+    cuts = np.searchsorted(target[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(cuts)):
+        at = order[cuts[b] : cuts[b + 1]]
+        firsts, first = np.unique(before[at], return_inverse=True)
+        seconds, second = np.unique(word[at], return_inverse=True)
+        yield int(b), Pairs(keys[firsts], keys[seconds], first * len(seconds) + second), row[at]
+
+
+def _joined(parts: list[Pairs]) -> Pairs:
+    """Pairs under common places, one part after the other: their codes are not in order."""
+    before, seconds = (np.unique(np.concatenate([getattr(p, n) for p in parts])) for n in ("before", "words"))
+    codes = []
+    for p in parts:
+        first, second = p.places()
+        codes.append(np.searchsorted(before, p.before)[first] * len(seconds) + np.searchsorted(seconds, p.words)[second])
+    return Pairs(before, seconds, np.concatenate(codes))
+
+
+def _gathered_pairs(texts: pa.Array, buckets: int) -> Iterator[tuple[int, Pairs, np.ndarray]]:
+    """Like _pairs_by_bucket, for many blocks together, so that each word's key is sent seldom."""
+    parts: dict[int, list[tuple[Pairs, np.ndarray]]] = {}
+    size = 0
+
+    def joined() -> Iterator[tuple[int, Pairs, np.ndarray]]:
+        for b, own in parts.items():
+            pairs, row = _joined([p for p, _ in own]), np.concatenate([r for _, r in own])
+            order = np.argsort(pairs.code, kind="stable")
+            yield b, Pairs(pairs.before, pairs.words, pairs.code[order]), row[order]
+
+    for block in blocks(texts):
+        own = words(block, fold_case=True)
+        for b, pairs, row in _pairs_by_bucket(own, block.rows, buckets):
+            parts.setdefault(b, []).append((pairs, row + block.first_row))
+        size += len(own.key)
+        if size > GATHERED_WORDS:
+            yield from joined()
+            parts, size = {}, 0
+    yield from joined()
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.table([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
+
+
+def _binary(*names: str, numbers: tuple[str, ...] = ("bucket",)) -> tuple[pa.Schema, str]:
+    """A schema of int and binary columns, for Arrow and for Spark."""
+    fields = [(n, pa.int32()) for n in numbers] + [(n, pa.binary()) for n in names]
+    return pa.schema(fields), ", ".join(f"{n} {'int' if kind == pa.int32() else 'binary'}" for n, kind in fields)
+
+
+_PAIRS, _PAIRS_SQL = _binary("before", "words", "code", "times")
+_SEATED, _SEATED_SQL = _binary("before", "words", "code", "times", "drawn", "mean")
+_FACTORS, _FACTORS_SQL = _binary("before", "words", "code", "factors", "others")
+_ASKED, _ASKED_SQL = _binary("keys", "customers", numbers=("bucket", "home"))
+_TOLD, _TOLD_SQL = _binary("keys", "chance", numbers=("home",))
+_SEATS, _SEATS_SQL = _binary("keys", "counts", "letters", "sizes", "seats")
+_WORDS, _WORDS_SQL = _binary("keys", "counts", "chance")
+
+
+def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
+    """How often each word follows each other one, one packed row for each bucket of preceding words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for b, pairs, _ in _gathered_pairs(batch["text"], buckets):
+                pairs.code, times = np.unique(pairs.code, return_counts=True)
+                yield from _table([(b, *pairs.packed(), _packed(times.astype("<i8")))], _PAIRS).to_batches()
+
+    def merge(table: pa.Table) -> pa.Table:
+        pairs = _joined([Pairs.unpacked(*p) for p in zip(*(table[n].to_pylist() for n in ("before", "words", "code")), strict=True)])
+        pairs.code, inverse = np.unique(pairs.code, return_inverse=True)
+        times = np.bincount(inverse, np.concatenate([_unpacked(t, "<i8") for t in table["times"].to_pylist()]))
+        return _table([(table["bucket"][0].as_py(), *pairs.packed(), _packed(times.astype("<i8")))], _PAIRS)
+
+    return docs.select("text").mapInArrow(count, _PAIRS_SQL).groupBy("bucket").applyInArrow(merge, _PAIRS_SQL)
+
+
+def _asked(pairs: DataFrame, buckets: int, customers: str) -> DataFrame:
+    """The words of each bucket of pairs, sent to their own buckets with the sums of a column."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for home, *packed, own in zip(*(batch[n].to_pylist() for n in ("bucket", "before", "words", "code", customers)), strict=True):
+                pairs = Pairs.unpacked(*packed)
+                sums = np.bincount(pairs.places()[1], _unpacked(own, "<i8"), len(pairs.words)).astype("<i8")
+                yield from _table([(b, home, _packed(pairs.words[at]), _packed(sums[at])) for b, at in _by_bucket(pairs.words, buckets)], _ASKED).combine_chunks().to_batches()
+
+    return pairs.mapInArrow(ask, _ASKED_SQL)
+
+
+def _told(asked: DataFrame, vocabulary: DataFrame, column: str, kind: str) -> DataFrame:
+    """A column of the vocabulary for the words of each bucket of pairs."""
+
+    def tell(asked: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        if not asked.num_rows:
+            return _TOLD.empty_table()
+        known, value = _unpacked(vocabulary["keys"][0].as_py(), "<u8"), _unpacked(vocabulary[column][0].as_py(), kind).astype("<f8")
+        return _table([(home, keys, _packed(value[np.searchsorted(known, _unpacked(keys, "<u8"))])) for home, keys in zip(asked["home"].to_pylist(), asked["keys"].to_pylist(), strict=True)], _TOLD)
+
+    return asked.groupBy("bucket").cogroup(vocabulary.select("bucket", "keys", column).groupBy("bucket")).applyInArrow(tell, _TOLD_SQL)
+
+
+def _by_word(told: pa.Table) -> np.ndarray:
+    """What was told of a bucket's words, in the order of their keys."""
+    keys, value = (np.concatenate([_unpacked(x, kind) for x in told[n].to_pylist()]) for n, kind in (("keys", "<u8"), ("chance", "<f8")))
+    return value[np.argsort(keys)]
+
+
+def _seat_pairs(told: DataFrame, pairs: DataFrame, tokens: int, seed: int) -> DataFrame:
+    """Draw the tables of the restaurants after each word; told: how often each word occurs."""
+
+    def seat(told: pa.Table, pairs: pa.Table) -> pa.Table:
+        bucket, *packed, times = (pairs[n][0].as_py() for n in _PAIRS.names)
+        own, customers, chance = Pairs.unpacked(*packed), _unpacked(times, "<i8"), _by_word(told) / tokens
+        first, second = own.places()
+        rng, drawn, kept = np.random.default_rng((seed, SWEEPS, bucket)), np.ones(len(first)), np.zeros(len(first))
+        for sweep in range(SWEEPS):
+            inside = np.bincount(first, drawn)
+            drawn = tables(customers, (NEXT_STRENGTH + NEXT_DISCOUNT * inside[first]) * chance[second], NEXT_DISCOUNT, rng)
+            kept += drawn if sweep >= FIRST_KEPT else 0
+        return _table([(bucket, *packed, times, _packed(drawn.astype("<i8")), _packed((kept / (SWEEPS - FIRST_KEPT)).astype("<f4")))], _SEATED)
+
+    return told.groupBy("home").cogroup(pairs.groupBy("bucket")).applyInArrow(seat, _SEATED_SQL)
+
+
+def next_factors(first: np.ndarray, customers: np.ndarray, drawn: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By what a word's probability changes after another: for each pair seen, and for all other words after each word.
+
+    first: the place of each pair's preceding word; drawn: its tables; chance: the second word's probability anywhere.
+    """
+    total = NEXT_STRENGTH + np.bincount(first, customers)
+    others = (NEXT_STRENGTH + NEXT_DISCOUNT * np.bincount(first, drawn)) / total
+    return others[first] + np.maximum(customers - NEXT_DISCOUNT * drawn, 0) / total[first] / chance, others
+
+
+def _factors(told: DataFrame, seated: DataFrame) -> DataFrame:
+    """log10 of the factors; told: log10 probability of each word."""
+
+    def divide(told: pa.Table, seated: pa.Table) -> pa.Table:
+        bucket, *packed, times, mean = (seated[n][0].as_py() for n in ("bucket", "before", "words", "code", "times", "mean"))
+        first, second = Pairs.unpacked(*packed).places()
+        pair, others = next_factors(first, _unpacked(times, "<i8"), _unpacked(mean, "<f4").astype(np.float64), 10 ** _by_word(told)[second])
+        return _table([(bucket, *packed, _packed(np.log10(pair).astype("<f4")), _packed(np.log10(others).astype("<f4")))], _FACTORS)
+
+    return told.groupBy("home").cogroup(seated.groupBy("bucket")).applyInArrow(divide, _FACTORS_SQL)
+
+
+def _with_seats(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The vocabulary with the tables that each word has after all others: its customers in the word restaurant."""
+
+    def add(asked: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        row = [vocabulary[n][0].as_py() for n in _VOCABULARY.names]
+        known = _unpacked(row[1], "<u8")
+        keys, customers = (np.concatenate([_unpacked(x, kind) for x in asked[n].to_pylist()]) for n, kind in (("keys", "<u8"), ("customers", "<i8")))
+        return _table([(*row, _packed(np.bincount(np.searchsorted(known, keys), customers, len(known)).astype("<i8")))], _SEATS)
+
+    return asked.groupBy("bucket").cogroup(vocabulary.groupBy("bucket")).applyInArrow(add, _SEATS_SQL)
+
+
 class LanguageModel:
-    """A trained model: totals, samples of the spelling model, and the vocabulary as a stored table."""
+    """A trained model: totals, and stored tables of words and of the factors of word pairs."""
 
     def __init__(self, docs: DataFrame, seed: int = 0):
         """Learn from the texts of docs."""
-        spark = docs.sparkSession
-        self.buckets, self.seed = partitions(spark), seed
-        self.vocabulary = stored(count_words(docs, self.buckets))
-        totals = self.vocabulary.mapInArrow(_totals, "tokens long, types long").agg(F.sum("tokens"), F.sum("types")).first()
+        self.buckets, self.seed = partitions(docs.sparkSession), seed
+        with ExitStack() as steps:
+            self._learn(docs, lambda df: steps.enter_context(stored_for_now(df)))
+
+    def _learn(self, docs: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> None:
+        """kept: stores a table until all is learned."""
+        seed = self.seed
+        counted = kept(count_words(docs, self.buckets))
+        totals = counted.mapInArrow(_totals("counts"), "tokens long, types long").agg(F.sum("tokens"), F.sum("types")).first()
         self.tokens, self.types = totals[0] or 0, totals[1] or 0
-        self.samples: list[Sample] = []
+        pairs = kept(count_pairs(docs, self.buckets))
+        seated = kept(_seat_pairs(_told(_asked(pairs, self.buckets, "times"), counted, "counts", "<i8"), pairs, self.tokens, seed))
+        asked = kept(_asked(seated, self.buckets, "drawn"))
+        vocabulary = kept(_with_seats(asked, counted))
+        customers = vocabulary.mapInArrow(_totals("seats"), "tokens long, types long").agg(F.sum("tokens")).first()[0] or 0
+        samples: list[Sample] = []
         state = Sample(uniform_spelling(), float(self.types))
         rng = np.random.default_rng(seed)
         for sweep in range(SWEEPS if self.tokens else 0):
-            state = self._sweep(state, sweep, rng)
+            state = self._sweep(vocabulary, state, sweep, rng)
             if sweep >= FIRST_KEPT:
-                self.samples.append(state)
-        self.samples = self.samples or [state]
-        parts = self.tokens / FREQUENT_PARTS
-        # what a word's probability needs, small enough for every task
-        self.spelling = mean_spelling([s.spelling for s in self.samples])
-        self.mean_tables = float(np.mean([s.tables for s in self.samples]))
-        self.unseen = max(1e-12, 1 - (self.vocabulary.mapInArrow(_spelled_mass(self.spelling), "mass double").agg(F.sum("mass")).first()[0] or 0))
-        rows = self.vocabulary.mapInArrow(_frequent(parts), "key long, count long").collect()
-        self.frequent = np.array(sorted((r["key"] % (1 << 64), r["count"]) for r in rows), np.uint64).reshape(-1, 2)
-
-    def _sweep(self, state: Sample, sweep: int, rng: np.random.Generator) -> Sample:
-        shared = self.vocabulary.sparkSession.sparkContext.broadcast(state)
+                samples.append(state)
+        samples = samples or [state]
+        spelling = mean_spelling([s.spelling for s in samples])
+        unseen = max(1e-12, 1 - (vocabulary.mapInArrow(_spelled_mass(spelling), "mass double").agg(F.sum("mass")).first()[0] or 0))
+        scorer = Scorer(customers, float(np.mean([s.tables for s in samples])), unseen)
+        self.unseen = float(scorer.model(np.zeros(1, np.int64), np.zeros(1), rng)[0])
+        self.vocabulary = stored(vocabulary.mapInArrow(_chances(scorer, spelling, seed), _WORDS_SQL))
+        self.factors = stored(_factors(_told(asked, self.vocabulary, "chance", "<f8"), seated))
+        # small enough for every task
+        rows = self.vocabulary.mapInArrow(_frequent(self.tokens / FREQUENT_PARTS), "key long, count long, chance double").collect()
+        rows = sorted((r["key"] % (1 << 64), r["count"], r["chance"]) for r in rows)
+        self.frequent = tuple(np.array([r[i] for r in rows], kind) for i, kind in enumerate((np.uint64, np.int64, np.float64)))
+
+    def _sweep(self, vocabulary: DataFrame, state: Sample, sweep: int, rng: np.random.Generator) -> Sample:
+        shared = vocabulary.sparkSession.sparkContext.broadcast(state)
         seed = self.seed
 
         def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             state = shared.value
             for batch in batches:
-                for bucket, counts, letters, sizes in zip(*(batch[n].to_pylist() for n in ("bucket", "counts", "letters", "sizes")), strict=True):
+                for bucket, counts, letters, sizes in zip(*(batch[n].to_pylist() for n in ("bucket", "seats", "letters", "sizes")), strict=True):
                     counts, letters, sizes = _unpacked(counts, "<i8"), _unpacked(letters, "u1"), _unpacked(sizes, "<i4").astype(np.int64)
                     own = np.random.default_rng((seed, sweep, bucket))
                     chance = np.exp(spelled(state.spelling, letters, sizes))
@@ -261,17 +475,33 @@ class LanguageModel:
                     customers = np.bincount(inverse, np.repeat(drawn, sizes + 1), len(cell)).astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(np.append(cell, -1)), pa.array(np.append(customers, int(drawn.sum())))], names=["cell", "customers"])
 
-        rows = self.vocabulary.mapInArrow(seat, "cell long, customers long").groupBy("cell").agg(F.sum("customers").alias("n")).toPandas()
+        rows = vocabulary.mapInArrow(seat, "cell long, customers long").groupBy("cell").agg(F.sum("customers").alias("n")).toPandas()
         total = int(rows.loc[rows["cell"] == -1, "n"].sum())
         rows = rows[rows["cell"] >= 0].sort_values("cell")
         shared.unpersist()
         return Sample(seat_spelling(rows["cell"].to_numpy(), rows["n"].to_numpy(), state.spelling, rng), float(total))
 
 
-def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = [_unpacked(c, "<i8") for c in batch["counts"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array([int(c.sum()) for c in counts], pa.int64()), pa.array([len(c) for c in counts], pa.int64())], names=["tokens", "types"])
+def _totals(column: str):
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [_unpacked(c, "<i8") for c in batch[column].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([int(c.sum()) for c in counts], pa.int64()), pa.array([len(c) for c in counts], pa.int64())], names=["tokens", "types"])
+
+    return add
+
+
+def _chances(scorer: Scorer, spelling: Spelling, seed: int):
+    """log10 probability of each word."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, keys, counts, letters, sizes, seats in zip(*(batch[n].to_pylist() for n in _SEATS.names), strict=True):
+                chance = spelled(spelling, _unpacked(letters, "u1"), _unpacked(sizes, "<i4").astype(np.int64))
+                value = scorer.model(_unpacked(seats, "<i8"), chance, np.random.default_rng((seed, bucket)))
+                yield from _table([(bucket, keys, counts, _packed(value))], _WORDS).to_batches()
+
+    return score
 
 
 def _spelled_mass(spelling: Spelling):
@@ -288,40 +518,58 @@ def _spelled_mass(spelling: Spelling):
 def _frequent(least: float):
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, counts in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                keys, counts = _unpacked(keys, "<u8"), _unpacked(counts, "<i8")
+            for keys, counts, chance in zip(*(batch[n].to_pylist() for n in ("keys", "counts", "chance")), strict=True):
+                keys, counts, chance = _unpacked(keys, "<u8"), _unpacked(counts, "<i8"), _unpacked(chance, "<f8")
                 own = counts >= least
-                yield pa.RecordBatch.from_arrays([pa.array(keys[own].view(np.int64)), pa.array(counts[own])], names=["key", "count"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[own].view(np.int64)), pa.array(counts[own]), pa.array(chance[own])], names=["key", "count", "chance"])
 
     return pick
 
 
 @dataclass
 class Scorer:
-    """Turns counts and spellings of words into log10 probabilities."""
+    """Turns customers and spellings of words into log10 probabilities."""
 
-    tokens: int
-    types: int
+    customers: int
     tables: float
     unseen: float  # the spelling model's probability of a word outside the vocabulary
 
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1) / (self.tokens + self.types + 1))
-
     def model(self, counts: np.ndarray, spelling: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """Averaged over draws of each word's tables; spelling: log probabilities."""
         new = (STRENGTH + DISCOUNT * self.tables) * np.where(counts > 0, np.exp(spelling), self.unseen)
         draws = [np.maximum(counts - DISCOUNT * tables(counts, new, DISCOUNT, rng), 0) for _ in range(SWEEPS - FIRST_KEPT)]
-        return np.log10((np.mean(draws, axis=0) + new) / (self.tokens + STRENGTH))
+        return np.log10((np.mean(draws, axis=0) + new) / (self.customers + STRENGTH))
 
 
-_TEXTS = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("keys", "spelling", "docs", "word", "times"))])
+@dataclass
+class Estimate:
+    """What a word's scores need besides its own count: totals, and the log10 probability of an unseen word."""
+
+    tokens: int
+    types: int
+    unseen: float
+
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        return np.log10((counts + 1) / (self.tokens + self.types + 1))
+
+
+_TEXTS = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("keys", "docs", "word", "times", "model"))])
+_FOLLOWED, _FOLLOWED_SQL = _binary("before", "words", "code", "docs", "row")
 _KINDS = {"doc_id": "<i8", "tokens": "<i8", "known": "<i8", "base": "<f8", "model": "<f8"}
 _SUMS_SQL = "doc_id long, tokens long, known long, base double, model double"
 _PARTS = pa.schema([("home", pa.int32()), *((n, pa.binary()) for n in _KINDS)])
 _PARTS_SQL = "home int, doc_id binary, tokens binary, known binary, base binary, model binary"
 
 
+def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are in an ascending array, and where; 0 for the others."""
+    if not len(known):
+        return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    seen = known[at] == keys
+    return seen, np.where(seen, at, 0)
+
+
 def _add_up(docs: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """The distinct documents, and the sums of the columns by document."""
     own, inverse = np.unique(docs, return_inverse=True)
@@ -357,35 +605,28 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spark = docs.sparkSession
-    buckets, seed = model.buckets, model.seed
+    buckets = model.buckets
     homes = max(1, buckets // 4)  # where the parts of a document's score meet
-    scorer = Scorer(model.tokens, model.types, model.mean_tables, model.unseen)
-    shared = spark.sparkContext.broadcast((model.spelling, model.frequent))
+    estimate = Estimate(model.tokens, model.types, model.unseen)
+    shared = spark.sparkContext.broadcast(model.frequent)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Score frequent words here; send the others to their buckets, each word once with its documents."""
-        spelling, frequent = shared.value
+        often_keys, often_counts, often_chance = shared.value
         for batch in batches:
             ids, rows = batch["doc_id"].to_numpy(), []
             for block in blocks(batch["text"]):
                 own = words(block, fold_case=True)
                 row = np.concatenate([own.row_of(), np.arange(block.rows)]) + block.first_row
-                keys, first, inverse = np.unique(np.append(own.key, np.full(block.rows, END)), return_index=True, return_inverse=True)
-                letters, sizes = _letters(block, own, first[first < len(own.key)])
-                if END in keys:  # sorts first
-                    sizes = np.concatenate([[0], sizes])
-                chance = spelled(spelling, letters, sizes)
+                keys, inverse = np.unique(np.append(own.key, np.full(block.rows, END)), return_inverse=True)
                 pair, times = np.unique(inverse * batch.num_rows + row, return_counts=True)
                 word, row = np.divmod(pair, batch.num_rows)
-                at = np.minimum(np.searchsorted(frequent[:, 0], keys), max(0, len(frequent) - 1))
-                counts = np.where(frequent[at, 0] == keys, frequent[at, 1], 0).astype(np.int64) if len(frequent) else np.zeros(len(keys), np.int64)
-                often = counts > 0
+                often, at = _find(often_keys, keys)
+                counts, value = np.zeros(len(keys), np.int64), np.zeros(len(keys))
+                counts[often], value[often] = often_counts[at[often]], often_chance[at[often]]
                 own_pairs = often[word]
-                known = np.flatnonzero(often)
-                value = np.zeros(len(keys))
-                value[known] = scorer.model(counts[known], chance[known], np.random.default_rng(seed))
                 here, w = row[own_pairs], word[own_pairs]
-                sums = _sums(ids[here], times[own_pairs], counts[w], scorer.base(counts[w]), value[w])
+                sums = _sums(ids[here], times[own_pairs], counts[w], estimate.base(counts[w]), value[w])
                 for home, at in _by_bucket(mix(sums[0].view(np.uint64)), homes):
                     rows.append((buckets + home, *_part(home, [c[at] for c in sums])[1:]))
                 pairs, cuts = np.flatnonzero(~own_pairs), np.searchsorted(word, np.arange(len(keys) + 1))
@@ -394,7 +635,7 @@ def _scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     some = rare[some]
                     size = np.diff(cuts)[some]
                     pairs = np.repeat(cuts[some] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-                    rows.append((b, _packed(keys[some]), _packed(chance[some].astype("<f4")), _packed(ids[row[pairs]]), _packed(size.astype("<i4")), _packed(times[pairs].astype("<i4"))))
+                    rows.append((b, _packed(keys[some]), _packed(ids[row[pairs]]), _packed(size.astype("<i4")), _packed(times[pairs].astype("<i4")), None))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _TEXTS, strict=True)], schema=_TEXTS)
 
@@ -403,22 +644,46 @@ def _scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return _PARTS.empty_table()
         if (bucket := texts["bucket"][0].as_py()) >= buckets:  # scored already
             return pa.table([pa.array([bucket - buckets] * texts.num_rows, pa.int32()), *texts.columns[1:]], schema=_PARTS)
-        known, count = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        keys, docs, size, times = (np.concatenate([_unpacked(x, kind) for x in texts[n].to_pylist()]) for n, kind in (("keys", "<u8"), ("docs", "<i8"), ("word", "<i4"), ("times", "<i4")))
+        own, inverse = np.unique(keys, return_inverse=True)
+        counts, value = np.zeros(len(own), np.int64), np.full(len(own), estimate.unseen)
         if vocabulary.num_rows:
-            known, count = _unpacked(vocabulary["keys"][0].as_py(), "<u8"), _unpacked(vocabulary["counts"][0].as_py(), "<i8")
-        columns = [np.concatenate([_unpacked(x, kind) for x in texts[n].to_pylist()]) for n, kind in (("keys", "<u8"), ("spelling", "<f4"), ("docs", "<i8"), ("word", "<i4"), ("times", "<i4"))]
-        keys, spelling, docs, size, times = columns
-        own, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-        at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
-        counts = np.where(known[at] == own, count[at], 0) if len(known) else np.zeros(len(own), np.int64)
-        rng = np.random.default_rng((seed, bucket))
-        value, base = scorer.model(counts, spelling[first].astype(np.float64), rng), scorer.base(counts)
+            known, count, chance = (_unpacked(vocabulary[n][0].as_py(), kind) for n, kind in (("keys", "<u8"), ("counts", "<i8"), ("chance", "<f8")))
+            seen, at = _find(known, own)
+            counts[seen], value[seen] = count[at[seen]], chance[at[seen]]
+        base = estimate.base(counts)
         word = np.repeat(inverse, size)
         sums = _sums(docs, times, counts[word], base[word], value[word])
         return _parts([_part(home, [c[at] for c in sums]) for home, at in _by_bucket(mix(sums[0].view(np.uint64)), homes)])
 
-    texts = docs.mapInArrow(send, "bucket int, keys binary, spelling binary, docs binary, word binary, times binary")
-    met = texts.groupBy("bucket").cogroup(model.vocabulary.select("bucket", "keys", "counts").groupBy("bucket")).applyInArrow(meet, _PARTS_SQL)
+    def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            for b, pairs, row in _gathered_pairs(batch["text"], buckets):
+                yield from _table([(b, *pairs.packed(), _packed(ids), _packed(row.astype("<i4")))], _FOLLOWED).to_batches()
+
+    def meet_pairs(texts: pa.Table, factors: pa.Table) -> pa.Table:
+        if not texts.num_rows or not factors.num_rows:
+            return _PARTS.empty_table()
+        *packed, factor, others = (factors[n][0].as_py() for n in _FACTORS.names[1:])
+        known, factor, others = Pairs.unpacked(*packed), _unpacked(factor, "<f4"), _unpacked(others, "<f4")
+        docs, sums = [], []
+        for *packed, ids, row in zip(*(texts[n].to_pylist() for n in _FOLLOWED.names[1:]), strict=True):
+            own, ids = Pairs.unpacked(*packed), _unpacked(ids, "<i8")
+            (seen_first, first), (seen_second, second) = _find(known.before, own.before), _find(known.words, own.words)
+            a, b = own.places()
+            seen, at = _find(known.code, first[a] * len(known.words) + second[b])
+            value = np.where(seen & seen_second[b], factor[at], others[first[a]])
+            docs.append(ids)
+            sums.append(np.bincount(_unpacked(row, "<i4"), np.where(seen_first[a], value, 0), len(ids)))
+        ids, total = _add_up(np.concatenate(docs), np.concatenate(sums))
+        none = np.zeros(len(ids))
+        return _parts([_part(home, [c[at] for c in (ids, none, none, none, total)]) for home, at in _by_bucket(mix(ids.view(np.uint64)), homes)])
+
+    texts = docs.mapInArrow(send, "bucket int, keys binary, docs binary, word binary, times binary, model binary")
+    met = texts.groupBy("bucket").cogroup(model.vocabulary.groupBy("bucket")).applyInArrow(meet, _PARTS_SQL)
+    followed = docs.mapInArrow(send_pairs, _FOLLOWED_SQL)
+    met = met.unionAll(followed.groupBy("bucket").cogroup(model.factors.groupBy("bucket")).applyInArrow(meet_pairs, _PARTS_SQL))
     totals = met.groupBy("home").applyInArrow(_total, _SUMS_SQL)
     return totals.select("doc_id", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.col("base").alias("base_score"), F.col("model").alias("score"))
 

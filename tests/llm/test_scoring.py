@@ -34,6 +34,24 @@ def test_held_out_text_is_likelier_than_by_add_one_estimates(spark, data_dir):
     assert got[0] > got[1]
 
 
+def test_word_order_counts(spark):
+    # made-up sentences
+    rows = [(i, f"the red fox number{i} sees a small bird") for i in range(60)]
+    model = scoring.LanguageModel(spark.createDataFrame(rows, "doc_id long, text string"))
+    asked = spark.createDataFrame([(1, "the red fox sees a small bird"), (2, "bird fox small a the sees red"), (3, "fox unknown")], "doc_id long, text string")
+    got = {r.doc_id: r for r in scoring.score(asked, model).collect()}
+    assert math.isclose(got[1].base_score, got[2].base_score) and got[1].score > got[2].score + 3
+
+
+def test_probabilities_after_a_word_sum_to_one():
+    chance = np.array([0.5, 0.3, 0.2])
+    first, second = np.array([0, 0, 1]), np.array([0, 2, 1])
+    pair, others = scoring.next_factors(first, np.array([5, 1, 3]), np.array([2.0, 1.0, 1.5]), chance[second])
+    factors = np.tile(others[:, None], 3)
+    factors[first, second] = pair
+    assert np.allclose(factors @ chance, 1)
+
+
 def test_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     cells = rng.integers(0, 1 << 24, 500)
