@@ -2,8 +2,8 @@
 
 A line goes if it is navigation (several short entries between separators), boilerplate (a stock
 phrase of web pages) or mostly symbols.  A document stays if enough of its words remain and neither
-its length nor its repeated word windows fail it.  A missing full stop only fails short lines that
-follow one another, as in menus.
+its length nor its repeated word windows fail it.  A missing full stop only fails short lines of which
+three or more follow one another, as in menus; a heading or two stay.
 
 Everything is built from DataFrame functions.  A null text has no words and is not kept.  Columns
 of the input are carried; the added ones are n_words and those of `line_report`.
@@ -11,6 +11,8 @@ of the input are carried; the added ones are n_words and those of `line_report`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 LEAST_KEPT_PERCENT = 60
 
+SHORT_LINE = 30  # characters
+
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 
@@ -32,13 +36,24 @@ def _words(text: str) -> str:
     return f"filter(split(translate({text}, '\\t\\n\\u000B\\u000C\\r', '     '), ' '), w -> w != '')"
 
 
+def _ended(line: str) -> str:
+    return f"rtrim({line}) rlike '[.!?:;\"”’)…。！？]$'"
+
+
+def lines_outside_menus(lines: str, failed: Callable[[str], str]) -> str:
+    """SQL: the lines that neither fail by themselves nor lie in a run of three short lines without a full stop."""
+    short = f"transform({lines}, l -> length(l) < {SHORT_LINE} and not {_ended('l')})"
+    near = {k: f"coalesce(get(s, i + {k}), false)" for k in (-2, -1, 1, 2)}
+    menu = f"s[i] and ({near[-1]} and ({near[-2]} or {near[1]}) or {near[1]} and {near[2]})"
+    return f"transform(array({short}), s -> filter({lines}, (l, i) -> not ({menu}) and not ({failed('l')})))[0]"
+
+
 def failed_line(line: str) -> str:
     """SQL: whether a line fails a rule, given its text."""
     phrases = " or ".join(f"contains(lower({line}), '{p}')" for p in BOILERPLATE)
     separators = f"length({line}) - length(translate({line}, '|»·', ''))"
     symbols = f"length({line}) - length(translate({line}, '{SYMBOLS}', ''))"
-    ended = f"rtrim({line}) rlike '[.!?:;\"”’)…。！？]$'"
-    return f"(({phrases}) and length({line}) < 200) or (({separators}) >= 3 and not {ended}) or 2 * ({symbols}) > length({line})"
+    return f"(({phrases}) and length({line}) < 200) or (({separators}) >= 3 and not {_ended(line)}) or 2 * ({symbols}) > length({line})"
 
 
 def repeated_words(words: str, window: int = 3) -> str:
@@ -54,7 +69,7 @@ def line_report(docs: DataFrame) -> DataFrame:
     carried = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     text = docs.select(carried, F.coalesce("text", F.lit("")).alias("text"))
     split = text.select("row", "text", F.expr(_words("text")).alias("words"), F.expr(f"filter(split(text, '\\n'), l -> l rlike '[^\\\\x20\\\\x09-\\\\x0D]')").alias("lines"))
-    kept_lines = F.expr(f"filter(lines, l -> not ({failed_line('l')}))")
+    kept_lines = F.expr(lines_outside_menus("lines", failed_line))
     counted = split.select(
         "row",
         F.size("words").cast("long").alias("n_words"),
