@@ -37,7 +37,25 @@ NOTICES = {
     "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."),
     "CC-BY-NC-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0."),
     "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
+    "CC-BY-ND-4.0": ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "Licensed under CC BY-ND 4.0."),
+    "CC-BY-NC-SA-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "Licensed under CC BY-NC-SA 4.0."),
+    "CC-BY-NC-ND-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", "Licensed under CC BY-NC-ND 4.0."),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
@@ -46,9 +64,26 @@ NOTICES = {
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
 }
 
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+)
+_BSD_DISCLAIMER = "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties"
+
+#: Conditions of licences that begin alike.  Where one matches, it counts before any notice inside it.
+CONDITIONS = {"BSD-2-Clause": (_BSD_CONDITIONS + _BSD_DISCLAIMER,), "BSD-3-Clause": (_BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,)}
+
 FOUND = "array<struct<licence:string,start:int,length:int,dice:double>>"
 _FOUND = pa.struct([("licence", pa.string()), ("start", pa.int32()), ("length", pa.int32()), ("dice", pa.float64())])
 
@@ -98,13 +133,13 @@ def best_passages(bigrams: np.ndarray, places: np.ndarray, template: np.ndarray,
             yield -start, length, dice
 
 
-def find_licences(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, least: float = LEAST_DICE) -> DataFrame:
+def find_licences(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, least: float = LEAST_DICE, conditions: dict[str, tuple[str, ...]] = CONDITIONS) -> DataFrame:
     """doc_id and licences: (licence, first word, words, dice) of each notice found, by position.
 
     Where notices of several licences match the same words, the best match counts; of equal ones the first by name.
     """
-    known = templates(notices)
-    every = np.unique(np.concatenate([t for _, t in known])) if known else np.zeros(0, np.uint64)
+    known = [(rank, *t) for rank, texts in enumerate((conditions, notices)) for t in templates(texts)]
+    every = np.unique(np.concatenate([t for *_, t in known])) if known else np.zeros(0, np.uint64)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maybe = np.zeros(1 << 16, bool)
@@ -123,9 +158,9 @@ def find_licences(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
                 at, row = at[inside], row[inside]
                 for r in np.unique(row).tolist():
                     a, b = np.searchsorted(row, [r, r + 1])
-                    hits = sorted(((-dice, licence, start, length) for licence, template in known for start, length, dice in best_passages(bigrams[at[a:b]], at[a:b] - own.bounds[r], template, least)))
+                    hits = sorted(((rank, -dice, licence, start, length) for rank, licence, template in known for start, length, dice in best_passages(bigrams[at[a:b]], at[a:b] - own.bounds[r], template, least)))
                     kept: list[tuple] = []
-                    for dice, licence, start, length in hits:
+                    for _, dice, licence, start, length in hits:
                         if all(start + length <= k[0] or start >= k[0] + k[2] for k in kept):
                             kept.append((start, licence, length, -dice))
                     found[block.first_row + r] = [{"licence": licence, "start": start, "length": length, "dice": dice} for start, licence, length, dice in sorted(kept)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from corpus import frame, texts
-from qaclust.llm.licences import NOTICES, find_licences
+from qaclust.llm.licences import CONDITIONS, NOTICES, find_licences
 
 
 def split(text):
@@ -39,3 +39,11 @@ def test_notices_equal_exhaustive_search(spark):
         assert (best >= 0.8) == bool(got[doc])
         assert not got[doc] or abs(max(x.dice for x in got[doc]) - best) < 1e-9
     assert find_licences(frame(spark, rows).limit(0)).count() == 0
+
+
+def test_similar_notices_are_told_apart(spark):
+    known = [(licence, text) for notices in (NOTICES, CONDITIONS) for licence, texts in notices.items() for text in texts]
+    rows = [(i, f"Some words before it. {text} Some words after it.") for i, (_, text) in enumerate(known)]
+    got = {r.doc_id: [x.licence for x in r.licences] for r in find_licences(frame(spark, rows)).collect()}
+    assert [got[i] for i in range(len(known))] == [[licence] for licence, _ in known]
+    assert {"GPL-2.0", "AGPL-3.0", "LGPL-2.1", "CC-BY-NC-SA-4.0", "BSD-2-Clause", "ISC"} <= {licence for licence, _ in known}
