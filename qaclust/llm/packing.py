@@ -7,8 +7,9 @@ a sequence exactly, and the longest partner of a piece that can have one partner
 longest pieces first, packs the remainder.  Pieces then take their places by their rank among the
 pieces of their length.
 
-A null text counts as empty: it is the end-of-document token alone.  doc_id identifies a document.
-Other columns are ignored.
+A null text counts as empty: it is the end-of-document token alone.  A special token's name within a text
+becomes that token.  Rows with a missing or repeated doc_id are documents of their own; the column `document`
+tells their pieces apart, and is doc_id itself where that suffices.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -25,25 +26,27 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qaclust.llm.rows import NUMBER, numbered
 from qaclust.llm.scratch import partitions, stored
 from qaclust.llm.tokens import batch_of
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 #: How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
-_PIECES_SQL = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("document", pa.int64())])
+_PIECES_SQL = "doc_id long, piece int, start long, length long, ids_crc32 long, document long"
 
 
 def encoder(path: str) -> tiktoken.Encoding:
-    """The tokenizer whose ranks the file lists, without special tokens."""
+    """The tokenizer whose ranks the file lists."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def token_pieces(docs: DataFrame, capacity: int, vocabulary: str, end_id: int = END_OF_DOCUMENT) -> DataFrame:
@@ -53,16 +56,16 @@ def token_pieces(docs: DataFrame, capacity: int, vocabulary: str, end_id: int =
         tokenizer = encoder(vocabulary)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.append(tokenizer.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+            for doc, document, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "document", "text")), strict=True):
+                ids = np.append(tokenizer.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 start = 0
                 for piece, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
-                    rows.append((doc, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+                    rows.append((doc, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), document))
                     start = end
             if rows:
                 yield batch_of(dict(zip(_PIECES.names, map(list, zip(*rows, strict=True)), strict=True)), _PIECES)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _PIECES_SQL)
+    return numbered(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col(NUMBER).alias("document"), "text").mapInArrow(cut, _PIECES_SQL)
 
 
 def reduce_by_dominance(left: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -135,7 +138,7 @@ def plan(counts: dict[int, int], capacity: int) -> dict[str, np.ndarray]:
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add sequence_id and offset to pieces (doc_id, piece, length <= capacity, ...).
+    """Add sequence_id and offset to pieces (document, piece, length <= capacity, ...).
 
     pieces is read several times, so it should be a stored table.
     """
@@ -145,10 +148,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     keys = (places["length"] << 44) | places["rank"]
 
     # ranks within a length, without bringing all pieces of one length together
-    parts = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(4 * partitions(spark))))
+    parts = pieces.withColumn("part", F.pmod(F.xxhash64("document"), F.lit(4 * partitions(spark))))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = parts.groupBy("length", "part").count().select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    within = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
+    within = Window.partitionBy("length", "part").orderBy("document", "piece")
     ranked = parts.withColumn("rank", F.row_number().over(within) - 1).join(sizes, ["length", "part"])
     ranked = ranked.select(*pieces.columns, (F.col("rank") + F.col("before")).alias("rank"))
 
@@ -166,7 +169,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary: str | None = None) -> DataFrame:
-    """Per piece of a document: doc_id, piece, start, length, ids_crc32, sequence_id and offset in it.
+    """Per piece of a document: doc_id, piece, start, length, ids_crc32, document, sequence_id and offset in it.
 
     vocabulary: a file of token ranks; by default the byte-level one in the folder TOKENIZER_DIR.
     """
@@ -176,4 +179,5 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into training sequences."""
-    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"))
+    packed = pack_documents(spark.read.parquet(f"{root}/documents.parquet"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "document")

@@ -15,10 +15,9 @@ from qaclust.llm.packing import best_fit, pack_documents, plan, reduce_by_domina
 
 
 def test_pieces_hold_every_token_in_place(spark):
-    rows = texts(6) + [(5000, "<|endoftext|> " * 40), (5001, "word " * 900)]
+    rows = texts(6) + [(5000, "<|endoftext|> " * 40 + "a<|endoftext|>b  <|endoftext|>\n"), (5001, "word " * 900)]
     got = pack_documents(frame(spark, rows), capacity=128).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in got:
         by_doc[r.doc_id].append(r)
@@ -60,3 +59,16 @@ def test_reduction_and_best_fit_use_every_length_and_few_sequences():
 
 def test_empty_table(spark):
     assert pack_documents(frame(spark, texts(6)).limit(0)).count() == 0
+
+
+def test_rows_with_missing_or_repeated_ids_stay_apart(spark):
+    rows = [(5, "one two three " * 30), (5, "one two three " * 30), (5, "other"), (None, "other words " * 40), (None, None)]  # made up
+    got = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), capacity=32).collect()
+    own = defaultdict(list)
+    for r in got:
+        own[r.doc_id, r.document].append((r.piece, r.start, r.length))
+    assert sorted(doc or 0 for doc, _ in own) == [0, 0, 5, 5, 5] and len({document for _, document in own}) == 5
+    for pieces in own.values():
+        assert [p for p, *_ in sorted(pieces)] == list(range(len(pieces)))
+    places = [(r.sequence_id, r.offset) for r in got]
+    assert len(set(places)) == len(places)
