@@ -2,8 +2,11 @@
 
 A sparse multinomial logistic regression on TF-IDF weights of character 1- to 3-grams, hashed to a
 fixed number of features.  Document frequencies cover all documents that may be learned from; the
-weights are fitted with follow-the-regularised-leader (elastic net) on at most SAMPLE_DOCS of them,
-those with the least hash of doc_id, and a temperature is set on a part of these that the fit left out.
+weights are fitted with follow-the-regularised-leader (elastic net) on at most `sample_docs` of them,
+and a temperature is set on a part of these that the fit left out.  The sample goes by a hash of doc_id and text,
+with LEAST_PER_LANGUAGE documents of each language before any more; of rows alike in all of this one is taken.
+
+Rows with a missing or repeated doc_id are judged one by one, like all others.
 
 A text that is null or has no letter is `und` with score 0, as is every text if nothing was labelled.
 Whole texts count, of any length.
@@ -16,13 +19,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEATURES = 1 << 16
 LONGEST_GRAM = 3
 SAMPLE_DOCS = 6000
+LEAST_PER_LANGUAGE = 200
 EPOCHS = 3
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 1e-4, 1e-5
 SCALE = 100.0  # brings n-gram shares near 1, where one step size suits all features
@@ -118,7 +122,16 @@ def _temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(loss))])
 
 
-def train(labelled: DataFrame) -> LanguageModel:
+def sample(labelled: DataFrame, size: int) -> DataFrame:
+    """At most size of the documents (doc_id, text, lang), some of each language."""
+    keyed = labelled.withColumn("key", F.xxhash64("doc_id", "text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    first = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= size)
+    chosen = first.orderBy(F.col("place") > LEAST_PER_LANGUAGE, "key", "lang").limit(size).select("lang", "key")
+    return keyed.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "key").agg(F.min("text").alias("text")).select("lang", "text")
+
+
+def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Fit a model to documents (doc_id, text, lang); rows without text or lang are left out."""
     labelled = labelled.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
     frequency = labelled.select("text").mapInArrow(_document_frequency, "feature long, docs long").groupBy("feature").agg(F.sum("docs").alias("docs")).toPandas()
@@ -129,13 +142,11 @@ def train(labelled: DataFrame) -> LanguageModel:
     weight = np.zeros(FEATURES)
     weight[frequency["feature"]] = SCALE * (np.log((1 + docs) / (1 + frequency["docs"])) + 1)
 
-    order = F.xxhash64("doc_id")
-    last = labelled.select(order.alias("h")).orderBy("h").limit(SAMPLE_DOCS).agg(F.max("h")).first()[0]
-    sample = labelled.filter(order <= last).select("lang", "text").mapInArrow(_sparse, "lang string, features binary, shares binary").collect()
-    sample.sort(key=lambda r: (r["features"], r["shares"], r["lang"]))
-    languages = sorted({r["lang"] for r in sample})
+    rows = sample(labelled, sample_docs).mapInArrow(_sparse, "lang string, features binary, shares binary").collect()
+    rows.sort(key=lambda r: (r["features"], r["shares"], r["lang"]))
+    languages = sorted({r["lang"] for r in rows})
     examples = []
-    for r in sample:
+    for r in rows:
         feature = np.frombuffer(r["features"], "<i4").astype(np.int64)
         examples.append((feature, np.frombuffer(r["shares"], "<f4") * weight[feature], languages.index(r["lang"])))
     np.random.default_rng(0).shuffle(examples)

@@ -28,3 +28,16 @@ def test_odd_texts(spark):
     unlabelled = language.train(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang_pred for r in language.identify(docs, unlabelled, ["doc_id"]).collect()} == {"und"}
     assert language.identify(docs.limit(0), unlabelled, ["doc_id"]).count() == 0
+
+
+def test_samples_hold_their_bound_and_every_language(spark, monkeypatch):
+    # made-up sentences
+    monkeypatch.setattr(language, "LEAST_PER_LANGUAGE", 5)
+    without = [(None, f"the cat {i} sat on the mat", "en") for i in range(900)] + [(None, "le chat noir dort", "fr"), (None, "der hund liegt", "de")]
+    repeated = [(7, "the cat sat on the mat", "en")] * 900 + [(7, "le chat noir dort", "fr")] * 3
+    for rows, want in ((without, 50), (repeated, 2)):
+        got = language.sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 50).collect()
+        assert len(got) == want and {r["lang"] for r in got} == {r[2] for r in rows}
+    tied = language.train(spark.createDataFrame([(i, "same words", lang) for i, lang in enumerate(["aa", "bb"] * 50)], "doc_id long, text string, lang string"))
+    named = language.identify(spark.createDataFrame([("same words",)] * 20, "text string"), tied, []).collect()
+    assert len({r["lang_pred"] for r in named}) == 1 and named[0]["lang_pred"] in ("aa", "bb")
