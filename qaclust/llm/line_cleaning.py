@@ -2,11 +2,13 @@
 
 A line goes if it is navigation (several short entries between separators), boilerplate (a stock
 phrase of web pages) or mostly symbols.  A document stays if enough of its words remain and neither
-its length nor its repeated word windows fail it.  A missing full stop only fails short lines of which
-three or more follow one another, as in menus; a heading or two stay.
+its length nor its repeated word windows fail it.  A missing full stop, in any script, only fails entries
+of which three or more follow one another, as in menus; a heading or two stay.  An entry is a short line of at
+most ENTRY_WORDS words, or ENTRY_SIGNS signs where words are written together; list items and code are none.
 
 Everything is built from DataFrame functions.  A null text has no words and is not kept.  Columns
-of the input are carried; the added ones are n_words and those of `line_report`.
+of the input are carried; the added ones are n_words and those of `line_report`.  Rows are judged one by one,
+so missing and repeated doc_ids make no difference.
 """
 
 from __future__ import annotations
@@ -21,6 +23,17 @@ MOST_REPEATED_PERCENT = 50
 LEAST_KEPT_PERCENT = 60
 
 SHORT_LINE = 30  # characters
+ENTRY_WORDS = 3
+ENTRY_SIGNS = 13
+
+#: Scripts without spaces between words.
+JOINED_WORDS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+#: Closing punctuation of any script at the end of a line: full stops, question marks, dandas, quotes, brackets.
+LINE_END = r"[\p{Po}\p{Pe}\p{Pf}\"&&[^,،、/#%&*@\\·]]\s*$"
+
+#: What starts a list item or stands in code, but not in the entries of a menu.
+LIST_OR_CODE = r"^\s*([-*•‣–]|\p{Nd}+[.)])\s|[=(){}\[\];_<>$]"
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
@@ -36,13 +49,23 @@ def _words(text: str) -> str:
     return f"filter(split(translate({text}, '\\t\\n\\u000B\\u000C\\r', '     '), ' '), w -> w != '')"
 
 
+def _quoted(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _ended(line: str) -> str:
-    return f"rtrim({line}) rlike '[.!?:;\"”’)…。！？]$'"
+    return f"{line} rlike {_quoted(LINE_END)}"
+
+
+def _entry(line: str) -> str:
+    """SQL: whether a line could be an entry of a menu."""
+    few = f"size(split(trim({line}), ' +')) <= {ENTRY_WORDS} and (length(trim({line})) <= {ENTRY_SIGNS} or not {line} rlike {_quoted(JOINED_WORDS)})"
+    return f"length({line}) < {SHORT_LINE} and not {_ended(line)} and {few} and not {line} rlike {_quoted(LIST_OR_CODE)}"
 
 
 def lines_outside_menus(lines: str, failed: Callable[[str], str]) -> str:
-    """SQL: the lines that neither fail by themselves nor lie in a run of three short lines without a full stop."""
-    short = f"transform({lines}, l -> length(l) < {SHORT_LINE} and not {_ended('l')})"
+    """SQL: the lines that neither fail by themselves nor lie in a run of three entries of a menu."""
+    short = f"transform({lines}, l -> {_entry('l')})"
     near = {k: f"coalesce(get(s, i + {k}), false)" for k in (-2, -1, 1, 2)}
     menu = f"s[i] and ({near[-1]} and ({near[-2]} or {near[1]}) or {near[1]} and {near[2]})"
     return f"transform(array({short}), s -> filter({lines}, (l, i) -> not ({menu}) and not ({failed('l')})))[0]"
