@@ -27,6 +27,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that is read several times to a folder of its own, so that it is computed once."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None where nothing was written yet.
 

@@ -32,6 +32,7 @@ from qaclust.plans.loading import REPORT_SCHEMA
 from qaclust.sources.lines import LINE_SCHEMA
 from qaclust.sources.specs import ALL_SPECS, USERS, VOTES, TableSpec
 from qaclust.sources.tables import read_if_written
+from qaclust.streaming import segments
 
 
 def _dump_stream(spark: SparkSession, landing: str, dump: str, files_per_trigger: int = 1) -> DataFrame:
@@ -125,6 +126,23 @@ def _quarantine_stream(parsed: DataFrame, spec: TableSpec, out: str, checkpoint:
 
 # ------------------------------------------------------------- scoring
 
+def _labelled_users(spark: SparkSession, landing: str, centres: list[list[float]], features) -> tuple[DataFrame, DataFrame]:
+    """The parsed users lines as they arrive, and the accepted rows with their nearest centre."""
+    m = len(features)
+    parsed = ing.parse(_dump_stream(spark, landing, USERS.dump), USERS, keep_raw=["Id"])
+    users = merge.keyed_rows(parsed, USERS.column_names)
+    pts = users.select("Id", "delivery", "line_id",
+                       *[F.col(c).cast("float").alias(n) for c, n in zip(features, km.feature_names(m))])
+    return parsed, km.with_labels(pts, centres, m).withColumnRenamed("label", "cluster")
+
+
+def segments_stream(spark: SparkSession, landing: str, centres: list[list[float]], out: str, checkpoint: str,
+                    features=FLAGSHIP_FEATURES):
+    """Start the streams that announce entries and changes of segments, and quarantine rejected lines."""
+    parsed, labelled = _labelled_users(spark, landing, centres, features)
+    return _quarantine_stream(parsed, USERS, out, checkpoint), segments.announce_changes(labelled, out, checkpoint)
+
+
 def scoring_stream(spark: SparkSession, landing: str, centres: list[list[float]], out: str,
                    checkpoint: str, features=FLAGSHIP_FEATURES):
     """Start the stream that ingests users lines, labels them and keeps each user's latest label.
@@ -132,13 +150,8 @@ def scoring_stream(spark: SparkSession, landing: str, centres: list[list[float]]
     Outputs: ``quarantine`` (rejected lines), ``labels`` (latest labels of the
     users in each batch) and ``counts`` (users per cluster after each batch).
     """
-    m = len(features)
     k = len(centres)
-    parsed = ing.parse(_dump_stream(spark, landing, USERS.dump), USERS, keep_raw=["Id"])
-    users = merge.keyed_rows(parsed, USERS.column_names)
-    pts = users.select("Id", "delivery", "line_id",
-                       *[F.col(c).cast("float").alias(n) for c, n in zip(features, km.feature_names(m))])
-    labelled = km.with_labels(pts, centres, m).withColumnRenamed("label", "cluster")
+    parsed, labelled = _labelled_users(spark, landing, centres, features)
 
     def labels_batch(batch: DataFrame, batch_id: int) -> None:
         moved = _log_versions(spark, f"{out}/labels", batch, batch_id, ["cluster"])
