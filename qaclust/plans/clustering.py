@@ -16,6 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qaclust.operators import density
 from qaclust.operators import kmeans as km
 from qaclust.plans.current import posts_current, user_activity_features, users_current
 from qaclust.sources.lines import read_dump_lines
@@ -26,6 +27,7 @@ FLAGSHIP_FEATURES = ["Reputation", "UpVotes", "DownVotes", "CreationDate", "Last
 FLAGSHIP = km.KMeansParams(k=8, iterations=50, seed=42)
 RESTARTS = 10
 DISTANCE_CAP = 999999.0
+NEAR, LEAST_NEAR = 0.1, 5     # of density groups, in standard deviations and users
 
 RESTART_FEATURES = ["UpVotes", "DownVotes"]
 RESTART_PARAMS = km.KMeansParams(k=5, iterations=5, seed=42, max_attempts=RESTARTS)
@@ -243,6 +245,12 @@ def cluster_users_standardized(spark: SparkSession, root: str) -> DataFrame:
     return km.centres_frame(spark, res)
 
 
+def user_density_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of alike users of any shape, by standardized features, and the outliers that resemble nobody."""
+    users = standardized(users_current(spark, root, FLAGSHIP_FEATURES), FLAGSHIP_FEATURES)
+    return density.density_groups(users, FLAGSHIP_FEATURES, NEAR, LEAST_NEAR)
+
+
 ACTIVITY_FEATURES = ["questions", "answers", "comments", "badges", "votes_cast", "reputation"]
 
 
