@@ -30,7 +30,6 @@ SHORTEST, LONGEST = 2, 4
 FREQUENT = 20_000  # a gram is frequent if it has more than one in FREQUENT positions: at most that many of each length
 FIRST, LAST = "^", "$"
 LEAST_CHARS = LONGEST  # the least that leaves every word two grams apart
-TEXT_BLOCK_BYTES = 4_000_000
 
 _ASCII_LETTERS = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
 _LATIN_LEAD = 0xC3  # first byte of U+00C0 to U+00FF in UTF-8, and of nothing else
@@ -58,7 +57,7 @@ def count_words(docs: DataFrame, min_chars: int = 1, min_count: int = 1) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in map(letters_only, blocks(batch["text"], TEXT_BLOCK_BYTES)):
+            for block in map(letters_only, blocks(batch["text"])):
                 found = words(block, SPACES)
                 leads = np.concatenate([[0], np.cumsum(block.data == _LATIN_LEAD)])
                 long = found.end - found.start - (leads[found.end] - leads[found.start]) >= min_chars
