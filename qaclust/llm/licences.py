@@ -5,6 +5,8 @@ the bigrams they share reach a given part of the sum of their sizes.  That bound
 the least number of shared bigrams, so most notices are ruled out by counting, before any passage
 is compared.
 
+A notice that names a version only matches where that number stands in the same place, whatever the coefficient.
+
 Null and empty texts hold no notice.  A notice of a single word has no bigrams and never matches.
 Rows are judged one by one, so repeated rows give repeated results.
 """
@@ -27,6 +29,7 @@ LEAST_DICE = 0.8
 #: Notices by which works state their licence.
 NOTICES = {
     "Apache-2.0": (
+        "Apache License Version 2.0, January 2004",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     ),
@@ -34,29 +37,37 @@ NOTICES = {
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."),
-    "CC-BY-NC-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0."),
-    "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."),
-    "CC-BY-ND-4.0": ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "Licensed under CC BY-ND 4.0."),
-    "CC-BY-NC-SA-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "Licensed under CC BY-NC-SA 4.0."),
-    "CC-BY-NC-ND-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", "Licensed under CC BY-NC-ND 4.0."),
     "AGPL-3.0": (
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
         "This work is licensed under the GNU Affero General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ),
+    "LGPL-2.0": (
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ),
     "LGPL-2.1": (
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
         "This work is licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
     ),
     "LGPL-3.0": (
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
         "This work is licensed under the GNU Lesser General Public License, version 3.",
         "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ),
+    "GPL-1.0": (
+        "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 1, or (at your option) any later version.",
+    ),
     "GPL-2.0": (
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
         "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     ),
     "GPL-3.0": (
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ),
@@ -68,8 +79,23 @@ NOTICES = {
         "Released under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "CC0-1.0": ("CC0 1.0 Universal", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "MPL-2.0": ("Mozilla Public License Version 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+}
+
+#: The parts of Creative Commons licences, and what each version calls its reach.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+NOTICES |= {
+    f"CC-{code}-{version}": (f"This work is licensed under a Creative Commons {name} {version} {reach} License.", f"Licensed under CC {code} {version}.")
+    for code, name in CREATIVE_COMMONS.items() for version, reach in VERSIONS.items()
 }
+NOTICES = {licence: (*texts, f"SPDX-License-Identifier: {licence}") for licence, texts in NOTICES.items()}
 
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
@@ -84,6 +110,8 @@ _BSD_DISCLAIMER = "This software is provided by the copyright holders and contri
 #: Conditions of licences that begin alike.  Where one matches, it counts before any notice inside it.
 CONDITIONS = {"BSD-2-Clause": (_BSD_CONDITIONS + _BSD_DISCLAIMER,), "BSD-3-Clause": (_BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,)}
 
+DIGITS = np.frombuffer(b"0123456789", np.uint8)
+
 FOUND = "array<struct<licence:string,start:int,length:int,dice:double>>"
 _FOUND = pa.struct([("licence", pa.string()), ("start", pa.int32()), ("length", pa.int32()), ("dice", pa.float64())])
 
@@ -92,15 +120,17 @@ def _bigrams(keys: np.ndarray) -> np.ndarray:
     return keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[1:]
 
 
-def templates(notices: dict[str, tuple[str, ...]]) -> list[tuple[str, np.ndarray]]:
-    """Each notice's licence and sorted distinct bigrams, for notices that have some."""
+def templates(notices: dict[str, tuple[str, ...]]) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """Each notice's licence, its sorted distinct bigrams, and those with a number, for notices that have some."""
     flat = [(licence, text) for licence, texts in notices.items() for text in texts]
     out = []
     for block in blocks(pa.array([text for _, text in flat], pa.string())):
         own = words(block, PUNCTUATION, fold_case=True)
+        digit = np.isin(block.data[own.start], DIGITS)
         for i, (a, b) in enumerate(pairwise(own.bounds)):
             if b - a > 1:
-                out.append((flat[block.first_row + i][0], np.unique(_bigrams(own.key[a:b]))))
+                bigrams = _bigrams(own.key[a:b])
+                out.append((flat[block.first_row + i][0], np.unique(bigrams), np.unique(bigrams[digit[a + 1 : b]])))
     return out
 
 
@@ -138,8 +168,8 @@ def find_licences(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
 
     Where notices of several licences match the same words, the best match counts; of equal ones the first by name.
     """
-    known = [(rank, *t) for rank, texts in enumerate((conditions, notices)) for t in templates(texts)]
-    every = np.unique(np.concatenate([t for *_, t in known])) if known else np.zeros(0, np.uint64)
+    known = [(rank, licence, template, numbers if rank else numbers[:0]) for rank, texts in enumerate((conditions, notices)) for licence, template, numbers in templates(texts)]
+    every = np.unique(np.concatenate([template for _, _, template, _ in known])) if known else np.zeros(0, np.uint64)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maybe = np.zeros(1 << 16, bool)
@@ -158,7 +188,9 @@ def find_licences(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
                 at, row = at[inside], row[inside]
                 for r in np.unique(row).tolist():
                     a, b = np.searchsorted(row, [r, r + 1])
-                    hits = sorted(((rank, -dice, licence, start, length) for rank, licence, template in known for start, length, dice in best_passages(bigrams[at[a:b]], at[a:b] - own.bounds[r], template, least)))
+                    found_here, places = bigrams[at[a:b]], at[a:b] - own.bounds[r]
+                    hits = sorted((rank, -dice, licence, start, length) for rank, licence, template, numbers in known for start, length, dice in best_passages(found_here, places, template, least)
+                                  if np.isin(numbers, found_here[np.searchsorted(places, start) : np.searchsorted(places, start + length - 1)]).all())
                     kept: list[tuple] = []
                     for _, dice, licence, start, length in hits:
                         if all(start + length <= k[0] or start >= k[0] + k[2] for k in kept):

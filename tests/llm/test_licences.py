@@ -47,3 +47,20 @@ def test_similar_notices_are_told_apart(spark):
     got = {r.doc_id: [x.licence for x in r.licences] for r in find_licences(frame(spark, rows)).collect()}
     assert [got[i] for i in range(len(known))] == [[licence] for licence, _ in known]
     assert {"GPL-2.0", "AGPL-3.0", "LGPL-2.1", "CC-BY-NC-SA-4.0", "BSD-2-Clause", "ISC"} <= {licence for licence, _ in known}
+
+
+def test_versions_and_wordings_that_are_no_notices_themselves(spark):
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {}, or (at your option) any later version."
+    want = {  # headers as files have them, with small differences from the notices
+        "# " + gpl.format("Library General Public License", "2 of the License"): ["LGPL-2.0"],
+        "/* " + gpl.format("General Public License", "1") + " */": ["GPL-1.0"],
+        " * This file is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.": ["GPL-2.0"],
+        "This wiki is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 1.0 International License": [],
+        "// SPDX-License-Identifier: MPL-2.0\nint x;": ["MPL-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation": ["GPL-3.0"],
+        "This is free and unencumbered software, released into the public domain!": ["Unlicense"],
+        "This work is licensed under the GNU General Public License, version 4.": [],
+    }
+    got = {r.doc_id: [x.licence for x in r.licences] for r in find_licences(frame(spark, list(enumerate(want)) + [(99, text) for text in list(want)[:1]])).collect()}
+    assert [got[i] for i in range(len(want))] == list(want.values()) and got[99] == ["LGPL-2.0"]
