@@ -14,7 +14,7 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
            (90005, "Before. What is the tallest mountain of the invented land of Examplia? After.", "en", "web", 9), (90006, "my password=hunter2222 is here", "en", "web", 9)]
     docs = spark.createDataFrame(clean + odd, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    items = [("q1", "what is the tallest mountain of the invented land of examplia")]
+    items = [("q1", "what is the tallest mountain of the invented land of examplia"), ("q2", "word7"), ("q3", None)]
     spark.createDataFrame(items, "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     held, now = [], docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
