@@ -16,6 +16,7 @@ from qaclust.llm.rows import NUMBER, numbered
 from qaclust.llm.scratch import stored
 
 MASK = "[secret]"
+LEAST_ITEM_WORDS = 5  # shorter benchmark items are found in ordinary text
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -42,9 +43,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item; items of fewer than LEAST_ITEM_WORDS words condemn none."""
     own = set_apart(docs)
-    items = spark.read.parquet(f"{root}/benchmark.parquet")
+    words = F.regexp_extract_all("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0))
+    items = spark.read.parquet(f"{root}/benchmark.parquet").where(F.size(words) >= LEAST_ITEM_WORDS)
     return contamination.find_benchmark_text(own, items, carry=own.columns).filter("size(matches) = 0").select(own.columns).toDF(*docs.columns)
 
 
