@@ -134,6 +134,11 @@ def templates(notices: dict[str, tuple[str, ...]]) -> list[tuple[str, np.ndarray
     return out
 
 
+def _fewest(size: int, least: float) -> int:
+    """How many bigrams a passage must share at least with a template of a size."""
+    return ceil(least * size / (2 - least) - 1e-9)
+
+
 def best_passages(bigrams: np.ndarray, places: np.ndarray, template: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
     """First word, words and Dice of the passages of one text that match a template, best first, without overlap.
 
@@ -142,7 +147,7 @@ def best_passages(bigrams: np.ndarray, places: np.ndarray, template: np.ndarray,
     own = np.isin(bigrams, template)
     bigrams, places = bigrams[own], places[own]
     size = len(template)
-    fewest, longest = ceil(least * size / (2 - least) - 1e-9), int(size * (2 - least) / least + 1e-9)
+    fewest, longest = _fewest(size, least), int(size * (2 - least) / least + 1e-9)
     if len(places) < fewest:
         return
     near = np.flatnonzero(places[fewest - 1 :] - places[: len(places) - fewest + 1] < longest)
@@ -170,6 +175,10 @@ def find_licences(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
     """
     known = [(rank, licence, template, numbers if rank else numbers[:0]) for rank, texts in enumerate((conditions, notices)) for licence, template, numbers in templates(texts)]
     every = np.unique(np.concatenate([template for _, _, template, _ in known])) if known else np.zeros(0, np.uint64)
+    holds = np.array([np.isin(every, template) for _, _, template, _ in known]).reshape(len(known), len(every)).T
+    needs = np.array([np.isin(every, numbers) for *_, numbers in known]).reshape(len(known), len(every)).T
+    needed = needs.sum(axis=0)
+    fewest = np.array([_fewest(len(template), least) for _, _, template, _ in known])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maybe = np.zeros(1 << 16, bool)
@@ -189,7 +198,9 @@ def find_licences(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
                 for r in np.unique(row).tolist():
                     a, b = np.searchsorted(row, [r, r + 1])
                     found_here, places = bigrams[at[a:b]], at[a:b] - own.bounds[r]
-                    hits = sorted((rank, -dice, licence, start, length) for rank, licence, template, numbers in known for start, length, dice in best_passages(found_here, places, template, least)
+                    held = np.unique(np.searchsorted(every, found_here))
+                    likely = np.flatnonzero((holds[held].sum(axis=0) >= fewest) & (needs[held].sum(axis=0) == needed))
+                    hits = sorted((rank, -dice, licence, start, length) for rank, licence, template, numbers in map(known.__getitem__, likely) for start, length, dice in best_passages(found_here, places, template, least)
                                   if np.isin(numbers, found_here[np.searchsorted(places, start) : np.searchsorted(places, start + length - 1)]).all())
                     kept: list[tuple] = []
                     for _, dice, licence, start, length in hits:
