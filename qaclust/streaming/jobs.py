@@ -13,16 +13,21 @@ folder, so restarts never duplicate rows.
 * ``trending_stream``: votes lines are ingested and reduced to each vote's
   latest version in the same way; the weekly top posts of the weeks that a
   batch touches are ranked again.
+* ``visits_streams``: posts, comments and edits are ingested, and each user's
+  actions are grouped into visits by keyed state.
 
-Both keep a log of versions per batch.  What a batch adds to a count is taken
+Scoring and trending keep a log of versions per batch.  What a batch adds to a count is taken
 from its own versions and, for the same Ids only, the last ones before it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qaclust.functions.casts import epoch_millis
 from qaclust.functions.xml import is_envelope
 from qaclust.operators import ingest as ing
 from qaclust.operators import kmeans as km
@@ -30,9 +35,9 @@ from qaclust.operators import merge
 from qaclust.plans.clustering import FLAGSHIP_FEATURES
 from qaclust.plans.loading import REPORT_SCHEMA
 from qaclust.sources.lines import LINE_SCHEMA
-from qaclust.sources.specs import ALL_SPECS, USERS, VOTES, TableSpec
+from qaclust.sources.specs import ALL_SPECS, COMMENTS, POST_HISTORY, POSTS, USERS, VOTES, TableSpec
 from qaclust.sources.tables import read_if_written
-from qaclust.streaming import segments
+from qaclust.streaming import segments, visits
 
 
 def _dump_stream(spark: SparkSession, landing: str, dump: str, files_per_trigger: int = 1) -> DataFrame:
@@ -246,3 +251,26 @@ def trending_posts(spark: SparkSession, out: str) -> DataFrame:
     top = spark.read.parquet(f"{out}/top")
     last = top.groupBy("week").agg(F.max("batch").alias("batch"))
     return top.join(last, ["week", "batch"]).where("place IS NOT NULL").select("week", "place", "PostId", "score")
+
+
+# ------------------------------------------------------------- visits
+
+EDITS = (4, 5, 6)
+# What users do, by dump: the column with the user, and which rows count.
+VISIT_ACTIONS = {
+    POSTS: ("OwnerUserId", "true"),
+    COMMENTS: ("UserId", "true"),
+    POST_HISTORY: ("UserId", f"PostHistoryTypeId IN {EDITS}"),
+}
+
+
+def visits_streams(spark: SparkSession, landing: str, out: str, checkpoint: str):
+    """Start the streams that group users' posts, comments and edits into visits, and quarantine rejected lines."""
+    started, versions = [], []
+    for spec, (user, counts) in VISIT_ACTIONS.items():
+        parsed = ing.parse(_dump_stream(spark, landing, spec.dump), spec, keep_raw=["Id", "CreationDate"])
+        started.append(_quarantine_stream(parsed, spec, f"{out}/{spec.dump}", f"{checkpoint}/{spec.dump}"))
+        rows = merge.keyed_rows(parsed, [*spec.column_names, "_raw_CreationDate"])
+        versions.append(rows.selectExpr(f"'{spec.dump}' AS dump", "Id", "coalesce(delivery, '') AS delivery", "line_id",
+                                        f"CASE WHEN {counts} THEN {user} ELSE -1 END AS UserId", f"{epoch_millis('_raw_CreationDate')} AS at"))
+    return *started, visits.group_visits(reduce(DataFrame.unionByName, versions), out, checkpoint)
