@@ -10,11 +10,13 @@ preceding words and given the words' frequencies, then words in parallel over th
 averaged over the sweeps after the first ones.  An unseen word counts as just that: its probability is that of
 any word outside the vocabulary, so all words seen and this one event sum to one.
 
-A word's probability after another is its probability anywhere times a factor.  So a text's score is the sum of
-its words' scores, which meet it in buckets of words, and of the factors, which meet it in buckets of preceding words.
+A word's probability after another is its probability anywhere times a factor.  Each token stands before exactly one
+other, so a text is sent once, as pairs of words in buckets of the preceding word: there the pairs get their factors, and
+the preceding words the scores of their own.
 
-Words are known by 64-bit hashes.  Words that hold at least one part in FREQUENT_PARTS of all tokens (at
-most that many exist) are scored where the text is; all others meet their documents in buckets of words.
+Words are known by 64-bit hashes.  The pairs after a word that holds more than a small part of a bucket are dealt by
+both words, so that no bucket grows with one word.  At most SPLIT_PARTS such words exist for each bucket; what
+all buckets must know of them is small enough for every task.
 
 A null text counts as empty: it is the end token alone.  Rows with a missing or repeated doc_id count as
 documents of their own.
@@ -39,7 +41,7 @@ DISCOUNT, STRENGTH = 0.6, 10.0
 NEXT_DISCOUNT, NEXT_STRENGTH = 0.75, 1.0  # of the restaurants after each word
 SPELLING_DISCOUNTS, SPELLING_STRENGTHS = (0.3, 0.5, 0.6), (1.0, 1.0, 1.0)  # by context length
 SWEEPS, FIRST_KEPT = 6, 3
-FREQUENT_PARTS = 1 << 15
+SPLIT_PARTS = 4  # a word with this part of a bucket's share of all tokens is split
 GATHERED_WORDS = 1 << 22
 SPACE = 0x20  # stands before and after a word
 END = np.uint64(0)  # the end token's key; its spelling is the empty word
@@ -249,8 +251,26 @@ class Pairs:
         return np.divmod(self.code, max(1, len(self.words)))
 
 
-def _pairs_by_bucket(own: Words, rows: int, buckets: int) -> Iterator[tuple[int, Pairs, np.ndarray]]:
-    """The pairs of a block of texts by the bucket of the word before, each as often as it occurs, and their rows."""
+def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are in an ascending array, and where; 0 for the others."""
+    if not len(known):
+        return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    seen = known[at] == keys
+    return seen, np.where(seen, at, 0)
+
+
+def _values(known: np.ndarray, values: np.ndarray, keys: np.ndarray, other: np.ndarray | float) -> np.ndarray:
+    """The value of each key; for keys not known, the other value."""
+    seen, at = _find(known, keys)
+    return np.where(seen, np.append(values, 0)[at], other)
+
+
+def _pairs_by_bucket(own: Words, rows: int, split: np.ndarray, buckets: int) -> Iterator[tuple[int, Pairs, np.ndarray]]:
+    """The pairs of a block of texts by the bucket of the word before, each as often as it occurs, and their rows.
+
+    split: words whose pairs are dealt by both words.
+    """
     key = np.full(len(own.key) + rows, END)
     key[np.arange(len(own.key)) + own.row_of()] = own.key
     row = np.repeat(np.arange(rows), np.diff(own.bounds) + 1)
@@ -258,7 +278,10 @@ def _pairs_by_bucket(own: Words, rows: int, buckets: int) -> Iterator[tuple[int,
     before = np.append(0, word[:-1])  # the end token sorts first, and stands before each text
     order = np.argsort(before * len(keys) + word, kind="stable")
     before, word, row = before[order], word[order], row[order]
-    target = (keys % np.uint64(buckets)).astype(np.int64)[before]
+    target = (keys % np.uint64(buckets))[before]
+    spread = _find(split, keys)[0][before]
+    target[spread] = mix(mix(keys[before[spread]]) ^ keys[word[spread]]) % np.uint64(buckets)
+    target = target.astype(np.int64)
     order = np.argsort(target, kind="stable")
     cuts = np.searchsorted(target[order], np.arange(buckets + 1))
     for b in np.flatnonzero(np.diff(cuts)):
@@ -278,7 +301,7 @@ def _joined(parts: list[Pairs]) -> Pairs:
     return Pairs(before, seconds, np.concatenate(codes))
 
 
-def _gathered_pairs(texts: pa.Array, buckets: int) -> Iterator[tuple[int, Pairs, np.ndarray]]:
+def _gathered_pairs(texts: pa.Array, split: np.ndarray, buckets: int) -> Iterator[tuple[int, Pairs, np.ndarray]]:
     """Like _pairs_by_bucket, for many blocks together, so that each word's key is sent seldom."""
     parts: dict[int, list[tuple[Pairs, np.ndarray]]] = {}
     size = 0
@@ -291,7 +314,7 @@ def _gathered_pairs(texts: pa.Array, buckets: int) -> Iterator[tuple[int, Pairs,
 
     for block in blocks(texts):
         own = words(block, fold_case=True)
-        for b, pairs, row in _pairs_by_bucket(own, block.rows, buckets):
+        for b, pairs, row in _pairs_by_bucket(own, block.rows, split, buckets):
             parts.setdefault(b, []).append((pairs, row + block.first_row))
         size += len(own.key)
         if size > GATHERED_WORDS:
@@ -319,12 +342,12 @@ _SEATS, _SEATS_SQL = _binary("keys", "counts", "letters", "sizes", "seats")
 _WORDS, _WORDS_SQL = _binary("keys", "counts", "chance")
 
 
-def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
+def count_pairs(docs: DataFrame, split: np.ndarray, buckets: int) -> DataFrame:
     """How often each word follows each other one, one packed row for each bucket of preceding words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b, pairs, _ in _gathered_pairs(batch["text"], buckets):
+            for b, pairs, _ in _gathered_pairs(batch["text"], split, buckets):
                 pairs.code, times = np.unique(pairs.code, return_counts=True)
                 yield from _table([(b, *pairs.packed(), _packed(times.astype("<i8")))], _PAIRS).to_batches()
 
@@ -368,40 +391,86 @@ def _by_word(told: pa.Table) -> np.ndarray:
     return value[np.argsort(keys)]
 
 
-def _seat_pairs(told: DataFrame, pairs: DataFrame, tokens: int, seed: int) -> DataFrame:
-    """Draw the tables of the restaurants after each word; told: how often each word occurs."""
+def _seat_pairs(told: DataFrame, pairs: DataFrame, split: np.ndarray, buckets: int, tokens: int, seed: int) -> DataFrame:
+    """Draw the tables of the restaurants after each word; told: how often each word occurs.
+
+    After a split word, each bucket holds the tables of an equal part of all words, which tell the number of all others.
+    """
 
     def seat(told: pa.Table, pairs: pa.Table) -> pa.Table:
         bucket, *packed, times = (pairs[n][0].as_py() for n in _PAIRS.names)
         own, customers, chance = Pairs.unpacked(*packed), _unpacked(times, "<i8"), _by_word(told) / tokens
         first, second = own.places()
+        parts = np.where(_find(split, own.before)[0], buckets, 1)[first]
         rng, drawn, kept = np.random.default_rng((seed, SWEEPS, bucket)), np.ones(len(first)), np.zeros(len(first))
         for sweep in range(SWEEPS):
-            inside = np.bincount(first, drawn)
-            drawn = tables(customers, (NEXT_STRENGTH + NEXT_DISCOUNT * inside[first]) * chance[second], NEXT_DISCOUNT, rng)
+            inside = drawn + (np.bincount(first, drawn)[first] - drawn) * parts
+            drawn = tables(customers, (NEXT_STRENGTH + NEXT_DISCOUNT * inside) * chance[second], NEXT_DISCOUNT, rng)
             kept += drawn if sweep >= FIRST_KEPT else 0
         return _table([(bucket, *packed, times, _packed(drawn.astype("<i8")), _packed((kept / (SWEEPS - FIRST_KEPT)).astype("<f4")))], _SEATED)
 
     return told.groupBy("home").cogroup(pairs.groupBy("bucket")).applyInArrow(seat, _SEATED_SQL)
 
 
-def next_factors(first: np.ndarray, customers: np.ndarray, drawn: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def next_factors(first: np.ndarray, customers: np.ndarray, drawn: np.ndarray, chance: np.ndarray,
+                 elsewhere: tuple[np.ndarray | int, np.ndarray | int] = (0, 0)) -> tuple[np.ndarray, np.ndarray]:
     """By what a word's probability changes after another: for each pair seen, and for all other words after each word.
 
-    first: the place of each pair's preceding word; drawn: its tables; chance: the second word's probability anywhere.
+    first: the place of each pair's preceding word; drawn: its tables; chance: the second word's probability anywhere;
+    elsewhere: customers and tables after each preceding word that are not among these pairs.
     """
-    total = NEXT_STRENGTH + np.bincount(first, customers)
-    others = (NEXT_STRENGTH + NEXT_DISCOUNT * np.bincount(first, drawn)) / total
+    total = NEXT_STRENGTH + np.bincount(first, customers) + elsewhere[0]
+    others = (NEXT_STRENGTH + NEXT_DISCOUNT * (np.bincount(first, drawn) + elsewhere[1])) / total
     return others[first] + np.maximum(customers - NEXT_DISCOUNT * drawn, 0) / total[first] / chance, others
 
 
-def _factors(told: DataFrame, seated: DataFrame) -> DataFrame:
+@dataclass
+class Split:
+    """What all buckets know of the words whose pairs are dealt by both words.
+
+    counts: how often each occurs, and so is followed; tables: in the restaurant after it; chance: log10 of its own.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    tables: np.ndarray
+    chance: np.ndarray
+
+    def others(self) -> np.ndarray:
+        """log10 of the factor of words never seen after each."""
+        return np.log10((NEXT_STRENGTH + NEXT_DISCOUNT * self.tables) / (NEXT_STRENGTH + self.counts))
+
+
+def _collected(rows: DataFrame, *kinds: type) -> list[np.ndarray]:
+    """The columns of a few rows, the first of them keys, in the keys' order."""
+    found = sorted((r[0] % (1 << 64), *r[1:]) for r in rows.collect())
+    return [np.array([r[i] for r in found], kind) for i, kind in enumerate((np.uint64, *kinds))]
+
+
+def _tables_after(split: np.ndarray):
+    """The tables after each split word in a bucket."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *packed, mean in zip(*(batch[n].to_pylist() for n in ("before", "words", "code", "mean")), strict=True):
+                own = Pairs.unpacked(*packed)
+                inside = np.bincount(own.places()[0], _unpacked(mean, "<f4"), len(own.before))
+                seen = _find(split, own.before)[0]
+                yield pa.RecordBatch.from_arrays([pa.array(own.before[seen].view(np.int64)), pa.array(inside[seen])], names=["key", "tables"])
+
+    return add
+
+
+def _factors(told: DataFrame, seated: DataFrame, split: Split) -> DataFrame:
     """log10 of the factors; told: log10 probability of each word."""
 
     def divide(told: pa.Table, seated: pa.Table) -> pa.Table:
         bucket, *packed, times, mean = (seated[n][0].as_py() for n in ("bucket", "before", "words", "code", "times", "mean"))
-        first, second = Pairs.unpacked(*packed).places()
-        pair, others = next_factors(first, _unpacked(times, "<i8"), _unpacked(mean, "<f4").astype(np.float64), 10 ** _by_word(told)[second])
+        own, customers, drawn = Pairs.unpacked(*packed), _unpacked(times, "<i8"), _unpacked(mean, "<f4").astype(np.float64)
+        first, second = own.places()
+        here = np.bincount(first, customers), np.bincount(first, drawn)
+        elsewhere = tuple(_values(split.keys, whole, own.before, part) - part for whole, part in zip((split.counts, split.tables), here, strict=True))
+        pair, others = next_factors(first, customers, drawn, 10 ** _by_word(told)[second], elsewhere)
         return _table([(bucket, *packed, _packed(np.log10(pair).astype("<f4")), _packed(np.log10(others).astype("<f4")))], _FACTORS)
 
     return told.groupBy("home").cogroup(seated.groupBy("bucket")).applyInArrow(divide, _FACTORS_SQL)
@@ -434,8 +503,12 @@ class LanguageModel:
         counted = kept(count_words(docs, self.buckets))
         totals = counted.mapInArrow(_totals("counts"), "tokens long, types long").agg(F.sum("tokens"), F.sum("types")).first()
         self.tokens, self.types = totals[0] or 0, totals[1] or 0
-        pairs = kept(count_pairs(docs, self.buckets))
-        seated = kept(_seat_pairs(_told(_asked(pairs, self.buckets, "times"), counted, "counts", "<i8"), pairs, self.tokens, seed))
+        least = self.tokens / self.buckets / SPLIT_PARTS
+        split, counts = _collected(counted.mapInArrow(_frequent(least, "counts", "<i8"), "key long, value long"), np.int64)
+        with stored_for_now(count_pairs(docs, split, self.buckets)) as pairs:
+            told = _told(_asked(pairs, self.buckets, "times"), counted, "counts", "<i8")
+            seated = kept(_seat_pairs(told, pairs, split, self.buckets, self.tokens, seed))
+        _, after = _collected(seated.mapInArrow(_tables_after(split), "key long, tables double").groupBy("key").agg(F.sum("tables")), np.float64)
         asked = kept(_asked(seated, self.buckets, "drawn"))
         vocabulary = kept(_with_seats(asked, counted))
         customers = vocabulary.mapInArrow(_totals("seats"), "tokens long, types long").agg(F.sum("tokens")).first()[0] or 0
@@ -452,11 +525,9 @@ class LanguageModel:
         scorer = Scorer(customers, float(np.mean([s.tables for s in samples])), unseen)
         self.unseen = float(scorer.model(np.zeros(1, np.int64), np.zeros(1), rng)[0])
         self.vocabulary = stored(vocabulary.mapInArrow(_chances(scorer, spelling, seed), _WORDS_SQL))
-        self.factors = stored(_factors(_told(asked, self.vocabulary, "chance", "<f8"), seated))
-        # small enough for every task
-        rows = self.vocabulary.mapInArrow(_frequent(self.tokens / FREQUENT_PARTS), "key long, count long, chance double").collect()
-        rows = sorted((r["key"] % (1 << 64), r["count"], r["chance"]) for r in rows)
-        self.frequent = tuple(np.array([r[i] for r in rows], kind) for i, kind in enumerate((np.uint64, np.int64, np.float64)))
+        _, chance = _collected(self.vocabulary.mapInArrow(_frequent(least, "chance", "<f8"), "key long, value double"), np.float64)
+        self.split = Split(split, counts, after, chance)
+        self.factors = stored(_factors(_told(asked, self.vocabulary, "chance", "<f8"), seated, self.split))
 
     def _sweep(self, vocabulary: DataFrame, state: Sample, sweep: int, rng: np.random.Generator) -> Sample:
         shared = vocabulary.sparkSession.sparkContext.broadcast(state)
@@ -515,13 +586,14 @@ def _spelled_mass(spelling: Spelling):
     return add
 
 
-def _frequent(least: float):
+def _frequent(least: float, column: str, kind: str):
+    """A column of the vocabulary for words that occur at least so often."""
+
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, counts, chance in zip(*(batch[n].to_pylist() for n in ("keys", "counts", "chance")), strict=True):
-                keys, counts, chance = _unpacked(keys, "<u8"), _unpacked(counts, "<i8"), _unpacked(chance, "<f8")
-                own = counts >= least
-                yield pa.RecordBatch.from_arrays([pa.array(keys[own].view(np.int64)), pa.array(counts[own]), pa.array(chance[own])], names=["key", "count", "chance"])
+            for keys, counts, value in zip(*(batch[n].to_pylist() for n in ("keys", "counts", column)), strict=True):
+                own = _unpacked(counts, "<i8") >= least
+                yield pa.RecordBatch.from_arrays([pa.array(_unpacked(keys, "<u8")[own].view(np.int64)), pa.array(_unpacked(value, kind)[own])], names=["key", "value"])
 
     return pick
 
@@ -553,7 +625,6 @@ class Estimate:
         return np.log10((counts + 1) / (self.tokens + self.types + 1))
 
 
-_TEXTS = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("keys", "docs", "word", "times", "model"))])
 _FOLLOWED, _FOLLOWED_SQL = _binary("before", "words", "code", "docs", "row")
 _KINDS = {"doc_id": "<i8", "tokens": "<i8", "known": "<i8", "base": "<f8", "model": "<f8"}
 _SUMS_SQL = "doc_id long, tokens long, known long, base double, model double"
@@ -561,26 +632,12 @@ _PARTS = pa.schema([("home", pa.int32()), *((n, pa.binary()) for n in _KINDS)])
 _PARTS_SQL = "home int, doc_id binary, tokens binary, known binary, base binary, model binary"
 
 
-def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys are in an ascending array, and where; 0 for the others."""
-    if not len(known):
-        return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    seen = known[at] == keys
-    return seen, np.where(seen, at, 0)
-
-
 def _add_up(docs: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """The distinct documents, and the sums of the columns by document."""
     own, inverse = np.unique(docs, return_inverse=True)
     return [own, *(np.bincount(inverse, c, len(own)).astype(c.dtype) for c in columns)]
 
 
-def _sums(docs: np.ndarray, times: np.ndarray, counts: np.ndarray, base: np.ndarray, model: np.ndarray) -> list[np.ndarray]:
-    """Add up the scores of (document, word) pairs by document."""
-    return _add_up(docs, times, times * (counts > 0), times * base, times * model)
-
-
 def _part(home: int, columns: list[np.ndarray]) -> tuple:
     return home, *(_packed(c.astype(kind)) for c, kind in zip(columns, _KINDS.values(), strict=True))
 
@@ -604,86 +661,46 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    spark = docs.sparkSession
     buckets = model.buckets
     homes = max(1, buckets // 4)  # where the parts of a document's score meet
     estimate = Estimate(model.tokens, model.types, model.unseen)
-    shared = spark.sparkContext.broadcast(model.frequent)
+    split = model.split
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score frequent words here; send the others to their buckets, each word once with its documents."""
-        often_keys, often_counts, often_chance = shared.value
-        for batch in batches:
-            ids, rows = batch["doc_id"].to_numpy(), []
-            for block in blocks(batch["text"]):
-                own = words(block, fold_case=True)
-                row = np.concatenate([own.row_of(), np.arange(block.rows)]) + block.first_row
-                keys, inverse = np.unique(np.append(own.key, np.full(block.rows, END)), return_inverse=True)
-                pair, times = np.unique(inverse * batch.num_rows + row, return_counts=True)
-                word, row = np.divmod(pair, batch.num_rows)
-                often, at = _find(often_keys, keys)
-                counts, value = np.zeros(len(keys), np.int64), np.zeros(len(keys))
-                counts[often], value[often] = often_counts[at[often]], often_chance[at[often]]
-                own_pairs = often[word]
-                here, w = row[own_pairs], word[own_pairs]
-                sums = _sums(ids[here], times[own_pairs], counts[w], estimate.base(counts[w]), value[w])
-                for home, at in _by_bucket(mix(sums[0].view(np.uint64)), homes):
-                    rows.append((buckets + home, *_part(home, [c[at] for c in sums])[1:]))
-                pairs, cuts = np.flatnonzero(~own_pairs), np.searchsorted(word, np.arange(len(keys) + 1))
-                rare = np.flatnonzero(~often)
-                for b, some in _by_bucket(keys[rare], buckets):
-                    some = rare[some]
-                    size = np.diff(cuts)[some]
-                    pairs = np.repeat(cuts[some] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-                    rows.append((b, _packed(keys[some]), _packed(ids[row[pairs]]), _packed(size.astype("<i4")), _packed(times[pairs].astype("<i4")), None))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _TEXTS, strict=True)], schema=_TEXTS)
-
-    def meet(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        if not texts.num_rows:
-            return _PARTS.empty_table()
-        if (bucket := texts["bucket"][0].as_py()) >= buckets:  # scored already
-            return pa.table([pa.array([bucket - buckets] * texts.num_rows, pa.int32()), *texts.columns[1:]], schema=_PARTS)
-        keys, docs, size, times = (np.concatenate([_unpacked(x, kind) for x in texts[n].to_pylist()]) for n, kind in (("keys", "<u8"), ("docs", "<i8"), ("word", "<i4"), ("times", "<i4")))
-        own, inverse = np.unique(keys, return_inverse=True)
-        counts, value = np.zeros(len(own), np.int64), np.full(len(own), estimate.unseen)
-        if vocabulary.num_rows:
-            known, count, chance = (_unpacked(vocabulary[n][0].as_py(), kind) for n, kind in (("keys", "<u8"), ("counts", "<i8"), ("chance", "<f8")))
-            seen, at = _find(known, own)
-            counts[seen], value[seen] = count[at[seen]], chance[at[seen]]
-        base = estimate.base(counts)
-        word = np.repeat(inverse, size)
-        sums = _sums(docs, times, counts[word], base[word], value[word])
-        return _parts([_part(home, [c[at] for c in sums]) for home, at in _by_bucket(mix(sums[0].view(np.uint64)), homes)])
-
-    def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            for b, pairs, row in _gathered_pairs(batch["text"], buckets):
+            for b, pairs, row in _gathered_pairs(batch["text"], split.keys, buckets):
                 yield from _table([(b, *pairs.packed(), _packed(ids), _packed(row.astype("<i4")))], _FOLLOWED).to_batches()
 
-    def meet_pairs(texts: pa.Table, factors: pa.Table) -> pa.Table:
-        if not texts.num_rows or not factors.num_rows:
+    def meet(texts: pa.Table, learned: pa.Table) -> pa.Table:
+        """Score pairs and their preceding words; learned: up to a row of factors and a row of words."""
+        if not texts.num_rows:
             return _PARTS.empty_table()
-        *packed, factor, others = (factors[n][0].as_py() for n in _FACTORS.names[1:])
-        known, factor, others = Pairs.unpacked(*packed), _unpacked(factor, "<f4"), _unpacked(others, "<f4")
-        docs, sums = [], []
+        none = np.zeros(0, np.uint64)
+        known, factor, others, keys, counts, chance = Pairs(none, none, np.zeros(0, np.int64)), none, none, none, none, none
+        for row in learned.to_pylist():
+            if row["code"] is not None:
+                known = Pairs.unpacked(row["before"], row["words"], row["code"])
+                factor, others = _unpacked(row["factors"], "<f4"), _unpacked(row["others"], "<f4")
+            else:
+                keys, counts, chance = (_unpacked(row[n], kind) for n, kind in (("keys", "<u8"), ("counts", "<i8"), ("chance", "<f8")))
+        scored = []
         for *packed, ids, row in zip(*(texts[n].to_pylist() for n in _FOLLOWED.names[1:]), strict=True):
-            own, ids = Pairs.unpacked(*packed), _unpacked(ids, "<i8")
+            own, ids, row = Pairs.unpacked(*packed), _unpacked(ids, "<i8"), _unpacked(row, "<i4")
+            count = _values(split.keys, split.counts, own.before, _values(keys, counts, own.before, 0))
+            value = _values(split.keys, split.chance, own.before, _values(keys, chance, own.before, estimate.unseen))
+            other = _values(split.keys, split.others(), own.before, _values(known.before, others, own.before, 0))
             (seen_first, first), (seen_second, second) = _find(known.before, own.before), _find(known.words, own.words)
             a, b = own.places()
             seen, at = _find(known.code, first[a] * len(known.words) + second[b])
-            value = np.where(seen & seen_second[b], factor[at], others[first[a]])
-            docs.append(ids)
-            sums.append(np.bincount(_unpacked(row, "<i4"), np.where(seen_first[a], value, 0), len(ids)))
-        ids, total = _add_up(np.concatenate(docs), np.concatenate(sums))
-        none = np.zeros(len(ids))
-        return _parts([_part(home, [c[at] for c in (ids, none, none, none, total)]) for home, at in _by_bucket(mix(ids.view(np.uint64)), homes)])
-
-    texts = docs.mapInArrow(send, "bucket int, keys binary, docs binary, word binary, times binary, model binary")
-    met = texts.groupBy("bucket").cogroup(model.vocabulary.groupBy("bucket")).applyInArrow(meet, _PARTS_SQL)
-    followed = docs.mapInArrow(send_pairs, _FOLLOWED_SQL)
-    met = met.unionAll(followed.groupBy("bucket").cogroup(model.factors.groupBy("bucket")).applyInArrow(meet_pairs, _PARTS_SQL))
+            follows = np.where(seen & seen_first[a] & seen_second[b], np.append(factor, 0)[at], other[a])
+            sums = [np.bincount(row, x, len(ids)) for x in (np.ones(len(a)), count[a] > 0, estimate.base(count)[a], value[a] + follows)]
+            scored.append([c[sums[0] > 0] for c in (ids, *sums)])
+        sums = _add_up(*(np.concatenate(c) for c in zip(*scored, strict=True)))
+        return _parts([_part(home, [c[at] for c in sums]) for home, at in _by_bucket(mix(sums[0].view(np.uint64)), homes)])
+
+    learned = model.factors.unionByName(model.vocabulary, allowMissingColumns=True)
+    met = docs.mapInArrow(send, _FOLLOWED_SQL).groupBy("bucket").cogroup(learned.groupBy("bucket")).applyInArrow(meet, _PARTS_SQL)
     totals = met.groupBy("home").applyInArrow(_total, _SUMS_SQL)
     return totals.select("doc_id", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.col("base").alias("base_score"), F.col("model").alias("score"))
 
