@@ -43,6 +43,21 @@ def test_word_order_counts(spark):
     assert math.isclose(got[1].base_score, got[2].base_score) and got[1].score > got[2].score + 3
 
 
+def test_scores_do_not_depend_on_how_pairs_are_dealt(spark, monkeypatch):
+    docs = spark.createDataFrame(texts(4, n=200), "doc_id long, text string")
+    found, split = [], []
+    for parts in (1e-9, 30, 1e9):
+        monkeypatch.setattr(scoring, "SPLIT_PARTS", parts)
+        model = scoring.LanguageModel(docs)
+        found.append({r.doc_id: r for r in scoring.score(docs, model).collect()})
+        split.append(len(model.split.keys))
+    assert split[0] == 0 < split[1] < split[2] == model.types
+    for doc, whole in found[0].items():
+        for other in found[1:]:
+            assert other[doc][1:3] == whole[1:3] and math.isclose(other[doc].base_score, whole.base_score)
+            assert math.isclose(other[doc].score, whole.score, rel_tol=0.03, abs_tol=0.5)
+
+
 def test_probabilities_after_a_word_sum_to_one():
     chance = np.array([0.5, 0.3, 0.2])
     first, second = np.array([0, 0, 1]), np.array([0, 2, 1])
