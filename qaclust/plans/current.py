@@ -5,14 +5,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from qaclust.operators import ingest as ing
 from qaclust.operators import merge
 from qaclust.operators.kmeans import run_id
 from qaclust.plans.ingestion import lines_of
-from qaclust.sources.lines import delivery_of
+from qaclust.sources.lines import delivery_of, read_table
 from qaclust.sources.specs import ALL_SPECS, SPECS_BY_NAME, TableSpec
 from qaclust.sources.tables import VersionedTable, work_dir
 
@@ -20,16 +20,12 @@ BASE_DELIVERY = "2024-03-31"
 BASE_DELIVERY_DAY = 19813          # 2024-03-31 as epoch days
 
 
-def keyed(spark: SparkSession, root: str, spec: TableSpec, columns: list[str] | None = None,
-          delivery: str | None = None) -> DataFrame:
+def keyed(spark: SparkSession, root: str, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
     """Accepted rows with a strictly written Id, plus their delivery.
 
-    ``columns`` limits what is decoded (Id comes always), ``delivery`` the lines read.
+    ``columns`` limits what is decoded (Id comes always).
     """
-    lines = lines_of(spark, root, spec)
-    if delivery is not None:
-        lines = lines.where(_delivery() == delivery)
-    return keyed_lines(lines, spec, columns)
+    return keyed_lines(lines_of(spark, root, spec), spec, columns)
 
 
 def keyed_lines(lines: DataFrame, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
@@ -63,29 +59,50 @@ def posts_current(spark: SparkSession, root: str, columns: list[str] | None = No
     return current_table(spark, root, SPECS_BY_NAME["posts"], columns)
 
 
+def deliveries(spark: SparkSession, root: str, spec: TableSpec) -> list[Row]:
+    """The dump's deliveries, oldest first: ``delivery``, ``first`` and ``last`` dump file, and a ``mark`` of the data.
+
+    The mark changes with the names and line counts of the dump files and with the names, sizes and times of the
+    stored files that hold them.  Only the column ``file`` is read.
+    """
+    stored = F.col("_metadata")
+    mark = F.xxhash64("file", stored["file_path"], stored["file_size"], stored["file_modification_time"].cast("double"))
+    found = read_table(spark, root, spec.dump).groupBy(_delivery().alias("delivery")).agg(
+        F.min("file").alias("first"), F.max("file").alias("last"),
+        F.concat_ws(":", F.count(F.lit(1)), F.sum(mark.cast("decimal(20,0)"))).alias("mark"))
+    return found.orderBy("delivery").collect()
+
+
+def lines_of_deliveries(lines: DataFrame, wanted: list[Row]) -> DataFrame:
+    """The lines of some deliveries; the range of their dump files lets the scan skip the others' data."""
+    own = lines.where(_delivery().isin([d["delivery"] for d in wanted]))
+    if any(d["delivery"] == "" for d in wanted):      # may hold lines without a file
+        return own
+    return own.where(F.col("file").between(min(d["first"] for d in wanted), max(d["last"] for d in wanted)))
+
+
 def stored_current(spark: SparkSession, root: str, spec: TableSpec, last: str | None = None) -> DataFrame:
     """A dump's stored current table after its deliveries up to ``last`` (all by default).
 
-    Deliveries are merged one by one, oldest first, each into the table stored
-    after the one before.  A stored table is used again as long as the
-    lines of its deliveries are the same (by count and hash), so only new
-    deliveries are parsed; changed ones are merged anew.
+    The oldest delivery is stored first; all later ones that the stored table lacks are then merged into it in one
+    step.  A stored table is used again as long as the data of its deliveries keep their marks, so only new
+    deliveries are read; after a change the table is built anew.
     """
-    lines = lines_of(spark, root, spec).select(_delivery().alias("delivery"), F.xxhash64("line_id", "line").cast("decimal(20,0)").alias("hash"))
-    found = lines.groupBy("delivery").agg(F.count(F.lit(1)).alias("n"), F.sum("hash").alias("hash")).orderBy("delivery").collect()
-    steps = [(r["delivery"], f"{r['delivery']}:{r['n']}:{r['hash']}") for r in found if last is None or r["delivery"] <= last]
+    steps = [d for d in deliveries(spark, root, spec) if last is None or d["delivery"] <= last]
     if not steps:
         return current_table(spark, root, spec).limit(0)
-    contents = [",".join(s for _, s in steps[:n + 1]) for n in range(len(steps))]
+    contents = [",".join(f"{d['delivery']}:{d['mark']}" for d in steps[:n + 1]) for n in range(len(steps))]
     table = VersionedTable(spark, f"{work_dir(spark)}/current/{run_id(root)}/{spec.name}")
     versions = table.versions()
     done = max((n + 1 for n, c in enumerate(contents) if c in versions), default=0)
     version = versions[contents[done - 1]] if done else None
-    for n in range(done, len(steps)):
-        rows = keyed(spark, root, spec, delivery=steps[n][0])
+    while done < len(steps):
+        upto = len(steps) if done else 1
+        rows = keyed_lines(lines_of_deliveries(lines_of(spark, root, spec), steps[done:upto]), spec)
         if version is not None:
             rows = rows.unionByName(table.read(version))
-        version = table.write(merge.latest_per_key(rows, spec.column_names), content=contents[n])
+        version = table.write(merge.latest_per_key(rows, spec.column_names), content=contents[upto - 1])
+        done = upto
     return table.read(version)
 
 

@@ -12,6 +12,10 @@ overwrite - only the batch's file partitions are replaced - and then appends
 its files to ``_progress``.  A run stopped anywhere is restarted with the
 same arguments: committed files are skipped, and a file whose output was
 partly written is simply overwritten, so nothing is lost or loaded twice.
+
+Typed rows are written by the tasks that parse them, without a shuffle, so a
+dump of one huge file has as many writers as readers.  The few rejected lines
+are gathered into files of good size first.
 """
 
 from __future__ import annotations
@@ -27,7 +31,6 @@ from qaclust.sources.lines import read_dump_lines
 from qaclust.sources.specs import ALL_SPECS, TableSpec
 from qaclust.sources.tables import VersionedTable, read_if_written, work_dir
 
-WRITERS_PER_FILE = 4    # output files of a dump file, at most
 REPORT_SCHEMA = "table_name string, lines bigint, envelope_lines bigint, rows_loaded bigint, rows_rejected bigint"
 
 
@@ -43,13 +46,12 @@ def _write_batch(spark: SparkSession, lines: DataFrame, spec: TableSpec, files:
     try:
         typed = parsed.where(F.col("reason").isNull()).select(
             "line_id", *spec.column_names, F.col("file").alias("source_file"))
-        by_file = F.col("source_file"), F.pmod("line_id", F.lit(WRITERS_PER_FILE))
-        (typed.repartition(*by_file).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(f"{out}/{spec.name}"))
         bad = parsed.where(F.col("reason").isNotNull()).select(
             F.lit(spec.dump).alias("table_name"), "line_id", "reason", "value",
             F.col("file").alias("source_file"))
-        (bad.repartition(*by_file).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (bad.hint("rebalance", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("table_name", "source_file").parquet(f"{out}/quarantine"))
     finally:
         parsed.unpersist()

@@ -4,9 +4,11 @@ import brute
 import pytest
 
 from qaclust.operators import ingest as ing
+from qaclust.operators.kmeans import run_id
 from qaclust.plans import current, ingestion
 from qaclust.sources.lines import read_dump_lines
 from qaclust.sources.specs import ALL_SPECS, POSTS_TITLES
+from qaclust.sources.tables import VersionedTable, work_dir
 
 
 def _raw(spark, root, dump):
@@ -122,12 +124,40 @@ def test_gate_reports_every_delivery(spark, sf0001):
 
 
 def test_new_deliveries_are_merged_into_the_stored_table(spark, sf0001, tmp_path, monkeypatch):
+    """Three later deliveries (the third made up for the test) are merged in one step, and only they are parsed."""
     users = next(s for s in ALL_SPECS if s.name == "users")
     lines, root = spark.read.parquet(f"{sf0001}/users_dump.parquet"), str(tmp_path)
-    lines.where(f"file LIKE '%{current.BASE_DELIVERY}%'").write.parquet(f"{root}/users_dump.parquet")
-    assert {r["Id"]: tuple(r) for r in current.current_users(spark, root).collect()} == _current_brute(spark, root, users)
-    lines.where(f"file NOT LIKE '%{current.BASE_DELIVERY}%'").write.mode("append").parquet(f"{root}/users_dump.parquet")
-    parsed, keyed = [], current.keyed
-    monkeypatch.setattr(current, "keyed", lambda *a, delivery=None, **k: parsed.append(delivery) or keyed(*a, delivery=delivery, **k))
+    path = f"{root}/users_dump.parquet"
+    parsed, keyed_lines = [], current.keyed_lines
+
+    def watched(lines, *rest):
+        parsed.append({r[0].split("/")[-2] for r in lines.select("file").distinct().collect()})
+        return keyed_lines(lines, *rest)
+
+    monkeypatch.setattr(current, "keyed_lines", watched)
+    stored = lambda: {r["Id"]: tuple(r) for r in current.current_users(spark, root).collect()}
+    base = lines.where(f"file LIKE '%{current.BASE_DELIVERY}%'")
+    base.write.parquet(path)
+    assert stored() == _current_brute(spark, root, users)
+    later = lines.where(f"file NOT LIKE '%{current.BASE_DELIVERY}%'")
+    later.write.mode("append").parquet(path)
+    for n, day in enumerate(("2024-09-30", "2024-12-31"), start=1):
+        again = base.where(f"line_id % {n + 2} = 0").selectExpr(
+            f"line_id + {n} * 100000000 AS line_id", f"replace(file, '{current.BASE_DELIVERY}', '{day}') AS file",
+            f"replace(line, 'Reputation=\"', 'Reputation=\"{n}') AS line")
+        again.write.mode("append").parquet(path)
+    want = _current_brute(spark, root, users)
+    assert stored() == want == stored()
+    assert [len(p) for p in parsed] == [1, 3] and parsed[0] == {current.BASE_DELIVERY} and parsed[0].isdisjoint(parsed[1])
+    assert {r[-1] for r in want.values()} == parsed[0] | parsed[1]
+
+
+def test_a_first_load_of_many_deliveries_writes_two_versions(spark, sf0001, tmp_path):
+    lines, root = spark.read.parquet(f"{sf0001}/users_dump.parquet"), str(tmp_path)
+    days = [f"2024-0{n}-01" for n in range(1, 7)]      # made up for the test
+    dealt = lines.selectExpr("line_id", f"concat('users/', element_at(array({str(days)[1:-1]}), cast(line_id % 6 + 1 AS int)), '/Users-00000.xml') AS file", "line")
+    dealt.write.parquet(f"{root}/users_dump.parquet")
+    users = next(s for s in ALL_SPECS if s.name == "users")
     assert {r["Id"]: tuple(r) for r in current.current_users(spark, root).collect()} == _current_brute(spark, root, users)
-    assert len(parsed) == 1 and parsed[0] > current.BASE_DELIVERY
+    table = VersionedTable(spark, f"{work_dir(spark)}/current/{run_id(root)}/users")
+    assert [c.count(",") for c in table.versions()] == [0, 5]

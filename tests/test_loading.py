@@ -1,6 +1,7 @@
 """Stored ingestion: a stopped and restarted load equals one clean load."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from qaclust.plans import loading
 from qaclust.sources.specs import ALL_SPECS
@@ -43,3 +44,15 @@ def test_full_load_rerun_replaces(spark, sf0001, tmp_path):
     assert first == second
     for name, lines, envelope, loaded, rejected in first:
         assert lines == envelope + loaded + rejected
+
+
+def test_one_large_file_has_as_many_writers_as_readers(spark, sf0001, tmp_path):
+    root, out = str(tmp_path / "dumps"), str(tmp_path / "out")
+    for spec in ALL_SPECS:
+        lines = spark.read.parquet(f"{sf0001}/{spec.dump}.parquet").withColumn("file", F.lit(f"{spec.name}/2024-03-31/All-00000.xml"))
+        lines.repartition(12).write.parquet(f"{root}/{spec.dump}.parquet")
+    report = {r[0]: tuple(r)[1:] for r in loading.load_dumps(spark, root, out).collect()}
+    assert report == {r[0]: tuple(r)[1:] for r in loading.load_dumps(spark, sf0001, str(tmp_path / "other")).collect()}
+    readers = spark.read.parquet(f"{root}/votes_dump.parquet").rdd.getNumPartitions()
+    written = spark.read.parquet(f"{out}/votes").select("_metadata.file_path").distinct().count()
+    assert written == readers > 1
