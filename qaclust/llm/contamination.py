@@ -5,7 +5,8 @@ could start a match, in order of their first `width` words; suffixes whose next
 all occur in the benchmark cannot match and are left out.  Every window of every benchmark item
 is looked up by binary search, and neighbouring matches join to the longest verbatim ones.
 
-The benchmark is read in blocks of bounded size, one pass over the documents for each block.
+The benchmark is read in blocks of bounded size, one pass over the documents for each block.  Only the numbers of
+rows with matches and these matches are stored between passes; they meet the documents in one join at the end.
 
 Words are ASCII letters (case ignored) and digits and all non-ASCII characters.  An item of fewer
 than `width` words is looked up whole; an item or document without words matches nothing.  Null
@@ -23,11 +24,13 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qaclust.llm.rows import NUMBER, numbered
+from qaclust.llm.scratch import stored
 from qaclust.llm.tokens import PUNCTUATION, blocks, words
 
 WINDOW_WORDS = 10
@@ -129,9 +132,7 @@ def shard_matches(tests: TestWindows, keys: np.ndarray, bounds: np.ndarray) -> t
     return row[start[head]], item[head], place[head], start[head] - bounds[row[start[head]]], start[tail] + size[tail] - start[head]
 
 
-def _pass(docs: DataFrame, tests: TestWindows, carry: list[str]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(tests)
-
+def _pass(docs: DataFrame, shared: Broadcast[TestWindows], carry: list[str]) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tests = shared.value
         for batch in batches:
@@ -157,23 +158,28 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, width: int = WINDOW_W
     A match is a run of at least `width` words, or a whole shorter item, that an item and the document share.
     """
     carry = carry or ["doc_id"]
+    context = docs.sparkSession.sparkContext
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null and item_id is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, ceil(size / BENCHMARK_BLOCK_BYTES))
-    names = [f"c{i}" for i in range(len(carry))]
-    read, columns = docs, carry
-    if parts > 1:  # the passes over a row meet by its number, as doc_id may be missing or repeated
-        read = numbered(docs.select("doc_id", "text", *(F.col(f"`{c}`").alias(n) for c, n in zip(carry, names, strict=True))))
-        columns = [*names, NUMBER]
-    passes = []
-    for part in range(parts):
+
+    def block(part: int) -> Broadcast[TestWindows]:
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        passes.append(_pass(read, test_windows([(r.item_id, r.text) for r in own], width), columns))
-    if parts > 1:
-        every = reduce(DataFrame.unionAll, passes)
-        number = f"c{len(carry)}"
-        passes = [every.groupBy(number).agg(*(F.first(c).alias(c) for c in names), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")).select(*names, "n_words", "matches")]
-    return passes[0].toDF(*carry, "n_words", "matches")
+        return context.broadcast(test_windows([(r.item_id, r.text) for r in own], width))
+
+    if parts == 1:
+        return _pass(docs, block(0), carry).toDF(*carry, "n_words", "matches")
+    names = [f"c{i}" for i in range(len(carry))]
+    rows = numbered(docs.select("doc_id", "text", *(F.col(f"`{c}`").alias(n) for c, n in zip(carry, names, strict=True))))
+    found = []
+    for part in range(1, parts):
+        shared = block(part)
+        found.append(stored(_pass(rows, shared, [NUMBER]).toDF(NUMBER, "n_words", "more").filter("size(more) > 0").drop("n_words")))
+        shared.destroy()
+    more = reduce(DataFrame.unionAll, found).groupBy(NUMBER).agg(F.flatten(F.collect_list("more")).alias("more"))
+    first = _pass(rows, block(0), [*names, NUMBER]).toDF(*names, NUMBER, "n_words", "matches")
+    every = F.concat("matches", F.coalesce("more", F.array().cast(MATCHES)))
+    return first.join(more, NUMBER, "left").select(*names, "n_words", every).toDF(*carry, "n_words", "matches")
 
 
 def words_hit(matches: str = "matches") -> F.Column:
