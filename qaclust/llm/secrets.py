@@ -1,9 +1,8 @@
 """Find secrets in documents through a trigram index over the rules' mandatory trigrams.
 
-Each rule is a regular expression with the literals that any match must hold.  Their trigrams
-form a Boolean query: all trigrams of at least one alternative.  An inverted index lists the
-documents of each such trigram; intersecting the lists gives the candidates of each rule, and only
-these are searched.  Rules without a mandatory trigram are searched in every document.
+Each rule is a regular expression, from which a Boolean query over trigrams is derived (see `trigrams`).
+An inverted index lists the documents of each such trigram; intersecting the lists gives the candidates of
+each rule, and only these are searched.  Rules without a mandatory trigram are searched in every document.
 
 Everything is built from DataFrame functions.  A null text counts as empty.  Positions count code
 points.  Rows that share a doc_id, or have none, share their candidates, and each is searched for them all.
@@ -13,41 +12,43 @@ Columns with other names are carried but not read.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qaclust.llm.trigrams import required_trigrams
+
 
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret.
 
-    alternatives: literals of which any match holds at least one, ASCII case ignored.
     least: the shortest secret worth reporting, in characters.
     group: which part of a match is the secret; 0 is all of it.
     """
 
     kind: str
     pattern: str
-    alternatives: tuple[str, ...] = ()
     least: int = 1
     group: int = 0
 
     @property
-    def queries(self) -> list[list[str]]:
-        """Trigram lists, one of which must be wholly in a document; none: the rule needs a full scan."""
-        return [] if any(len(a) < 3 for a in self.alternatives) else [sorted({a[i : i + 3] for i in range(len(a) - 2)}) for a in self.alternatives]
+    def queries(self) -> list[list[list[str]]]:
+        """What a document must hold: of each list, all trigrams of one entry; none: the rule needs a full scan."""
+        return required_trigrams(self.pattern)
 
 
 #: In order of precedence among secrets that start at the same place.
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", ("password", "passwd", "secret", "token", "apikey", "api_key"), 6, 2),
-    Rule("access", r"AKIA[A-Z0-9]+", ("akia",), 20),
-    Rule("hex", r"[0-9a-f]{24,}+", (), 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", ("private key-----",)),
-    Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}+", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
-    Rule("bearer", r"(?i)bearer\x20+[a-z0-9._~+/-]{20,}+=*", ("bearer",)),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+", ("eyj",)),
+    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Rule("access", r"AKIA[A-Z0-9]+", 20),
+    Rule("hex", r"[0-9a-f]{24,}+", 24),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}+"),
+    Rule("bearer", r"(?i)bearer\x20+[a-z0-9._~+/-]{20,}+=*"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"),
 )
 
 SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
@@ -55,7 +56,7 @@ SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
 
 def trigram_index(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(trigram, doc_id) for each trigram that some rule's query needs."""
-    needed = sorted({t for rule in rules for query in rule.queries for t in query})
+    needed = sorted({t for rule in rules for query in rule.queries for entry in query for t in entry})
     # inside transform, the folded text is made once a document, however often the optimizer repeats the list
     held = F.transform(F.array(F.lower("text")), lambda folded: F.filter(F.array(*map(F.lit, needed)), lambda t: F.contains(folded, t)))
     return docs.filter("text is not null").select("doc_id", F.explode(held[0]).alias("trigram")).select("trigram", "doc_id")
@@ -63,11 +64,15 @@ def trigram_index(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
 
 def candidates(index: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """doc_id and the kinds whose trigram query the document meets."""
-    held = F.collect_set("trigram")
-    meets = [F.when(F.expr(" or ".join("(" + " and ".join(f"array_contains(held, '{t}')" for t in query) + ")" for query in rule.queries)), F.lit(rule.kind)) for rule in rules if rule.queries]
+
+    def meets_all(queries: list[list[list[str]]]) -> Column:
+        entries = [[reduce(and_, (F.array_contains("held", t) for t in entry)) for entry in query] for query in queries]
+        return reduce(and_, (reduce(or_, query) for query in entries))
+
+    meets = [F.when(meets_all(rule.queries), F.lit(rule.kind)) for rule in rules if rule.queries]
     if not meets:
         return index.select("doc_id", F.array(F.lit("")).alias("kinds")).limit(0)
-    return index.groupBy("doc_id").agg(held.alias("held")).select("doc_id", F.array_compact(F.array(*meets)).alias("kinds")).filter("size(kinds) > 0")
+    return index.groupBy("doc_id").agg(F.collect_set("trigram").alias("held")).select("doc_id", F.array_compact(F.array(*meets)).alias("kinds")).filter("size(kinds) > 0")
 
 
 def _spans(rule: Rule, order: int) -> Column:
