@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,21 +111,26 @@ def write_quarantine(spark: SparkSession, rejected: DataFrame, dump: str) -> str
     return path
 
 
-def ingest_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """Typed table of one dump: ``line_id`` then the spec's columns.
+def store_parsed(spark: SparkSession, root: str, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Parse a dump and store all its row lines; returns the stored typed table and its quarantine.
 
-    The dump is parsed once; rejected row lines (table, line_id, reason,
-    value) and the typed rows are both stored, and the stored typed table is
-    returned.
+    Both come from one write, partitioned by whether a line was rejected, so
+    the dump is parsed once and not cached.  Typed rows carry no line text.
     """
-    p = parsed(spark, root, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_quarantine(spark, ing.rejected(p, spec.dump), spec.dump)
-        path = fresh_dir(spark, f"typed-{spec.name}")
-        ing.accepted(p, spec).write.mode("errorifexists").parquet(path)
-    finally:
-        p.unpersist()
-    return spark.read.parquet(path)
+    rows = parsed(spark, root, spec).select(
+        "line_id", *spec.column_names, F.lit(spec.dump).alias("_table_name"), F.col("reason").alias("_reason"),
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("_value"), F.col("reason").isNotNull().alias("line_rejected"))
+    path = fresh_dir(spark, f"ingested-{spec.name}")
+    rows.write.mode("errorifexists").partitionBy("line_rejected").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return (stored.where("NOT line_rejected").select("line_id", *spec.column_names),
+            stored.where("line_rejected").select(F.col("_table_name").alias("table_name"), "line_id",
+                                             F.col("_reason").alias("reason"), F.col("_value").alias("value")))
+
+
+def ingest_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
+    """Stored typed table of one dump: ``line_id`` then the spec's columns; rejected lines are stored beside it."""
+    return store_parsed(spark, root, spec)[0]
 
 
 def xml_table_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from qaclust.operators import ingest as ing
 from qaclust.operators.kmeans import run_id
 from qaclust.plans import current, ingestion
-from qaclust.sources.lines import read_dump_lines
+from qaclust.sources.lines import LINE_SCHEMA, read_dump_lines
 from qaclust.sources.specs import ALL_SPECS, POSTS_TITLES
 from qaclust.sources.tables import VersionedTable, work_dir
 
@@ -27,6 +27,25 @@ def test_ingest_matches_expat(spark, data_dir, which, spec):
     assert rej == want_rej
 
 
+@pytest.mark.parametrize("spec", ALL_SPECS, ids=lambda s: s.name)
+def test_stored_rows_and_quarantine_match_expat(spark, odd_dir, spec):
+    typed, quarantine = ingestion.store_parsed(spark, odd_dir, spec)
+    want_acc, want_rej = brute.ingest_rows(_raw(spark, odd_dir, spec.dump), spec)
+    assert {r[0]: tuple(r[1:]) for r in typed.collect()} == want_acc
+    assert {r["line_id"]: (r["reason"], r["value"]) for r in quarantine.collect()} == want_rej
+
+
+@pytest.mark.parametrize("line", [None, "<row Id='1'", '<row Id="1" CreationDate="2024-01-01T00:00:00.000" />'])
+def test_dumps_without_accepted_or_rejected_lines(spark, tmp_path, line):
+    """Dumps of no line, or of one, made up for the test."""
+    rows = [] if line is None else [(1, "votes/2024-03-31/Votes-00000.xml", line)]
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{tmp_path}/votes_dump.parquet")
+    votes = next(s for s in ALL_SPECS if s.name == "votes")
+    typed, quarantine = ingestion.store_parsed(spark, str(tmp_path), votes)
+    assert typed.columns == ["line_id", *votes.column_names]
+    assert (typed.count(), quarantine.count()) == (int(bool(line) and line.endswith("/>")), int(bool(line) and not line.endswith("/>")))
+
+
 def test_catalog_counts_add_up(spark, sf001):
     summary = {r["name"]: r for r in ingestion.dump_catalog(spark, sf001).collect()}
     for spec in ALL_SPECS:
