@@ -34,6 +34,10 @@ LINES = [
     '  <row Id="17" Name="tab\there" />',
     '  <row Id="18" Name="&#x000000041;&#00000000066;" />',
     '  <row Id="19" Name="' + "&lt;p&gt; text " * 20000 + '" />',
+    '  <row Id="20" Name="bell \x07" />',
+    '  <row Id="21" Name="no character \uffff" />',
+    "  <row Id='22' Name='\x7f \U0001F600 \ufffd' />",
+    '\ufeff  <row Id="23" Name="marked" />\r',
 ]
 
 
