@@ -1,115 +1,64 @@
 """Group users' actions into visits as they arrive, in any order.
 
-Two keyed states follow each other.  The first knows the latest version of each row of a dump, and
-passes on what a new version changes: an action that counts from now on, one that counts no longer.  The second
-keeps each user's actions by day.  An action can only touch visits on the unbroken run of days around it, so only
-those days are read, and only the visits that differ from before are given out.
+Two logs grow with the batches.  The first holds the versions of each row of a dump; what a new version changes, an
+action that counts from now on or one that counts no longer, goes to the second.  Each batch groups the actions of the
+users it touches, and only the visits that differ from before are given out.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from typing import Any
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from qaclust.functions.casts import MILLIS_PER_DAY
-from qaclust.streaming.segments import keyed_state
 
 LONGEST_PAUSE = MILLIS_PER_DAY
-ACTIONS = "UserId int, at long, n long"
-VISITS = "UserId int, start_ms long, end_ms long, actions long"
-
-
-def visits_among(actions: Iterable[tuple[int, int]]) -> set[tuple[int, int, int]]:
-    """(start, end, actions) of one user's visits; actions: (milliseconds, how many), each instant once."""
-    out, start, end, total = set(), None, None, 0
-    for at, n in sorted(actions):
-        if start is not None and at - end > LONGEST_PAUSE:
-            out.add((start, end, total))
-            start, total = None, 0
-        start, end, total = at if start is None else start, at, total + n
-    if start is not None:
-        out.add((start, end, total))
-    return out
-
-
-class LatestActions(StatefulProcessor):
-    """Per dump and Id: versions (delivery, line_id, UserId, at) in, changes of what counts out (n: 1 or -1)."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", "delivery string, line_id long, UserId int, at long")
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        new = max((r["delivery"], r["line_id"], r["UserId"], r["at"]) for r in rows)
-        old = tuple(self.latest.get()) if self.latest.exists() else None
-        if old is not None and new[:2] <= old[:2]:
-            return
-        self.latest.update(new)
-        if old is None or old[2:] != new[2:]:
-            for version, n in ((old, -1), (new, 1)):
-                if version is not None and version[2] != -1:
-                    yield Row(UserId=version[2], at=version[3], n=n)
-
-    def close(self) -> None:
-        pass
-
-
-class UserVisits(StatefulProcessor):
-    """Per user: changed actions in, changed visits out; 0 actions mark a start at which no visit begins any more."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.days = handle.getMapState("days", "day long", "at array<long>, n array<long>")
-
-    def _day(self, day: int) -> dict[int, int]:
-        return dict(zip(*self.days.getValue((day,)), strict=True)) if self.days.containsKey((day,)) else {}
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        changes: dict[int, Counter] = {}
-        for r in rows:
-            changes.setdefault(r["at"] // MILLIS_PER_DAY, Counter())[r["at"]] += r["n"]
-        before = {day: self._day(day) for day in changes}
-        for day in changes:
-            for step in (-1, 1):
-                near = day + step
-                while near not in before and (own := self._day(near)):
-                    before[near] = own
-                    near += step
-        after = dict(before)
-        for day, change in changes.items():
-            counts = Counter(before[day])
-            counts.update(change)
-            after[day] = {at: n for at, n in sorted(counts.items()) if n}
-            if after[day]:
-                self.days.updateValue((day,), (list(after[day]), list(after[day].values())))
-            elif before[day]:
-                self.days.removeKey((day,))
-        old, new = (visits_among(a for day in days.values() for a in day.items()) for days in (before, after))
-        begun = {v[0] for v in new}
-        for start, end, actions in sorted(new - old) + [(v[0], v[1], 0) for v in sorted(old) if v[0] not in begun]:
-            yield Row(UserId=key[0], start_ms=start, end_ms=end, actions=actions)
-
-    def close(self) -> None:
-        pass
+
+
+def visits_among(actions: DataFrame) -> DataFrame:
+    """``UserId, start_ms, end_ms, actions`` of changes (UserId, at, n), which sum up to how many actions each instant has."""
+    counted = actions.groupBy("UserId", "at").agg(F.sum("n").alias("n")).where("n > 0")
+    by_time = Window.partitionBy("UserId").orderBy("at")
+    begins = F.coalesce(F.col("at") - F.lag("at").over(by_time) > LONGEST_PAUSE, F.lit(True))
+    numbered = counted.withColumn("begins", begins).withColumn("visit", F.count_if("begins").over(by_time))
+    return numbered.groupBy("UserId", "visit").agg(F.min("at").alias("start_ms"), F.max("at").alias("end_ms"), F.sum("n").alias("actions")).drop("visit")
+
+
+def changed_actions(versions: DataFrame, batch_id: int) -> DataFrame:
+    """``UserId, at, n``: what the versions of a batch add to the actions (1) and take from them (-1)."""
+    touched = versions.where(F.col("batch") == batch_id).select("dump", "Id").distinct()
+    version = F.struct("delivery", "line_id", "UserId", "at")
+    rows = versions.join(touched, ["dump", "Id"], "left_semi").groupBy("dump", "Id").agg(
+        F.max(version).alias("new"), F.max(F.when(F.col("batch") < batch_id, version)).alias("old"))
+    ends = rows.select(F.explode(F.array(F.struct("new.UserId", "new.at", F.lit(1).alias("n")), F.struct("old.UserId", "old.at", F.lit(-1).alias("n")))).alias("c"))
+    return ends.select("c.*").where("UserId != -1").groupBy("UserId", "at").agg(F.sum("n").alias("n")).where("n != 0")
+
+
+def changed_visits(actions: DataFrame, batch_id: int) -> DataFrame:
+    """The visits that the actions of a batch change; 0 actions mark a start at which no visit begins any more."""
+    touched = actions.where(F.col("batch") == batch_id).select("UserId").distinct()
+    own = actions.join(touched, "UserId", "left_semi")
+    before = visits_among(own.where(F.col("batch") < batch_id)).select("UserId", "start_ms", F.struct("end_ms", "actions").alias("before"))
+    after = visits_among(own).select("UserId", "start_ms", F.struct("end_ms", "actions").alias("after"))
+    changed = after.join(before, ["UserId", "start_ms"], "full").where("NOT after <=> before")
+    return changed.select("UserId", "start_ms", F.coalesce("after.end_ms", "before.end_ms").alias("end_ms"), F.coalesce("after.actions", F.lit(0)).alias("actions"))
 
 
 def group_visits(versions: DataFrame, out: str, checkpoint: str):
     """Start the stream that turns rows (dump, Id, delivery, line_id, UserId, at) into visits under ``out``.
 
-    UserId -1 stands for a row that is no action.  A batch replayed after a failure rewrites its own folder.
+    UserId -1 stands for a row that is no action.  A batch replayed after a failure rewrites its own folders.
     """
-    actions = versions.groupBy("dump", "Id").transformWithState(LatestActions(), outputStructType=ACTIONS, outputMode="Append", timeMode="None")
-    visits = actions.groupBy("UserId").transformWithState(UserVisits(), outputStructType=VISITS, outputMode="Append", timeMode="None")
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/visits/batch={batch_id}")
+        def logged(rows: DataFrame, name: str) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
+            return batch.sparkSession.read.parquet(f"{out}/{name}").where(F.col("batch") <= batch_id)
+
+        actions = logged(changed_actions(logged(batch, "versions"), batch_id), "actions")
+        logged(changed_visits(actions, batch_id), "visits")
 
-    with keyed_state(versions.sparkSession):
-        return (visits.writeStream.outputMode("append").foreachBatch(store).option("checkpointLocation", f"{checkpoint}/visits")
-                .trigger(availableNow=True).queryName("user_visits").start())
+    return (versions.writeStream.foreachBatch(store).option("checkpointLocation", f"{checkpoint}/visits")
+            .trigger(availableNow=True).queryName("user_visits").start())
 
 
 def visits_so_far(spark: SparkSession, out: str) -> DataFrame:
