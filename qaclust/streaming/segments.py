@@ -1,88 +1,38 @@
 """Announce users who enter a segment or change it, as users lines arrive.
 
-Each user's state knows the latest row and its segment, so a row that changes nothing costs no output and no
-look at earlier batches.  The state also lists the user's rows.  That list is only read when a row arrives
-that belongs before the latest one: the announcements from there on are then made anew under their numbers, and replace
-the earlier ones.
+A log keeps the rows of every batch.  Each batch looks up the earlier rows of its own users, so a row may also arrive
+that belongs before the latest one: the announcements from there on are then made anew under their numbers, and
+replace the earlier ones.  What was announced before is not announced again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import Any
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-CHANGES = "Id int, change_no int, line_id long, delivery string, from_cluster int, to_cluster int"
-KEYED_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def changes_among(rows: list[tuple[str, int, int]], before: int | None = None, number: int = 0) -> Iterator[tuple[int, int, str, int | None, int]]:
-    """(change_no, line_id, delivery, from_cluster, to_cluster) of ordered rows (delivery, line_id, cluster)."""
-    for delivery, line_id, cluster in rows:
-        if cluster != before:
-            yield number, line_id, delivery, before, cluster
-            before, number = cluster, number + 1
-
-
-class SegmentChanges(StatefulProcessor):
-    """Per user: rows (delivery, line_id, cluster) in, entries and changes out."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", "delivery string, line_id long, cluster int, changes int")
-        self.rows = handle.getListState("rows", "delivery string, line_id long, cluster int")
 
-    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        new = sorted(r for part in rows for r in zip(part["delivery"], part["line_id"].tolist(), part["cluster"].tolist(), strict=True))
-        delivery, line_id, before, number = self.latest.get() if self.latest.exists() else ("", -1, None, 0)
-        if number == 0 or new[0][:2] > (delivery, line_id):
-            told = list(changes_among(new, before, number))
-            last = new[-1]
-        else:
-            every = sorted([*(tuple(r) for r in self.rows.get()), *new])
-            last, number = every[-1], 0
-            anew = list(changes_among(every))
-            told = [c for c in anew if (c[2], c[1]) >= new[0][:2]]
-            number = len(anew) - len(told)
-        self.rows.appendList(new)
-        self.latest.update((*last, number + len(told)))
-        if told:
-            yield pd.DataFrame([(key[0], *c) for c in told], columns=["Id", "change_no", "line_id", "delivery", "from_cluster", "to_cluster"]).astype({"from_cluster": "Int32"})
-
-    def close(self) -> None:
-        pass
-
-
-@contextmanager
-def keyed_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started within keep their state in the store that keyed state needs."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, KEYED_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def changes_among(rows: DataFrame) -> DataFrame:
+    """Entries and changes of rows (Id, delivery, line_id, cluster), numbered for each user from 0."""
+    in_order = Window.partitionBy("Id").orderBy("delivery", "line_id", "cluster")
+    changed = rows.withColumn("from_cluster", F.lag("cluster").over(in_order)).where("NOT cluster <=> from_cluster")
+    number = F.row_number().over(in_order) - 1
+    return changed.select("Id", number.alias("change_no"), "line_id", "delivery", "from_cluster", F.col("cluster").alias("to_cluster"))
 
 
 def announce_changes(labelled: DataFrame, out: str, checkpoint: str):
     """Start the stream that turns labelled rows (Id, delivery, line_id, cluster) into announcements under ``out``.
 
-    A batch replayed after a failure rewrites its own folder, so nothing is announced twice.
+    A batch replayed after a failure rewrites its own folders, so nothing is announced twice.
     """
-    changes = (labelled.select("Id", "delivery", "line_id", "cluster").groupBy("Id")
-               .transformWithStateInPandas(SegmentChanges(), outputStructType=CHANGES, outputMode="Update", timeMode="None"))
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
-
-    with keyed_state(labelled.sparkSession):
-        return (changes.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", f"{checkpoint}/changes")
-                .trigger(availableNow=True).queryName("segment_changes").start())
+        batch.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+        log = batch.sparkSession.read.parquet(f"{out}/rows").where(F.col("batch") <= batch_id)
+        own = log.join(log.where(F.col("batch") == batch_id).select("Id").distinct(), "Id", "left_semi")
+        told = changes_among(own.where(F.col("batch") < batch_id))
+        changes_among(own).exceptAll(told).write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+
+    return (labelled.select("Id", "delivery", "line_id", "cluster").writeStream.foreachBatch(store)
+            .option("checkpointLocation", f"{checkpoint}/changes").trigger(availableNow=True).queryName("segment_changes").start())
 
 
 def announced(spark: SparkSession, out: str) -> DataFrame:
