@@ -1,7 +1,8 @@
 """Structured Streaming: ingest dump files as they arrive, and score users live.
 
 Dump files land whole, each in its own folder under a folder per dump
-(``<landing>/<dump>/<arrival>/``), as line tables (``line_id, file, line``).  Every stream keeps its offsets in a
+(``<landing>/<dump>/<arrival>/``), as line tables (``line_id, file, line``) of any number of parts.  A batch takes all
+that has arrived, so that its parts are read at the same time.  Every stream keeps its offsets in a
 checkpoint folder and writes each micro-batch into its own output folder
 ``batch=<id>``; a batch replayed after a failure rewrites exactly that
 folder, so restarts never duplicate rows.
@@ -14,7 +15,7 @@ folder, so restarts never duplicate rows.
   latest version in the same way; the weekly top posts of the weeks that a
   batch touches are ranked again.
 * ``visits_streams``: posts, comments and edits are ingested, and each user's
-  actions are grouped into visits by keyed state.
+  actions are grouped into visits.
 
 Scoring and trending keep a log of versions per batch.  What a batch adds to a count is taken
 from its own versions and, for the same Ids only, the last ones before it.
@@ -40,10 +41,8 @@ from qaclust.sources.tables import read_if_written
 from qaclust.streaming import segments, visits
 
 
-def _dump_stream(spark: SparkSession, landing: str, dump: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(f"{landing.rstrip('/')}/{dump}/*"))
+def _dump_stream(spark: SparkSession, landing: str, dump: str) -> DataFrame:
+    return spark.readStream.schema(LINE_SCHEMA).parquet(f"{landing.rstrip('/')}/{dump}/*")
 
 
 def _batch_dir(base: str, batch_id: int) -> str:
@@ -77,9 +76,9 @@ def ingest_stream(spark: SparkSession, landing: str, spec: TableSpec, out: str,
 
 
 def run_ingest_streams(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
-    """Process every file present in the landing folders, then stop."""
-    for spec in ALL_SPECS:
-        ingest_stream(spark, landing, spec, out, checkpoint).awaitTermination()
+    """Process every file present in the landing folders, all dumps side by side, then stop."""
+    for query in [ingest_stream(spark, landing, spec, out, checkpoint) for spec in ALL_SPECS]:
+        query.awaitTermination()
 
 
 def streamed_report(spark: SparkSession, out: str) -> DataFrame:
