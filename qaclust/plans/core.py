@@ -16,15 +16,16 @@ def cores(partners: DataFrame) -> DataFrame:
 
     A user's core is at most the number of partners, and at most the greatest k for which k partners may have
     core k or more.  Lowering every user to that bound until nobody changes gives the cores.  Partners are counted
-    by their bound before they meet in a window, so a user has no more rows there than its own bound.
+    by their bound before they meet in a window, so a user has no more rows there than its own bound.  Joins are
+    merges, as the bounds of all users would otherwise pass through the driver in every step.
     """
     bounds = stored_once(partners.groupBy("a").agg(F.count(F.lit(1)).alias("partners")).withColumn("core", F.col("partners")), "core-bounds")
     higher = Window.partitionBy("a").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     while True:
-        own = partners.join(bounds.select("a", F.col("core").alias("own")), "a").join(bounds.select(F.col("a").alias("b"), F.col("core").alias("other")), "b")
+        own = partners.join(bounds.select("a", F.col("core").alias("own")).hint("merge"), "a").join(bounds.select(F.col("a").alias("b"), F.col("core").alias("other")).hint("merge"), "b")
         levels = own.groupBy("a", F.least("own", "other").alias("level")).agg(F.count(F.lit(1)).alias("n"))
         lower = levels.select("a", F.least("level", F.sum("n").over(higher)).alias("k")).groupBy("a").agg(F.max("k").alias("lower"))
-        after = stored_once(bounds.join(lower, "a").select("a", "partners", F.col("lower").alias("core"), (F.col("lower") < F.col("core")).alias("moved")), "core-bounds")
+        after = stored_once(bounds.join(lower.hint("merge"), "a").select("a", "partners", F.col("lower").alias("core"), (F.col("lower") < F.col("core")).alias("moved")), "core-bounds")
         bounds = after.drop("moved")
         if after.where("moved").isEmpty():
             return bounds
