@@ -10,7 +10,7 @@ folder, so restarts never duplicate rows.
 * ``ingest_stream``: each batch is parsed once and appended to the typed
   table and the quarantine, with per-batch line counts for the load report.
 * ``scoring_stream``: users lines are ingested, labelled with fixed centres,
-  and reduced to each user's latest version by a streaming maximum.
+  and reduced to each user's latest version.
 * ``trending_stream``: votes lines are ingested and reduced to each vote's
   latest version in the same way; the weekly top posts of the weeks that a
   batch touches are ranked again.
@@ -102,17 +102,43 @@ def streamed_report(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------- latest versions
 
 def _latest(rows: DataFrame, values: list[str]) -> DataFrame:
-    """Per Id, the values of the latest delivery's row, then the largest line_id; also over a stream."""
+    """Per Id, the values of the latest delivery's row, then the largest line_id."""
     top = rows.groupBy("Id").agg(F.max(F.struct("delivery", "line_id", *values)).alias("latest"))
     return top.select("Id", "latest.*")
 
 
-def _log_versions(spark: SparkSession, path: str, batch: DataFrame, batch_id: int, values: list[str]) -> DataFrame:
-    """Store a batch's latest versions; return them with sign 1, and those that they replace with sign -1."""
-    batch.write.mode("overwrite").parquet(_batch_dir(path, batch_id))
-    now = spark.read.parquet(_batch_dir(path, batch_id))
-    earlier = spark.read.parquet(path).where(F.col("batch") < batch_id).join(now.select("Id"), "Id", "left_semi")
-    return now.select(*values, F.lit(1).alias("sign")).unionByName(_latest(earlier, values).select(*values, F.lit(-1).alias("sign")))
+def _log_versions(path: str, rows: DataFrame, batch_id: int, values: list[str]) -> DataFrame:
+    """Store the latest versions among a batch's rows; return what they change.
+
+    Versions that count from now on have sign 1, those that they replace sign -1.  An Id whose latest version came
+    with an earlier batch changes nothing.
+    """
+    _latest(rows, values).write.mode("overwrite").parquet(_batch_dir(path, batch_id))
+    log = rows.sparkSession.read.parquet(path).where(F.col("batch") <= batch_id)
+    version = F.struct("delivery", "line_id", *values)
+    own = log.join(log.where(F.col("batch") == batch_id).select("Id"), "Id", "left_semi").groupBy("Id").agg(
+        F.max(version).alias("now"), F.max(F.when(F.col("batch") < batch_id, version)).alias("before"))
+    signed = F.array(F.struct(F.col("now").alias("version"), F.lit(1).alias("sign")), F.struct(F.col("before").alias("version"), F.lit(-1).alias("sign")))
+    return own.where("NOT now <=> before").select(F.inline(signed)).where("version IS NOT NULL").select(*[f"version.{v}" for v in values], "sign")
+
+
+def _keyed_stream(spark: SparkSession, landing: str, spec: TableSpec, columns: list[str], out: str, checkpoint: str, store):
+    """Start the stream that parses a dump's arriving lines once, for the quarantine and for ``store(rows, batch_id)``.
+
+    ``rows`` are the accepted rows with a strictly written Id: ``line_id``, Id, ``columns`` and ``delivery``.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = ing.parse(batch, spec, keep_raw=["Id"], columns=["Id", *columns])
+        parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
+        try:
+            ing.rejected(parsed, spec.dump).write.mode("overwrite").parquet(_batch_dir(f"{out}/quarantine", batch_id))
+            store(merge.keyed_rows(parsed, ["Id", *columns]), batch_id)
+        finally:
+            parsed.unpersist()
+
+    return (_dump_stream(spark, landing, spec.dump).writeStream.foreachBatch(per_batch)
+            .option("checkpointLocation", f"{checkpoint}/{spec.dump}")
+            .trigger(availableNow=True).queryName(f"versions_{spec.dump}").start())
 
 
 def _quarantine_stream(parsed: DataFrame, spec: TableSpec, out: str, checkpoint: str):
@@ -130,20 +156,19 @@ def _quarantine_stream(parsed: DataFrame, spec: TableSpec, out: str, checkpoint:
 
 # ------------------------------------------------------------- scoring
 
-def _labelled_users(spark: SparkSession, landing: str, centres: list[list[float]], features) -> tuple[DataFrame, DataFrame]:
-    """The parsed users lines as they arrive, and the accepted rows with their nearest centre."""
+def _labelled(users: DataFrame, centres: list[list[float]], features) -> DataFrame:
+    """Accepted users rows with their nearest centre."""
     m = len(features)
-    parsed = ing.parse(_dump_stream(spark, landing, USERS.dump), USERS, keep_raw=["Id"])
-    users = merge.keyed_rows(parsed, USERS.column_names)
     pts = users.select("Id", "delivery", "line_id",
                        *[F.col(c).cast("float").alias(n) for c, n in zip(features, km.feature_names(m))])
-    return parsed, km.with_labels(pts, centres, m).withColumnRenamed("label", "cluster")
+    return km.with_labels(pts, centres, m).withColumnRenamed("label", "cluster")
 
 
 def segments_stream(spark: SparkSession, landing: str, centres: list[list[float]], out: str, checkpoint: str,
                     features=FLAGSHIP_FEATURES):
     """Start the streams that announce entries and changes of segments, and quarantine rejected lines."""
-    parsed, labelled = _labelled_users(spark, landing, centres, features)
+    parsed = ing.parse(_dump_stream(spark, landing, USERS.dump), USERS, keep_raw=["Id"])
+    labelled = _labelled(merge.keyed_rows(parsed, USERS.column_names), centres, features)
     return _quarantine_stream(parsed, USERS, out, checkpoint), segments.announce_changes(labelled, out, checkpoint)
 
 
@@ -155,19 +180,15 @@ def scoring_stream(spark: SparkSession, landing: str, centres: list[list[float]]
     users in each batch) and ``counts`` (users per cluster after each batch).
     """
     k = len(centres)
-    parsed, labelled = _labelled_users(spark, landing, centres, features)
 
-    def labels_batch(batch: DataFrame, batch_id: int) -> None:
-        moved = _log_versions(spark, f"{out}/labels", batch, batch_id, ["cluster"])
+    def labels_batch(users: DataFrame, batch_id: int) -> None:
+        moved = _log_versions(f"{out}/labels", _labelled(users, centres, features), batch_id, ["cluster"])
         totals = (_counts_before(spark, out, batch_id, k)
                   .unionByName(moved.groupBy("cluster").agg(F.sum("sign").alias("d")))
                   .groupBy("cluster").agg(F.sum("d").cast("long").alias("users")))
         totals.coalesce(1).write.mode("overwrite").parquet(_batch_dir(f"{out}/counts", batch_id))
 
-    labels_q = (_latest(labelled, ["cluster"]).writeStream.outputMode("update").foreachBatch(labels_batch)
-                .option("checkpointLocation", f"{checkpoint}/labels")
-                .trigger(availableNow=True).queryName("score_labels").start())
-    return _quarantine_stream(parsed, USERS, out, checkpoint), labels_q
+    return _keyed_stream(spark, landing, USERS, list(features), out, checkpoint, labels_batch)
 
 
 def _counts_before(spark: SparkSession, out: str, batch_id: int, k: int) -> DataFrame:
@@ -185,8 +206,7 @@ def _counts_before(spark: SparkSession, out: str, batch_id: int, k: int) -> Data
 
 
 def run_scoring_streams(spark: SparkSession, landing: str, centres, out: str, checkpoint: str) -> None:
-    for q in scoring_stream(spark, landing, centres, out, checkpoint):
-        q.awaitTermination()
+    scoring_stream(spark, landing, centres, out, checkpoint).awaitTermination()
 
 
 def current_labels(spark: SparkSession, out: str) -> DataFrame:
@@ -218,12 +238,10 @@ def trending_stream(spark: SparkSession, landing: str, out: str, checkpoint: str
     votes in each batch), ``scores`` (what each batch adds to a post's week)
     and ``top`` (the top posts of the weeks that each batch touches).
     """
-    parsed = ing.parse(_dump_stream(spark, landing, VOTES.dump), VOTES, keep_raw=["Id"])
-    votes = merge.keyed_rows(parsed, VOTES.column_names)
     values = ["PostId", "VoteTypeId", "CreationDate"]
 
-    def votes_batch(batch: DataFrame, batch_id: int) -> None:
-        moved = _log_versions(spark, f"{out}/votes", batch, batch_id, values)
+    def votes_batch(votes: DataFrame, batch_id: int) -> None:
+        moved = _log_versions(f"{out}/votes", votes, batch_id, values)
         counted = moved.where(F.col("VoteTypeId").isin(UP_VOTE, DOWN_VOTE) & (F.col("PostId") != -1))
         monday = F.col("CreationDate") - F.pmod(F.col("CreationDate") + 3, F.lit(7))
         value = F.when(F.col("VoteTypeId") == UP_VOTE, F.col("sign")).otherwise(-F.col("sign"))
@@ -239,10 +257,7 @@ def trending_stream(spark: SparkSession, landing: str, out: str, checkpoint: str
         (weeks.join(top, "week", "left").select("week", "place", "PostId", "score")
          .write.mode("overwrite").parquet(_batch_dir(f"{out}/top", batch_id)))
 
-    votes_q = (_latest(votes, values).writeStream.outputMode("update").foreachBatch(votes_batch)
-               .option("checkpointLocation", f"{checkpoint}/votes")
-               .trigger(availableNow=True).queryName("trending_votes").start())
-    return _quarantine_stream(parsed, VOTES, out, checkpoint), votes_q
+    return _keyed_stream(spark, landing, VOTES, values, out, checkpoint, votes_batch)
 
 
 def trending_posts(spark: SparkSession, out: str) -> DataFrame:
