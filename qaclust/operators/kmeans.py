@@ -213,49 +213,85 @@ def midpoint_fold(rows: list[list[float]], start: list[float] | None = None) ->
     return [float(v) for v in c.astype(np.float32)]
 
 
-def _fold_runs(lo: dict[int, list[float]], hi: dict[int, list[float]], m: int):
-    """Folds each cluster's run of sorted rows in a partition: from both bounds, and from its own first row."""
+def _fold_on(folds: np.ndarray, rows: np.ndarray, bounds: np.ndarray | None = None) -> np.ndarray:
+    """Fold rows into several carried values at once.
+
+    With ``bounds`` of the carried values, the last rows are tried first: when their folds from both bounds agree,
+    the rows before them don't matter.
+    """
+    tail = 256
+    while bounds is not None and tail < len(rows):
+        low, high = _fold_on(bounds, rows[-tail:])
+        if (low == high).all():
+            return np.array([low] * len(folds))
+        tail *= 4
+    for x in rows:
+        folds = (folds + x) / np.float32(2)
+    return folds
+
+
+def _fold_runs(lo: dict[int, list[float]], hi: dict[int, list[float]], m: int, start: list[float] | None = None):
+    """Folds each cluster's rows in a partition sorted by key: from both bounds, and from ``start`` or else its own first row.
+
+    The rows themselves come along where they are few and the bounds disagree.
+    """
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        run = None
+        runs: dict[int, dict] = {}
         for batch in batches:
-            values = batch[feature_names(m)].to_numpy(np.float32)
-            for label, key, x in zip(batch["label"].tolist(), batch["_key"].tolist(), values, strict=True):
-                if run is None or run["label"] != label:
-                    if run is not None:
-                        yield pd.DataFrame([run])
-                    bounds = np.array([lo[label], hi[label]], np.float32)
-                    run = {"label": label, "first": key, "folds": [*((bounds + x) / np.float32(2)), x]}
-                else:
-                    run["folds"] = list((np.array(run["folds"]) + x) / np.float32(2))
-                run["last"] = key
-        if run is not None:
-            yield pd.DataFrame([run])
+            values, labels = batch[feature_names(m)].to_numpy(np.float32), batch["label"].to_numpy()
+            for label in np.unique(labels).tolist():
+                own = np.flatnonzero(labels == label)
+                rows, keys, bounds = values[own], batch["_key"].to_numpy()[own], np.array([lo[label], hi[label]], np.float32)
+                run = runs.get(label)
+                if run is None:
+                    first = rows[0] if start is None else (np.array(start, np.float32) + rows[0]) / np.float32(2)
+                    run = runs[label] = {"label": label, "first": keys[0], "folds": np.array([*_fold_on(bounds, rows[:1]), first]), "rows": rows[:1]}
+                    rows = rows[1:]
+                run["folds"] = _fold_on(run["folds"], rows, bounds)
+                run["last"] = keys[-1]
+                if run["rows"] is not None:
+                    run["rows"] = np.concatenate([run["rows"], rows]) if len(run["rows"]) + len(rows) <= FEW_ROWS else None
+        for run in runs.values():
+            few = run["rows"] is not None and (run["folds"][0] != run["folds"][1]).any()
+            yield pd.DataFrame([run | {"folds": list(run["folds"]), "rows": list(run["rows"]) if few else None}])
 
     return fold
 
 
-_RUN_SCHEMA = "label int, first long, last long, folds array<array<float>>"
+FEW_ROWS = 512
+_RUN_SCHEMA = "label int, first long, last long, folds array<array<float>>, rows array<array<float>>"
+
+
+def in_key_order(points: DataFrame) -> DataFrame:
+    """The points in ranges of keys, sorted within each; two ranges a core, as every range costs each iteration a task."""
+    ranges = 2 * points.sparkSession.sparkContext.defaultParallelism
+    return points.repartitionByRange(ranges, "_key").sortWithinPartitions("_key")
 
 
-def _folded_apart(labelled: DataFrame, m: int, lo: dict[int, list[float]], hi: dict[int, list[float]]) -> dict[int, list[float]]:
+def _folded_apart(labelled: DataFrame, m: int, lo: dict[int, list[float]], hi: dict[int, list[float]],
+                  ordered: bool = False) -> dict[int, list[float]]:
     """Exact midpoint fold of whole clusters: each task folds its range of keys, the driver chains the ranges.
 
-    Each range returns three vectors.  One whose folds from both bounds agree
-    needs no value carried in; only ranges after the last such one are
-    folded again, each from the value before it.
+    Each range returns three vectors per cluster.  One whose folds from both
+    bounds agree needs no value carried in; only ranges after the last such
+    one are folded again, each from the value before it: on the driver where
+    they have at most ``FEW_ROWS`` members, else in a task.  ``ordered`` rows
+    are ``in_key_order`` already.
     """
     rows = labelled.select("label", F.col("_key").cast("long").alias("_key"), *feature_names(m))
-    runs = (rows.repartitionByRange("label", "_key").sortWithinPartitions("label", "_key")
-            .mapInPandas(_fold_runs(lo, hi, m), _RUN_SCHEMA).collect())
+    runs = (rows if ordered else in_key_order(rows)).mapInPandas(_fold_runs(lo, hi, m), _RUN_SCHEMA).collect()
     out = {}
     for c in {r["label"] for r in runs}:
         own = sorted((r for r in runs if r["label"] == c), key=lambda r: r["first"])
         known = max((i for i, r in enumerate(own) if r["folds"][0] == r["folds"][1]), default=0)
         value = list(own[known]["folds"][0 if known else 2])
         for r in own[known + 1:]:
+            if r["rows"] is not None:
+                value = midpoint_fold(r["rows"], value)
+                continue
             part = rows.where((F.col("label") == c) & F.col("_key").between(r["first"], r["last"]))
             value = list(part.repartition(1).sortWithinPartitions("_key")
-                         .mapInPandas(_fold_runs({c: value}, {c: value}, m), _RUN_SCHEMA).first()["folds"][0])
+                         .mapInPandas(_fold_runs(lo, hi, m, value), _RUN_SCHEMA).first()["folds"][2])
         out[c] = value
     return out
 
@@ -288,8 +324,11 @@ def _midpoint_centres(labelled: DataFrame, m: int, members: dict[int, int],
 
 
 def step(points: DataFrame, centres: list[list[float]], m: int, params: KMeansParams,
-         previous: list[list[float]] | None = None) -> StepResult:
-    """One iteration: label with ``centres``, then aggregate per label in one job."""
+         previous: list[list[float]] | None = None, ordered: bool = False) -> StepResult:
+    """One iteration: label with ``centres``, then aggregate per label in one job.
+
+    The midpoint update takes a second job, which sorts nothing if the points are ``ordered`` (see ``in_key_order``).
+    """
     labelled = with_labels(points, centres, m, params.distance_cap)
     fn = feature_names(m)
     aggs = [F.count(F.lit(1)).alias("size")]
@@ -302,18 +341,18 @@ def step(points: DataFrame, centres: list[list[float]], m: int, params: KMeansPa
         if previous is not None:
             labelled = with_labels(labelled, previous, m, params.distance_cap, prefix="prev_")
             aggs.append(F.count_if(F.col("label") != F.col("prev_label")).alias("moved"))
-    if params.update == MIDPOINT:
+    if params.update == MIDPOINT and not ordered:
         # The aggregate and the tail windows read the same labels: label once.
         keep = [c for c in ("_key", "label", "d2", *fn, "prev_label") if c in labelled.columns]
         labelled = labelled.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _aggregate_step(labelled, m, params, previous, aggs, fn)
+        return _aggregate_step(labelled, m, params, previous, aggs, fn, ordered)
     finally:
-        if params.update == MIDPOINT:
+        if params.update == MIDPOINT and not ordered:
             labelled.unpersist()
 
 
-def _aggregate_step(labelled: DataFrame, m: int, params: KMeansParams, previous, aggs, fn) -> StepResult:
+def _aggregate_step(labelled: DataFrame, m: int, params: KMeansParams, previous, aggs, fn, ordered: bool) -> StepResult:
     rows = labelled.groupBy("label").agg(*aggs).collect()
     sizes = {r["label"]: r["size"] for r in rows}
     cost = moved = None
@@ -325,7 +364,7 @@ def _aggregate_step(labelled: DataFrame, m: int, params: KMeansParams, previous,
     else:
         lo = {r["label"]: [float(r[f"lo_{n}"]) for n in fn] for r in rows}
         hi = {r["label"]: [float(r[f"hi_{n}"]) for n in fn] for r in rows}
-        new = _midpoint_centres(labelled, m, sizes, lo, hi, params.tail_rows)
+        new = _folded_apart(labelled, m, lo, hi, ordered) if ordered else _midpoint_centres(labelled, m, sizes, lo, hi, params.tail_rows)
     return StepResult(sizes, new, cost, moved)
 
 
@@ -415,7 +454,7 @@ def _run_attempt(points: DataFrame, m: int, params: KMeansParams, attempt: int,
     previous = records[-2].centres if len(records) >= 2 else None
     it = records[-1].iteration + 1
     while it < params.iterations:
-        res = step(points, centres, m, params, previous if params.track_cost else None)
+        res = step(points, centres, m, params, previous if params.track_cost else None, ordered=params.update == MIDPOINT)
         empty = [c for c in range(params.k) if c not in res.sizes]
         if empty:
             raise EmptyClusterError(json.dumps({"attempt": attempt, "iteration": it, "empty": empty}))
@@ -462,6 +501,8 @@ def fit(points: DataFrame, m: int, params: KMeansParams, state_path: str | None
     """
     if params.update not in (MEAN, MIDPOINT):
         raise ValueError(f"unknown update {params.update!r}")
+    if params.update == MIDPOINT:       # folds follow the keys: sort once, not in every iteration
+        points, reuse_points = in_key_order(points), False
     cached = points if reuse_points else materialize(points)
     store = IterationStore(points.sparkSession, state_path, digest(cached)) if state_path else None
     resume = store.load(params.k) if store is not None else None

@@ -85,6 +85,20 @@ def test_midpoint_fold_is_exact_when_the_tail_does_not_tell(spark):
     assert km._folded_apart(df, 1, {3: [0.0]}, {3: [3.0]}) == {3: want}
 
 
+def test_midpoint_run_sorts_its_points_once(spark, monkeypatch):
+    # cluster 1 ends in a long constant tail, so that most ranges of keys need the value carried in
+    near = np.random.default_rng(3).integers(0, 50, 6000)
+    far = np.concatenate([np.linspace(900, 903, 50), np.full(5950, 900.00006)])
+    vals = np.stack([near, far], 1).astype(np.float32).reshape(-1)
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "id int, x float").repartition(5)
+    sorts, order = [], km.in_key_order
+    monkeypatch.setattr(km, "in_key_order", lambda points: sorts.append(1) or order(points))
+    params = km.KMeansParams(k=2, iterations=3, update=km.MIDPOINT, offset=False)
+    got = km.fit(km.prepare_points(df, "id", ["x"]), 1, params, seeds=[(0, [0.0]), (1, [900.0])])
+    assert got.centres == [km.midpoint_fold([[v] for v in vals[c::2]]) for c in (0, 1)]
+    assert got.sizes == [6000, 6000] and len(sorts) == 1
+
+
 def test_state_of_other_points_is_ignored(spark, tmp_path):
     params, state = km.KMeansParams(k=2, iterations=2), str(tmp_path / "state")
     km.fit(_points(spark, EIGHT), 2, params, state)
