@@ -42,7 +42,7 @@ def _committed(spark: SparkSession, out: str) -> set[tuple[str, str]]:
 
 def _write_batch(spark: SparkSession, lines: DataFrame, spec: TableSpec, files: list[str], out: str) -> None:
     batch = lines.where(F.col("file").isin(files))
-    parsed = ing.parse(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = ing.rejected_text_only(ing.parse(batch, spec)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         typed = parsed.where(F.col("reason").isNull()).select(
             "line_id", *spec.column_names, F.col("file").alias("source_file"))

@@ -55,7 +55,7 @@ def ingest_stream(spark: SparkSession, landing: str, spec: TableSpec, out: str,
     """Start (and return) the stream that ingests one dump's arriving files."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = ing.parse(batch, spec).persist()
+        parsed = ing.rejected_text_only(ing.parse(batch, spec)).persist()
         try:
             ing.accepted(parsed, spec).write.mode("overwrite").parquet(
                 _batch_dir(f"{out}/{spec.name}", batch_id))
@@ -128,8 +128,7 @@ def _keyed_stream(spark: SparkSession, landing: str, spec: TableSpec, columns: l
     ``rows`` are the accepted rows with a strictly written Id: ``line_id``, Id, ``columns`` and ``delivery``.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = ing.parse(batch, spec, keep_raw=["Id"], columns=["Id", *columns])
-        parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
+        parsed = ing.rejected_text_only(ing.parse(batch, spec, keep_raw=["Id"], columns=["Id", *columns])).persist()
         try:
             ing.rejected(parsed, spec.dump).write.mode("overwrite").parquet(_batch_dir(f"{out}/quarantine", batch_id))
             store(merge.keyed_rows(parsed, ["Id", *columns]), batch_id)

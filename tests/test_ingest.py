@@ -7,7 +7,7 @@ from qaclust.operators import ingest as ing
 from qaclust.operators.kmeans import run_id
 from qaclust.plans import current, ingestion
 from qaclust.sources.lines import LINE_SCHEMA, read_dump_lines
-from qaclust.sources.specs import ALL_SPECS, POSTS_TITLES
+from qaclust.sources.specs import ALL_SPECS, BADGES, POSTS_TITLES
 from qaclust.sources.tables import VersionedTable, work_dir
 
 
@@ -46,6 +46,14 @@ def test_dumps_without_accepted_or_rejected_lines(spark, tmp_path, line):
     assert (typed.count(), quarantine.count()) == (int(bool(line) and line.endswith("/>")), int(bool(line) and not line.endswith("/>")))
 
 
+def test_only_rejected_lines_keep_their_text_between_writes(spark):
+    good, bad = '<row Id="1" UserId="2" Name="a" Date="2024-01-01T00:00:00.000" />', '<row Id="2"'
+    lines = spark.createDataFrame([(1, "f", good), (2, "f", bad)], "line_id long, file string, line string")
+    kept = ing.rejected_text_only(ing.parse(lines, BADGES)).orderBy("line_id").collect()
+    assert [(r["value"], r["reason"], r["Id"]) for r in kept][0] == (None, None, 1)
+    assert (kept[1]["value"], kept[1]["reason"]) == (bad, "malformed")
+
+
 def test_catalog_counts_add_up(spark, sf001):
     summary = {r["name"]: r for r in ingestion.dump_catalog(spark, sf001).collect()}
     for spec in ALL_SPECS:
