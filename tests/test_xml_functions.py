@@ -119,3 +119,16 @@ def test_long_values_do_not_overflow_the_regex_stack(spark):
     df = spark.createDataFrame([(0, "t/2024-03-31/T.xml", line)], "line_id long, file string, line string")
     r = ing.shred(df, "users", ["Body"]).first()
     assert r["well_formed"] and r["Body"] == "<p>" * 20000 + "x" * 50000
+
+
+def test_plainly_written_lines_are_split_as_others_are_lexed(spark):
+    # Made-up lines; the same attributes with a second space before the first are not written plainly.
+    attributes = ['Id="1" Name="a" Note=""', 'Id="1" Note=" id=" Name="x"', "Id=\"2\" Note=\"it's Name='q' &lt;b&gt;&amp;lt;&#xA;\"",
+                  'Id="3" Id="4"', 'iD="5" NAME=" b " Note="Id"', 'Id="6" Name="￿"', 'Id="7" Note="a&b"', 'Id="8" Note="İ = "']
+    rows = [(2 * n + wide, "f", f"  <row {' ' * wide}{a} />") for n, a in enumerate(attributes) for wide in (0, 1)]
+    lines = spark.createDataFrame(rows, "line_id long, file string, line string")
+    plain = {r[0] for r in lines.where(f"{xml.plain_attributes('line')} IS NOT NULL").select("line_id").collect()}
+    assert plain == {0, 4, 6, 8, 10, 14}
+    got = {r["line_id"]: (r["well_formed"], r["Id"], r["Name"], r["Note"]) for r in ing.shred(lines, "users", ["Id", "Name", "Note"]).collect()}
+    assert all(got[2 * n] == got[2 * n + 1] for n in range(len(attributes)))
+    assert got[0] == (True, "1", "a", "") and got[4] == (True, "2", None, "it's Name='q' <b>&lt;\n") and not got[6][0]
